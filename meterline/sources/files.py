@@ -53,9 +53,8 @@ def scan_csv_inferred(spark: SparkSession, paths: str | Sequence[str]) -> DataFr
 
 def scan_csv_strict(spark: SparkSession, paths: str | Sequence[str], schema: StructType) -> DataFrame:
     """Typed CSV with a header; a malformed row fails the read."""
-    return spark.read.csv(paths, schema=schema, header=True, mode="FAILFAST",
-                          timestampNTZFormat="yyyy-MM-dd HH:mm:ss[.SSSSSS]",
-                          enforceSchema=False)
+    return (spark.read.option("timestampNTZFormat", "yyyy-MM-dd HH:mm:ss[.SSSSSS]")
+            .csv(paths, schema=schema, header=True, mode="FAILFAST", enforceSchema=False))
 
 
 def scan_csv_strings(spark: SparkSession, paths: str | Sequence[str],
