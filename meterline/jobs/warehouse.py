@@ -169,3 +169,49 @@ def merge_upsert_job(spark: SparkSession, data_dir: str) -> DataFrame:
     write_table(clean_of(month <= "2020-06"), target_path)
     target = spark.read.parquet(target_path)
     return replace_contents(merge_upsert(target, clean_of(month >= "2020-06"), "trip_id"), target_path)
+
+
+def warehouse_tests(spark: SparkSession, data_dir: str, as_of: str = "2022-01-02 12:00:00") -> DataFrame:
+    """Every declared warehouse test, one row each: check name, failures, status.
+
+    The clean trips, the fact and the monthly report are each written once
+    and the tests read the written tables, so no model is rebuilt per test.
+    Row tests count failing rows; value tests (accepted values,
+    relationships) count failing distinct values. Freshness counts 1 for a
+    source in error; a warning does not fail.
+    """
+    t = TaxiTables(spark, data_dir)
+    clean = materialize_table(cleaned(t), work_dir(spark, "int_trips"))
+    built = wh.trip_fact(clean, t.zones)
+    contract = quality.summary(quality.contract_mismatches(built, wh.TRIP_FACT_CONTRACT), "fct_trips_contract")
+    table = materialize_table(built, work_dir(spark, "fct_trips"))
+    report_table = materialize_table(wh.monthly_zone_revenue(table), work_dir(spark, "fct_monthly_zone_revenue"))
+    zones = t.zones
+    checks = [
+        quality.not_null_summary(t.green, "VendorID", "stg_green_tripdata.vendor_id_not_null"),
+        quality.not_null_summary(t.yellow.filter(F.col("VendorID").isNotNull()), "VendorID",
+                                 "stg_yellow_tripdata.vendor_id_not_null"),
+        quality.not_null_summary(clean, "trip_id", "int_trips.trip_id_not_null"),
+        quality.unique_summary(clean, "trip_id", "int_trips.trip_id_unique"),
+        quality.not_null_summary(table, "trip_id", "fct_trips.trip_id_not_null"),
+        quality.unique_summary(table, "trip_id", "fct_trips.trip_id_unique"),
+        quality.summary(quality.accepted_values_violations(table, "service_type", ["Green", "Yellow"]),
+                        "fct_trips.service_type_accepted_values"),
+        quality.summary(quality.accepted_values_violations(table, "payment_type", list(range(7))),
+                        "fct_trips.payment_type_accepted_values"),
+        quality.summary(quality.relationship_violations(table, "pickup_location_id", zones, "LocationID"),
+                        "fct_trips.pickup_location_id_relationship"),
+        quality.summary(quality.relationship_violations(table, "dropoff_location_id", zones, "LocationID"),
+                        "fct_trips.dropoff_location_id_relationship"),
+        quality.unique_combination_summary(report_table, ["pickup_zone", "revenue_month", "service_type"],
+                                           "fct_monthly_zone_revenue.key_unique"),
+        contract,
+    ]
+    for label, service, ts in [("green", "green", "lpep_pickup_datetime"), ("fhv", "fhv", "pickup_datetime"),
+                               ("yellow", "yellow", "tpep_pickup_datetime")]:
+        fresh = quality.freshness(t.trips(service, [ts]), ts, as_of, label)
+        checks.append(fresh.select(F.lit(f"source_freshness.{label}").alias("check_name"),
+                                   F.when(F.col("status") == "error", 1).otherwise(0).cast("bigint")
+                                   .alias("failures"),
+                                   F.when(F.col("status") == "error", "fail").otherwise("pass").alias("status")))
+    return quality.report(checks)
