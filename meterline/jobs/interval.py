@@ -69,3 +69,63 @@ def check_custom_row_count(spark: SparkSession, data_dir: str, start: str = STAR
     """The staged interval must not be empty: 1 expected from a has-rows query."""
     t = TaxiTables(spark, data_dir)
     return quality.custom_check(iv.has_rows(staged(t, start, end)), 1)
+
+
+# ---- reference SQL (DuckDB, source tables as views) for the 2020-01-01 to 2020-04-01 run ----
+
+STAGE_INTERVAL_SQL = """
+WITH ingested AS (
+    SELECT tpep_pickup_datetime AS pickup_datetime, tpep_dropoff_datetime AS dropoff_datetime,
+           PULocationID AS pu_location_id, DOLocationID AS do_location_id, fare_amount, 'yellow' AS taxi_type,
+           payment_type
+    FROM yellow_trips
+    WHERE filename IN ('yellow_tripdata_2020-01.csv', 'yellow_tripdata_2020-02.csv', 'yellow_tripdata_2020-03.csv')
+    UNION ALL
+    SELECT lpep_pickup_datetime, lpep_dropoff_datetime, PULocationID, DOLocationID, fare_amount, 'green',
+           payment_type
+    FROM green_trips
+    WHERE filename IN ('green_tripdata_2020-01.csv', 'green_tripdata_2020-02.csv', 'green_tripdata_2020-03.csv')),
+named AS (
+    SELECT i.*, p.description AS payment_type_name
+    FROM ingested i LEFT JOIN payment_types p ON i.payment_type = p.payment_type
+    WHERE i.pickup_datetime >= TIMESTAMP '2020-01-01' AND i.pickup_datetime < TIMESTAMP '2020-04-01')
+SELECT pickup_datetime, dropoff_datetime, pu_location_id, do_location_id, fare_amount, taxi_type, payment_type_name
+FROM named
+QUALIFY row_number() OVER (PARTITION BY pickup_datetime, dropoff_datetime, pu_location_id, do_location_id,
+                                        fare_amount
+                           ORDER BY taxi_type NULLS LAST, payment_type_name NULLS LAST) = 1
+"""
+
+DAILY_TRIP_REPORT_SQL = f"""
+SELECT CAST(pickup_datetime AS DATE) AS trip_date, taxi_type, payment_type_name AS payment_type,
+       count(*)::BIGINT AS trip_count, CAST(sum(CAST(fare_amount AS DECIMAL(38,10))) AS DOUBLE) AS total_fare,
+       CAST(sum(CAST(fare_amount AS DECIMAL(38,10))) AS DOUBLE) / count(fare_amount) AS avg_fare
+FROM ({STAGE_INTERVAL_SQL})
+WHERE pickup_datetime >= TIMESTAMP '2020-01-01' AND pickup_datetime < TIMESTAMP '2020-04-01'
+GROUP BY trip_date, taxi_type, payment_type_name
+"""
+
+INTERVAL_QUALITY_CHECKS_SQL = f"""
+WITH checks AS (
+    SELECT 'payment_lookup_id_not_null' AS check_name, count(*) FILTER (WHERE payment_type IS NULL) AS failures
+    FROM payment_types
+    UNION ALL
+    SELECT 'payment_lookup_id_unique', coalesce(sum(n), 0)
+    FROM (SELECT count(*) AS n FROM payment_types WHERE payment_type IS NOT NULL
+          GROUP BY payment_type HAVING count(*) > 1)
+    UNION ALL
+    SELECT 'staging_pickup_not_null', count(*) FILTER (WHERE pickup_datetime IS NULL) FROM ({STAGE_INTERVAL_SQL})
+    UNION ALL
+    SELECT 'staging_row_count_greater_than_zero', CASE WHEN count(*) > 0 THEN 0 ELSE 1 END
+    FROM ({STAGE_INTERVAL_SQL})
+    UNION ALL
+    SELECT 'report_trip_count_non_negative', count(*) FILTER (WHERE trip_count < 0) FROM ({DAILY_TRIP_REPORT_SQL}))
+SELECT check_name, failures::BIGINT AS failures, CASE WHEN failures = 0 THEN 'pass' ELSE 'fail' END AS status
+FROM checks
+"""
+
+CHECK_CUSTOM_ROW_COUNT_SQL = f"""
+SELECT CASE WHEN count(*) > 0 THEN 1 ELSE 0 END::INTEGER AS result, 1 AS expected,
+       (CASE WHEN count(*) > 0 THEN 1 ELSE 0 END) = 1 AS passed
+FROM ({STAGE_INTERVAL_SQL})
+"""

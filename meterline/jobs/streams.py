@@ -171,3 +171,132 @@ def stream_publish_trips(spark: SparkSession, data_dir: str,
                               + [("PULocationID", "int"), ("DOLocationID", "int")]
                               + [(n, "double") for n in msg.PUBLISHED_NUMBERS])
     return published.select("value", *fields)
+
+
+# ---- reference SQL (DuckDB, source tables as views) stating what each job returns ----
+
+def _json_number(field: str, to: str, integral: bool = False) -> str:
+    """A JSON field as a number of type ``to``; NULL when absent or not a number."""
+    kinds = "('BIGINT', 'UBIGINT')" if integral else "('BIGINT', 'UBIGINT', 'DOUBLE')"
+    return (f"CASE WHEN json_type(value, '$.{field}') IN {kinds} "
+            f"THEN CAST(json_extract(value, '$.{field}') AS {to}) END")
+
+
+def _json_text(field: str) -> str:
+    return f"json_extract_string(value, '$.{field}')"
+
+
+_VALID_SQL = "json_valid(value) AND json_type(value) = 'OBJECT'"
+
+STREAM_DECODE_MESSAGES_SQL = f"""
+SELECT "partition", "offset", {_json_text("lpep_pickup_datetime")} AS lpep_pickup_datetime,
+       {_json_text("lpep_dropoff_datetime")} AS lpep_dropoff_datetime,
+       {_json_number("PULocationID", "INTEGER", True)} AS PULocationID,
+       {_json_number("DOLocationID", "INTEGER", True)} AS DOLocationID,
+       {_json_number("passenger_count", "FLOAT")} AS passenger_count,
+       {_json_number("trip_distance", "FLOAT")} AS trip_distance,
+       {_json_number("tip_amount", "FLOAT")} AS tip_amount,
+       {_json_number("total_amount", "FLOAT")} AS total_amount,
+       try_strptime({_json_text("lpep_pickup_datetime")}, '%Y-%m-%d %H:%M:%S') AS event_timestamp
+FROM trip_messages WHERE topic = 'green-trips' AND {_VALID_SQL}
+"""
+
+_EVENTS_SQL = f"SELECT * FROM ({STREAM_DECODE_MESSAGES_SQL}) WHERE event_timestamp IS NOT NULL"
+
+STREAM_TUMBLING_COUNTS_SQL = f"""
+SELECT time_bucket(INTERVAL '5 minutes', event_timestamp) AS window_start, PULocationID,
+       count(*)::BIGINT AS num_trips
+FROM ({_EVENTS_SQL}) GROUP BY window_start, PULocationID
+"""
+
+BUSIEST_LOCATION_WINDOWS_SQL = f"""
+SELECT * FROM ({STREAM_TUMBLING_COUNTS_SQL})
+ORDER BY num_trips DESC, window_start, PULocationID NULLS LAST LIMIT 3
+"""
+
+STREAM_HOURLY_TIPS_SQL = f"""
+SELECT date_trunc('hour', event_timestamp) AS window_start,
+       date_trunc('hour', event_timestamp) + INTERVAL '1 hour' AS window_end,
+       sum(CAST(tip_amount AS DOUBLE)) FILTER (WHERE NOT isnan(tip_amount)) AS total_tips
+FROM ({_EVENTS_SQL}) GROUP BY ALL
+"""
+
+BEST_TIP_HOUR_SQL = f"""
+SELECT * FROM ({STREAM_HOURLY_TIPS_SQL}) ORDER BY total_tips DESC NULLS LAST, window_start LIMIT 1
+"""
+
+STREAM_SESSION_BY_LOCATION_SQL = f"""
+WITH e AS ({_EVENTS_SQL}),
+flagged AS (
+    SELECT *, CASE WHEN event_timestamp - lag(event_timestamp) OVER (PARTITION BY PULocationID
+                                                                    ORDER BY event_timestamp)
+                        <= INTERVAL '5 minutes' THEN 0 ELSE 1 END AS opens
+    FROM e),
+numbered AS (
+    SELECT *, sum(opens) OVER (PARTITION BY PULocationID ORDER BY event_timestamp
+                               ROWS BETWEEN UNBOUNDED PRECEDING AND CURRENT ROW) AS session_id
+    FROM flagged)
+SELECT min(event_timestamp) AS window_start, max(event_timestamp) + INTERVAL '5 minutes' AS window_end,
+       PULocationID, count(*)::BIGINT AS num_trips
+FROM numbered GROUP BY PULocationID, session_id
+"""
+
+LONGEST_SESSION_SQL = f"""
+SELECT * FROM ({STREAM_SESSION_BY_LOCATION_SQL})
+ORDER BY num_trips DESC, window_start, PULocationID NULLS LAST LIMIT 1
+"""
+
+STREAM_SESSION_GLOBAL_SQL = f"""
+WITH e AS ({_EVENTS_SQL}),
+flagged AS (
+    SELECT *, CASE WHEN event_timestamp - lag(event_timestamp) OVER (ORDER BY event_timestamp)
+                        <= INTERVAL '5 minutes' THEN 0 ELSE 1 END AS opens
+    FROM e),
+numbered AS (
+    SELECT *, sum(opens) OVER (ORDER BY event_timestamp, "partition", "offset"
+                               ROWS BETWEEN UNBOUNDED PRECEDING AND CURRENT ROW) AS session_id
+    FROM flagged),
+bounds AS (
+    SELECT session_id, min(event_timestamp) AS window_start,
+           max(event_timestamp) + INTERVAL '5 minutes' AS window_end
+    FROM numbered GROUP BY session_id)
+SELECT b.window_start, b.window_end, n.PULocationID, count(*)::BIGINT AS num_trips
+FROM numbered n JOIN bounds b USING (session_id)
+GROUP BY b.window_start, b.window_end, n.PULocationID
+"""
+
+STREAM_LATE_ROWS_SQL = f"""
+WITH e AS ({_EVENTS_SQL}),
+arrived AS (
+    SELECT m."partition", m."offset", m."timestamp", e.event_timestamp, e.PULocationID
+    FROM e JOIN trip_messages m ON m.topic = 'green-trips' AND m."partition" = e."partition"
+                               AND m."offset" = e."offset"),
+marked AS (
+    SELECT *, max(event_timestamp) OVER (ORDER BY "timestamp", "partition", "offset"
+                                         ROWS BETWEEN UNBOUNDED PRECEDING AND 1 PRECEDING)
+              - INTERVAL '5 seconds' AS watermark,
+           time_bucket(INTERVAL '5 minutes', event_timestamp) AS window_start
+    FROM arrived)
+SELECT "partition", "offset", event_timestamp, PULocationID, window_start, watermark,
+       CAST(floor((epoch_us(watermark) - epoch_us(event_timestamp)) / 1000000) AS BIGINT) AS lateness_seconds
+FROM marked WHERE watermark IS NOT NULL AND window_start + INTERVAL '5 minutes' <= watermark
+"""
+
+STREAM_RUNNING_COUNTS_SQL = f"""
+SELECT count(*) FILTER (WHERE {_VALID_SQL})::BIGINT AS total_trips,
+       count(*) FILTER (WHERE {_VALID_SQL} AND {_json_number("trip_distance", "DOUBLE")} > 5
+                        AND NOT isnan({_json_number("trip_distance", "DOUBLE")}))::BIGINT AS long_trips,
+       count(*) FILTER (WHERE NOT coalesce({_VALID_SQL}, false))::BIGINT AS invalid_messages
+FROM trip_messages WHERE topic = 'green-trips'
+"""
+
+STREAM_PASS_THROUGH_SQL = f"""
+SELECT "partition", "offset", {_json_number("PULocationID", "INTEGER", True)} AS PULocationID,
+       {_json_number("DOLocationID", "INTEGER", True)} AS DOLocationID,
+       {_json_number("trip_distance", "DOUBLE")} AS trip_distance,
+       {_json_number("total_amount", "DOUBLE")} AS total_amount,
+       make_timestamp({_json_number("tpep_pickup_datetime", "BIGINT", True)} * 1000) AS pickup_datetime
+FROM trip_messages WHERE topic = 'rides' AND {_VALID_SQL}
+"""
+
+STREAM_WITH_ORIGIN_SQL = 'SELECT topic, "partition", "offset", "timestamp", value FROM trip_messages'

@@ -257,3 +257,146 @@ def load_replace(spark: SparkSession, data_dir: str) -> DataFrame:
     for f in files:
         t.yellow.filter(F.col("filename") == f).write.insertInto(name, overwrite=True)
     return spark.read.parquet(path)
+
+
+# ---- reference SQL (DuckDB, source tables as views) stating what each job returns ----
+
+TRIPS_ON_DAY_SQL = """
+SELECT count(*)::BIGINT AS trip_count FROM yellow_trips
+WHERE tpep_pickup_datetime >= TIMESTAMP '2021-11-15' AND tpep_pickup_datetime < TIMESTAMP '2021-11-16'
+"""
+
+LONGEST_TRIP_HOURS_SQL = """
+SELECT max(trunc((epoch_us(tpep_dropoff_datetime) - epoch_us(tpep_pickup_datetime)) / 1000000) / 3600.0)
+       AS longest_hours
+FROM yellow_trips WHERE tpep_pickup_datetime IS NOT NULL AND tpep_dropoff_datetime IS NOT NULL
+"""
+
+TRIPS_PER_ZONE_NAME_SQL = """
+SELECT z.Zone, count(*)::BIGINT AS trip_count
+FROM yellow_trips y JOIN taxi_zones z ON TRY_CAST(y.PULocationID AS INTEGER) = z.LocationID
+GROUP BY z.Zone
+"""
+
+RAREST_PICKUP_ZONE_SQL = f"""
+SELECT * FROM ({TRIPS_PER_ZONE_NAME_SQL}) ORDER BY trip_count, Zone LIMIT 1
+"""
+
+NORMALIZE_COLUMN_NAMES_SQL = """
+SELECT VendorID AS vendor_id, tpep_pickup_datetime, tpep_dropoff_datetime, passenger_count, trip_distance,
+       RatecodeID AS ratecode_id, store_and_fwd_flag, PULocationID AS pu_location_id,
+       DOLocationID AS do_location_id, payment_type, fare_amount, extra, mta_tax, tip_amount, tolls_amount,
+       improvement_surcharge, total_amount, congestion_surcharge, filename
+FROM yellow_trips
+"""
+
+COUNT_ZERO_FARE_TRIPS_SQL = """
+SELECT count(*)::BIGINT AS zero_fare_trips FROM yellow_trips WHERE fare_amount = 0
+"""
+
+COUNT_DISTINCT_PICKUP_LOCATIONS_SQL = """
+SELECT count(DISTINCT PULocationID)::BIGINT AS distinct_pickup_locations FROM yellow_trips
+"""
+
+ROWS_PER_SOURCE_FILE_SQL = """
+SELECT service, filename, regexp_extract(filename, '(\\d{4}-\\d{2})', 1) AS file_month, count(*)::BIGINT AS row_count
+FROM (SELECT 'yellow' AS service, filename FROM yellow_trips
+      UNION ALL SELECT 'green', filename FROM green_trips
+      UNION ALL SELECT 'fhv', filename FROM fhv_trips)
+GROUP BY service, filename
+"""
+
+PARTITION_TRIPS_BY_DAY_SQL = """
+SELECT *, CAST(tpep_pickup_datetime AS DATE) AS pickup_date FROM yellow_trips
+"""
+
+CLUSTER_TRIPS_BY_VENDOR_SQL = """
+SELECT *, CAST(tpep_dropoff_datetime AS DATE) AS dropoff_date FROM yellow_trips
+"""
+
+EXTERNAL_TRIP_TABLE_SQL = "SELECT * FROM yellow_trips"
+
+DISTINCT_VENDORS_IN_RANGE_SQL = """
+SELECT DISTINCT VendorID FROM yellow_trips
+WHERE CAST(tpep_dropoff_datetime AS DATE) BETWEEN DATE '2020-03-01' AND DATE '2020-03-15'
+"""
+
+REWRITE_INTO_FILES_SQL = """
+SELECT * FROM yellow_trips WHERE filename = 'yellow_tripdata_2021-11.csv'
+"""
+
+DESCRIBE_TABLES_SQL = """
+WITH counts AS (
+    SELECT 'yellow_trips' AS table_name, count(*) AS row_count FROM yellow_trips
+    UNION ALL SELECT 'green_trips', count(*) FROM green_trips
+    UNION ALL SELECT 'fhv_trips', count(*) FROM fhv_trips
+    UNION ALL SELECT 'taxi_zones', count(*) FROM taxi_zones
+    UNION ALL SELECT 'payment_types', count(*) FROM payment_types
+    UNION ALL SELECT 'trip_messages', count(*) FROM trip_messages
+    UNION ALL SELECT 'book_pages', count(*) FROM book_pages
+    UNION ALL SELECT 'ride_pages', count(*) FROM ride_pages
+    UNION ALL SELECT 'product_feeds', count(*) FROM product_feeds)
+SELECT c.table_name, (SELECT count(*) FROM duckdb_columns() d WHERE d.table_name = c.table_name)::INTEGER
+       AS column_count, c.row_count::BIGINT AS row_count
+FROM counts c
+"""
+
+CHECK_NOT_NULL_SQL = "SELECT * FROM yellow_trips WHERE VendorID IS NULL"
+
+CHECK_NON_NEGATIVE_SQL = "SELECT * FROM yellow_trips WHERE fare_amount < 0"
+
+CHECK_POSITIVE_SQL = "SELECT * FROM yellow_trips WHERE trip_distance <= 0"
+
+CHECK_ACCEPTED_VALUES_SQL = """
+SELECT RatecodeID AS failing_value, count(*)::BIGINT AS failing_rows FROM yellow_trips
+WHERE RatecodeID IS NOT NULL AND RatecodeID NOT IN ('1', '2', '3', '4', '5', '6')
+GROUP BY RatecodeID
+"""
+
+CHECK_UNIQUE_COMBINATION_SQL = """
+SELECT VendorID, tpep_pickup_datetime, PULocationID, count(*)::BIGINT AS occurrences FROM yellow_trips
+GROUP BY VendorID, tpep_pickup_datetime, PULocationID HAVING count(*) > 1
+"""
+
+CHECK_FRESHNESS_SQL = """
+WITH newest AS (
+    SELECT 'green' AS source, max(lpep_pickup_datetime) AS newest FROM green_trips
+    UNION ALL SELECT 'fhv', max(pickup_datetime) FROM fhv_trips
+    UNION ALL SELECT 'yellow', max(tpep_pickup_datetime) FROM yellow_trips),
+aged AS (
+    SELECT source, newest,
+           trunc((epoch_us(TIMESTAMP '2022-01-02 12:00:00') - epoch_us(newest)) / 1000000) / 3600.0 AS age_hours
+    FROM newest)
+SELECT source, newest, age_hours,
+       CASE WHEN newest IS NULL THEN 'error' WHEN age_hours <= 24 THEN 'pass'
+            WHEN age_hours <= 48 THEN 'warn' ELSE 'error' END AS status
+FROM aged
+"""
+
+DELETE_INSERT_SQL = """
+WITH t AS (SELECT * FROM yellow_trips WHERE regexp_extract(filename, '(\\d{4}-\\d{2})', 1) <= '2020-06'),
+     b AS (SELECT * FROM yellow_trips WHERE regexp_extract(filename, '(\\d{4}-\\d{2})', 1) >= '2020-06')
+SELECT * FROM t WHERE NOT EXISTS (
+    SELECT 1 FROM b WHERE b.VendorID = t.VendorID AND b.tpep_pickup_datetime = t.tpep_pickup_datetime
+                      AND b.PULocationID = t.PULocationID)
+UNION ALL SELECT * FROM b
+"""
+
+REPLACE_INTERVAL_SQL = """
+SELECT * FROM yellow_trips
+WHERE tpep_pickup_datetime IS NULL OR tpep_pickup_datetime < TIMESTAMP '2020-03-01'
+   OR tpep_pickup_datetime >= TIMESTAMP '2020-04-01'
+UNION ALL
+SELECT * FROM yellow_trips
+WHERE filename = 'yellow_tripdata_2020-04.csv'
+  AND tpep_pickup_datetime >= TIMESTAMP '2020-03-01' AND tpep_pickup_datetime < TIMESTAMP '2020-04-01'
+"""
+
+LOAD_APPEND_SQL = """
+SELECT * FROM yellow_trips
+UNION ALL SELECT * FROM yellow_trips WHERE filename = 'yellow_tripdata_2020-01.csv'
+"""
+
+LOAD_REPLACE_SQL = """
+SELECT * FROM yellow_trips WHERE filename = 'yellow_tripdata_2021-12.csv'
+"""

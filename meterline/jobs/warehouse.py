@@ -11,6 +11,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from meterline.functions.columns import NULL_KEY_PART
 from meterline.operators import quality
 from meterline.operators.loads import (
     append_new_columns,
@@ -215,3 +216,158 @@ def warehouse_tests(spark: SparkSession, data_dir: str, as_of: str = "2022-01-02
                                    .alias("failures"),
                                    F.when(F.col("status") == "error", "fail").otherwise("pass").alias("status")))
     return quality.report(checks)
+
+
+# ---- reference SQL (DuckDB, source tables as views) stating what each model returns ----
+
+_MONEY_SQL = ", ".join(f"CAST({c} AS DECIMAL(18,3)) AS {c}" for c in wh.MONEY_COLUMNS)
+
+STAGE_YELLOW_TRIPS_SQL = f"""
+SELECT CAST(VendorID AS INTEGER) AS vendor_id, CAST(RatecodeID AS INTEGER) AS rate_code_id,
+       CAST(PULocationID AS INTEGER) AS pickup_location_id, CAST(DOLocationID AS INTEGER) AS dropoff_location_id,
+       tpep_pickup_datetime AS pickup_datetime, tpep_dropoff_datetime AS dropoff_datetime, store_and_fwd_flag,
+       CAST(passenger_count AS INTEGER) AS passenger_count, {_MONEY_SQL}, CAST(payment_type AS INTEGER) AS payment_type
+FROM yellow_trips WHERE VendorID IS NOT NULL
+"""
+
+STAGE_GREEN_TRIPS_SQL = f"""
+SELECT CAST(VendorID AS INTEGER) AS vendor_id, TRY_CAST(RatecodeID AS INTEGER) AS rate_code_id,
+       CAST(PULocationID AS INTEGER) AS pickup_location_id, CAST(DOLocationID AS INTEGER) AS dropoff_location_id,
+       lpep_pickup_datetime AS pickup_datetime, lpep_dropoff_datetime AS dropoff_datetime, store_and_fwd_flag,
+       CAST(passenger_count AS INTEGER) AS passenger_count, {_MONEY_SQL},
+       TRY_CAST(payment_type AS INTEGER) AS payment_type, TRY_CAST(trip_type AS INTEGER) AS trip_type,
+       CAST(ehail_fee AS DECIMAL(18,3)) AS ehail_fee
+FROM green_trips WHERE VendorID IS NOT NULL
+"""
+
+STAGE_FHV_TRIPS_SQL = """
+SELECT dispatching_base_num, pickup_datetime, dropOff_datetime AS dropoff_datetime,
+       CAST(PUlocationID AS INTEGER) AS pickup_location_id, CAST(DOlocationID AS INTEGER) AS dropoff_location_id,
+       CAST(SR_Flag AS INTEGER) AS sr_flag, Affiliated_base_number AS affiliated_base_number
+FROM fhv_trips WHERE dispatching_base_num IS NOT NULL
+"""
+
+UNION_TRIPS_SQL = f"""
+SELECT *, 'Green' AS service_type FROM ({STAGE_GREEN_TRIPS_SQL})
+UNION ALL
+SELECT *, 1 AS trip_type, CAST(0 AS DECIMAL(18,3)) AS ehail_fee, 'Yellow' AS service_type
+FROM ({STAGE_YELLOW_TRIPS_SQL})
+"""
+
+_NULL_PART = f"'{NULL_KEY_PART}'"
+
+_TRIP_ID_SQL = f"""md5(concat_ws('-',
+    coalesce(CAST(vendor_id AS VARCHAR), {_NULL_PART}),
+    coalesce(strftime(pickup_datetime, '%Y-%m-%d %H:%M:%S'), {_NULL_PART}),
+    coalesce(CAST(pickup_location_id AS VARCHAR), {_NULL_PART}),
+    coalesce(service_type, {_NULL_PART})))"""
+
+_CLEAN_ORDER_SQL = ", ".join(["dropoff_datetime NULLS LAST"] + [
+    f"{c} NULLS LAST" for c in wh.CLEAN_COLUMNS if c != "dropoff_datetime"])
+
+CLEAN_TRIPS_SQL = f"""
+WITH u AS ({UNION_TRIPS_SQL}),
+described AS (
+    SELECT {_TRIP_ID_SQL} AS trip_id, u.* EXCLUDE (payment_type),
+           coalesce(u.payment_type, 0) AS payment_type
+    FROM u),
+named AS (
+    SELECT d.*, coalesce(p.description, 'Unknown') AS payment_type_description
+    FROM described d LEFT JOIN payment_types p ON d.payment_type = p.payment_type)
+SELECT {", ".join(wh.CLEAN_COLUMNS)} FROM named
+QUALIFY row_number() OVER (PARTITION BY trip_id ORDER BY {_CLEAN_ORDER_SQL}) = 1
+"""
+
+ZONE_DIMENSION_SQL = """
+SELECT CAST(LocationID AS INTEGER) AS location_id, Borough AS borough, Zone AS zone, service_zone FROM taxi_zones
+"""
+
+TRIP_FACT_SQL = f"""
+WITH c AS ({CLEAN_TRIPS_SQL})
+SELECT c.trip_id, c.vendor_id, c.service_type, c.rate_code_id, c.pickup_location_id,
+       pz.Borough AS pickup_borough, pz.Zone AS pickup_zone, c.dropoff_location_id,
+       dz.Borough AS dropoff_borough, dz.Zone AS dropoff_zone, c.pickup_datetime, c.dropoff_datetime,
+       c.store_and_fwd_flag, c.passenger_count, c.trip_distance, c.trip_type,
+       CAST(date_diff('minute', date_trunc('minute', c.pickup_datetime), date_trunc('minute', c.dropoff_datetime))
+            AS BIGINT) AS trip_duration_minutes,
+       c.fare_amount, c.extra, c.mta_tax, c.tip_amount, c.tolls_amount, c.ehail_fee, c.improvement_surcharge,
+       c.total_amount, c.payment_type, c.payment_type_description
+FROM c LEFT JOIN taxi_zones pz ON c.pickup_location_id = pz.LocationID
+       LEFT JOIN taxi_zones dz ON c.dropoff_location_id = dz.LocationID
+"""
+
+VENDOR_DIMENSION_SQL = f"""
+SELECT DISTINCT vendor_id,
+       CASE vendor_id WHEN 1 THEN 'Creative Mobile Technologies' WHEN 2 THEN 'VeriFone Inc.'
+                      WHEN 4 THEN 'Unknown/Other' END AS vendor_name
+FROM ({TRIP_FACT_SQL})
+"""
+
+_REVENUE_SUMS_SQL = ", ".join(f"CAST(sum({src}) AS DOUBLE) AS revenue_monthly_{name}" for name, src in wh.REVENUE_SUMS)
+
+MONTHLY_ZONE_REVENUE_SQL = f"""
+SELECT coalesce(pickup_zone, 'Unknown Zone') AS pickup_zone, revenue_month, service_type, {_REVENUE_SUMS_SQL},
+       count(*)::BIGINT AS total_monthly_trips, avg(passenger_count) AS avg_monthly_passenger_count,
+       CAST(sum(trip_distance) AS DOUBLE) / count(trip_distance) AS avg_monthly_trip_distance
+FROM (SELECT *, CAST(date_trunc('month', pickup_datetime) AS DATE) AS revenue_month FROM ({TRIP_FACT_SQL}))
+GROUP BY pickup_zone, revenue_month, service_type
+"""
+
+ZONE_REVENUE_RANKING_SQL = f"""
+WITH totals AS (
+    SELECT pickup_zone, sum(revenue_monthly_total_amount) AS total_revenue,
+           sum(total_monthly_trips)::BIGINT AS total_trips
+    FROM ({MONTHLY_ZONE_REVENUE_SQL})
+    WHERE service_type = 'Green' AND revenue_month >= DATE '2020-01-01' AND revenue_month < DATE '2021-01-01'
+    GROUP BY pickup_zone)
+SELECT pickup_zone, total_revenue, total_trips,
+       CAST(rank() OVER (ORDER BY total_revenue DESC NULLS LAST) AS INTEGER) AS rank
+FROM totals
+"""
+
+MONTHLY_TRIP_TOTAL_SQL = f"""
+SELECT coalesce(sum(total_monthly_trips), 0)::BIGINT AS total_trips FROM ({MONTHLY_ZONE_REVENUE_SQL})
+WHERE service_type = 'Green' AND revenue_month = DATE '2019-10-01'
+"""
+
+CHECK_UNIQUE_SQL = f"""
+SELECT trip_id, count(*)::BIGINT AS occurrences
+FROM (SELECT {_TRIP_ID_SQL} AS trip_id FROM ({UNION_TRIPS_SQL}))
+WHERE trip_id IS NOT NULL GROUP BY trip_id HAVING count(*) > 1
+"""
+
+CHECK_RELATIONSHIP_SQL = f"""
+SELECT CAST(pickup_location_id AS VARCHAR) AS failing_value, count(*)::BIGINT AS failing_rows
+FROM ({TRIP_FACT_SQL}) f
+WHERE pickup_location_id IS NOT NULL
+  AND NOT EXISTS (SELECT 1 FROM taxi_zones z WHERE z.LocationID = f.pickup_location_id)
+GROUP BY pickup_location_id
+"""
+
+CHECK_CONTRACT_SQL = """
+SELECT CAST(NULL AS VARCHAR) AS column_name, CAST(NULL AS VARCHAR) AS expected_type,
+       CAST(NULL AS VARCHAR) AS actual_type
+WHERE false
+"""
+
+APPEND_NEW_COLUMNS_SQL = f"""
+SELECT *, CAST(NULL AS INTEGER) AS trip_type, CAST(NULL AS DECIMAL(18,3)) AS ehail_fee
+FROM ({STAGE_YELLOW_TRIPS_SQL})
+UNION ALL SELECT * FROM ({STAGE_GREEN_TRIPS_SQL})
+"""
+
+
+def _clean_of_months(condition: str) -> str:
+    """Clean trips over the source rows whose file month satisfies ``condition``."""
+    month = "regexp_extract(filename, '(\\d{4}-\\d{2})', 1)"
+    return (CLEAN_TRIPS_SQL
+            .replace("FROM yellow_trips WHERE", f"FROM yellow_trips WHERE {month} {condition} AND")
+            .replace("FROM green_trips WHERE", f"FROM green_trips WHERE {month} {condition} AND"))
+
+
+MERGE_UPSERT_SQL = f"""
+WITH t AS ({_clean_of_months("<= '2020-06'")}),
+     b AS ({_clean_of_months(">= '2020-06'")})
+SELECT * FROM t WHERE trip_id NOT IN (SELECT trip_id FROM b)
+UNION ALL SELECT * FROM b
+"""

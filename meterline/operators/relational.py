@@ -103,12 +103,10 @@ def share_of_total(counts: DataFrame, count_col: str, name: str = "percentage",
                    digits: int = 2) -> DataFrame:
     """Each group's percentage of the total, rounded half up.
 
-    ``counts`` is already aggregated (one row per group), so the total is a
-    single global aggregate cross-joined as one row, not a window over the
-    whole table.
+    ``counts`` is already aggregated (one row per group). The total is an
+    uncorrelated scalar subquery, computed once by its own partial and final
+    aggregate, so no task sees more than its share of the groups.
     """
-    total = counts.agg(F.sum(count_col).alias("__total"))
-    share = F.col(count_col).cast("decimal(38,10)") * F.lit(100) / F.col("__total").cast("decimal(38,10)")
-    return (counts.crossJoin(F.broadcast(total))
-            .withColumn(name, F.round(share, digits).cast("double"))
-            .drop("__total"))
+    total = counts.select(F.sum(count_col).cast("decimal(38,10)")).scalar()
+    share = F.col(count_col).cast("decimal(38,10)") * F.lit(100) / total
+    return counts.withColumn(name, F.round(share, digits).cast("double"))

@@ -20,6 +20,14 @@ from meterline.functions.naming import normalize_names
 from meterline.operators import quality
 from meterline.operators.relational import ascending_nulls_last, dedup_first, lookup_join, union_by_name
 
+# Column order of the raw ingestion table: the yellow and green columns
+# merged, each service's time columns side by side.
+INGESTED_ORDER = ["vendor_id", "tpep_pickup_datetime", "tpep_dropoff_datetime", "lpep_pickup_datetime",
+                  "lpep_dropoff_datetime", "passenger_count", "trip_distance", "ratecode_id",
+                  "store_and_fwd_flag", "pu_location_id", "do_location_id", "payment_type", "fare_amount",
+                  "extra", "mta_tax", "tip_amount", "tolls_amount", "ehail_fee", "improvement_surcharge",
+                  "total_amount", "trip_type", "congestion_surcharge"]
+
 STAGED_COLUMNS = ["pickup_datetime", "dropoff_datetime", "pu_location_id", "do_location_id",
                   "fare_amount", "taxi_type", "payment_type_name"]
 DEDUP_KEY = STAGED_COLUMNS[:5]
@@ -74,7 +82,9 @@ def ingest_months(frames: Mapping[str, DataFrame], start, end,
     parts = [df.filter(F.col("filename").isin(wanted[s])).drop("filename")
              .withColumn("taxi_type", F.lit(s)) for s, df in frames.items()]
     stacked = normalize_names(union_by_name(parts))
-    return stacked.withColumn("extracted_at", F.lit(stamp).cast("timestamp_ntz"))
+    ordered = [c for c in INGESTED_ORDER if c in stacked.columns]
+    ordered += [c for c in stacked.columns if c not in ordered and c != "taxi_type"]
+    return stacked.select(*ordered, "taxi_type", F.lit(stamp).cast("timestamp_ntz").alias("extracted_at"))
 
 
 def stage_interval(ingested: DataFrame, payments: DataFrame, start, end) -> DataFrame:

@@ -88,9 +88,10 @@ class SessionMergeSink:
                .select(F.col("__t").alias("__start"), F.col("__t").alias("__last"), key, "__n"))
         if path_exists(spark, self.path):
             stored = spark.read.parquet(self.path)
-            span = new.agg(F.min("__start").alias("lo"), F.max("__last").alias("hi"))
             if self.global_sessions:
-                near = stored.crossJoin(F.broadcast(span))
+                # The batch's time span as two scalar subqueries over its events.
+                near = stored.withColumns({"lo": new.select(F.min("__start")).scalar(),
+                                           "hi": new.select(F.max("__last")).scalar()})
             else:
                 per_key = new.groupBy(key).agg(F.min("__start").alias("lo"), F.max("__last").alias("hi"))
                 near = stored.join(per_key, stored[key].eqNullSafe(per_key[key]), "inner").drop(per_key[key])
