@@ -186,7 +186,15 @@ def _json_text(field: str) -> str:
     return f"json_extract_string(value, '$.{field}')"
 
 
-_VALID_SQL = "json_valid(value) AND json_type(value) = 'OBJECT'"
+_VALID_SQL = "coalesce(CASE WHEN json_valid(value) THEN json_type(value) = 'OBJECT' END, false)"
+
+
+def _parsed_topic(topic: str) -> str:
+    """Messages of one topic with values that are not valid JSON replaced by NULL."""
+    return (f"SELECT topic, \"partition\", \"offset\", \"timestamp\", "
+            f"CASE WHEN json_valid(value) THEN value END AS value "
+            f"FROM trip_messages WHERE topic = '{topic}'")
+
 
 STREAM_DECODE_MESSAGES_SQL = f"""
 SELECT "partition", "offset", {_json_text("lpep_pickup_datetime")} AS lpep_pickup_datetime,
@@ -198,7 +206,7 @@ SELECT "partition", "offset", {_json_text("lpep_pickup_datetime")} AS lpep_picku
        {_json_number("tip_amount", "FLOAT")} AS tip_amount,
        {_json_number("total_amount", "FLOAT")} AS total_amount,
        try_strptime({_json_text("lpep_pickup_datetime")}, '%Y-%m-%d %H:%M:%S') AS event_timestamp
-FROM trip_messages WHERE topic = 'green-trips' AND {_VALID_SQL}
+FROM ({_parsed_topic("green-trips")}) WHERE {_VALID_SQL}
 """
 
 _EVENTS_SQL = f"SELECT * FROM ({STREAM_DECODE_MESSAGES_SQL}) WHERE event_timestamp IS NOT NULL"
@@ -229,11 +237,11 @@ STREAM_SESSION_BY_LOCATION_SQL = f"""
 WITH e AS ({_EVENTS_SQL}),
 flagged AS (
     SELECT *, CASE WHEN event_timestamp - lag(event_timestamp) OVER (PARTITION BY PULocationID
-                                                                    ORDER BY event_timestamp)
+                                                                    ORDER BY event_timestamp, "partition", "offset")
                         <= INTERVAL '5 minutes' THEN 0 ELSE 1 END AS opens
     FROM e),
 numbered AS (
-    SELECT *, sum(opens) OVER (PARTITION BY PULocationID ORDER BY event_timestamp
+    SELECT *, sum(opens) OVER (PARTITION BY PULocationID ORDER BY event_timestamp, "partition", "offset"
                                ROWS BETWEEN UNBOUNDED PRECEDING AND CURRENT ROW) AS session_id
     FROM flagged)
 SELECT min(event_timestamp) AS window_start, max(event_timestamp) + INTERVAL '5 minutes' AS window_end,
@@ -249,7 +257,7 @@ ORDER BY num_trips DESC, window_start, PULocationID NULLS LAST LIMIT 1
 STREAM_SESSION_GLOBAL_SQL = f"""
 WITH e AS ({_EVENTS_SQL}),
 flagged AS (
-    SELECT *, CASE WHEN event_timestamp - lag(event_timestamp) OVER (ORDER BY event_timestamp)
+    SELECT *, CASE WHEN event_timestamp - lag(event_timestamp) OVER (ORDER BY event_timestamp, "partition", "offset")
                         <= INTERVAL '5 minutes' THEN 0 ELSE 1 END AS opens
     FROM e),
 numbered AS (
@@ -283,11 +291,14 @@ FROM marked WHERE watermark IS NOT NULL AND window_start + INTERVAL '5 minutes'
 """
 
 STREAM_RUNNING_COUNTS_SQL = f"""
-SELECT count(*) FILTER (WHERE {_VALID_SQL})::BIGINT AS total_trips,
-       count(*) FILTER (WHERE {_VALID_SQL} AND {_json_number("trip_distance", "DOUBLE")} > 5
+WITH m AS (
+    SELECT {_VALID_SQL} AS valid, CASE WHEN {_VALID_SQL} THEN value END AS value
+    FROM trip_messages WHERE topic = 'green-trips')
+SELECT count(*) FILTER (WHERE valid)::BIGINT AS total_trips,
+       count(*) FILTER (WHERE valid AND {_json_number("trip_distance", "DOUBLE")} > 5
                         AND NOT isnan({_json_number("trip_distance", "DOUBLE")}))::BIGINT AS long_trips,
-       count(*) FILTER (WHERE NOT coalesce({_VALID_SQL}, false))::BIGINT AS invalid_messages
-FROM trip_messages WHERE topic = 'green-trips'
+       count(*) FILTER (WHERE NOT valid)::BIGINT AS invalid_messages
+FROM m
 """
 
 STREAM_PASS_THROUGH_SQL = f"""
@@ -296,7 +307,7 @@ SELECT "partition", "offset", {_json_number("PULocationID", "INTEGER", True)} AS
        {_json_number("trip_distance", "DOUBLE")} AS trip_distance,
        {_json_number("total_amount", "DOUBLE")} AS total_amount,
        make_timestamp({_json_number("tpep_pickup_datetime", "BIGINT", True)} * 1000) AS pickup_datetime
-FROM trip_messages WHERE topic = 'rides' AND {_VALID_SQL}
+FROM ({_parsed_topic("rides")}) WHERE {_VALID_SQL}
 """
 
 STREAM_WITH_ORIGIN_SQL = 'SELECT topic, "partition", "offset", "timestamp", value FROM trip_messages'
