@@ -174,3 +174,8 @@ def round_half_up(c: ColumnLike, digits: int = 2) -> Column:
 
 def year_month_text(c: ColumnLike) -> Column:
     return F.date_format(_col(c), "yyyy-MM")
+
+
+def file_month(c: ColumnLike = "filename") -> Column:
+    """The ``yyyy-MM`` month named in a monthly file name such as ``yellow_tripdata_2019-01.csv``."""
+    return F.regexp_extract(_col(c), r"(\d{4}-\d{2})", 1)

@@ -5,6 +5,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from meterline.functions.columns import file_month
 from meterline.functions.naming import normalize_names
 from meterline.operators import loads, quality
 from meterline.plans import layout, trip_reports
@@ -12,7 +13,6 @@ from meterline.plans import warehouse as wh
 from meterline.session import work_dir
 from meterline.sources.taxi import SOURCE_TABLES, TaxiTables
 
-FILE_MONTH = F.regexp_extract("filename", r"(\d{4}-\d{2})", 1)
 
 
 def trips_on_day(spark: SparkSession, data_dir: str, day: str = "2021-11-15") -> DataFrame:
@@ -193,11 +193,11 @@ def delete_insert(spark: SparkSession, data_dir: str) -> DataFrame:
     t = TaxiTables(spark, data_dir)
     target_path = work_dir(spark, "yellow_delete_insert")
     target = loads.read_parquet_or_empty(spark, target_path, t.yellow.schema)
-    loads.write_table(loads.delete_insert(target, t.yellow.filter(FILE_MONTH <= "2020-06"),
+    loads.write_table(loads.delete_insert(target, t.yellow.filter(file_month() <= "2020-06"),
                                           ["VendorID", "tpep_pickup_datetime", "PULocationID"]),
                       target_path)
     target = spark.read.parquet(target_path)
-    batch = t.yellow.filter(FILE_MONTH >= "2020-06")
+    batch = t.yellow.filter(file_month() >= "2020-06")
     return loads.replace_contents(
         loads.delete_insert(target, batch, ["VendorID", "tpep_pickup_datetime", "PULocationID"]),
         target_path)

@@ -1,4 +1,4 @@
-"""Compare a Spark result with DuckDB reference SQL over the same Parquet tables.
+"""Compare a Spark result with DuckDB SQL over the same Parquet tables.
 
 Rows compare as multisets. Floats compare to nine significant digits,
 decimals as floats, timestamps to the microsecond, NaN equal to NaN.
