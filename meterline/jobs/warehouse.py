@@ -17,6 +17,7 @@ from meterline.operators.loads import (
     append_new_columns,
     filter_after_max,
     materialize_table,
+    materialize_view,
     merge_upsert,
     path_exists,
     replace_contents,
@@ -64,11 +65,18 @@ def stage_green_trips(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def stage_fhv_trips(spark: SparkSession, data_dir: str) -> DataFrame:
-    return wh.stage_fhv(TaxiTables(spark, data_dir).fhv)
+    """Staged for-hire trips, named as the view ``stg_fhv_tripdata``."""
+    return materialize_view(wh.stage_fhv(TaxiTables(spark, data_dir).fhv), "stg_fhv_tripdata")
+
+
+def fhv_monthly_base_trips(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Monthly for-hire trips and shared rides per dispatching base."""
+    return wh.fhv_monthly_base_trips(wh.stage_fhv(TaxiTables(spark, data_dir).fhv))
 
 
 def union_trips(spark: SparkSession, data_dir: str) -> DataFrame:
-    return unioned(TaxiTables(spark, data_dir))
+    """Green and yellow staged trips stacked, named as the view ``int_trips_unioned``."""
+    return materialize_view(unioned(TaxiTables(spark, data_dir)), "int_trips_unioned")
 
 
 def clean_trips(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -247,6 +255,14 @@ SELECT dispatching_base_num, pickup_datetime, dropOff_datetime AS dropoff_dateti
 FROM fhv_trips WHERE dispatching_base_num IS NOT NULL
 """
 
+FHV_MONTHLY_BASE_TRIPS_SQL = """
+SELECT dispatching_base_num, CAST(date_trunc('month', pickup_datetime) AS DATE) AS pickup_month,
+       count(*)::BIGINT AS trip_count, count(*) FILTER (WHERE TRY_CAST(SR_Flag AS INTEGER) = 1)::BIGINT
+       AS shared_ride_count
+FROM fhv_trips WHERE dispatching_base_num IS NOT NULL
+GROUP BY 1, 2
+"""
+
 UNION_TRIPS_SQL = f"""
 SELECT *, 'Green' AS service_type FROM ({STAGE_GREEN_TRIPS_SQL})
 UNION ALL

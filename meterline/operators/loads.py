@@ -64,6 +64,12 @@ def write_table(df: DataFrame, path: str, mode: str = "overwrite",
     writer.parquet(path)
 
 
+def materialize_view(df: DataFrame, name: str) -> DataFrame:
+    """Name a query without storing rows: a session view, read back by name."""
+    df.createOrReplaceTempView(name)
+    return df.sparkSession.table(name)
+
+
 def materialize_table(df: DataFrame, path: str, partition_by: Sequence[str] | None = None) -> DataFrame:
     """Create or replace the table at ``path`` with ``df`` and return it read back."""
     write_table(df, path, "overwrite", partition_by)

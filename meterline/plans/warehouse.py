@@ -103,6 +103,19 @@ def stage_fhv(raw: DataFrame) -> DataFrame:
                     F.col("Affiliated_base_number").cast("string").alias("affiliated_base_number")))
 
 
+def fhv_monthly_base_trips(staged: DataFrame) -> DataFrame:
+    """For-hire trips per dispatching base and pickup month, and how many were shared rides.
+
+    Base numbers are heavily skewed; the count is a partial aggregate, so a
+    base with a large share of the trips is combined in every map task
+    before the shuffle. A NULL pickup time forms its own month group.
+    """
+    month = F.date_trunc("month", F.col("pickup_datetime")).cast("date")
+    return (staged.groupBy("dispatching_base_num", month.alias("pickup_month"))
+            .agg(F.count(F.lit(1)).alias("trip_count"),
+                 F.count_if(F.col("sr_flag") == 1).alias("shared_ride_count")))
+
+
 def union_services(green: DataFrame, yellow: DataFrame) -> DataFrame:
     """Staged green and yellow trips stacked into 20 columns with a service label.
 

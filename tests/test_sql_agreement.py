@@ -62,6 +62,7 @@ JOBS_WITH_SQL = [
     (warehouse.stage_yellow_trips, warehouse.STAGE_YELLOW_TRIPS_SQL),
     (warehouse.stage_green_trips, warehouse.STAGE_GREEN_TRIPS_SQL),
     (warehouse.stage_fhv_trips, warehouse.STAGE_FHV_TRIPS_SQL),
+    (warehouse.fhv_monthly_base_trips, warehouse.FHV_MONTHLY_BASE_TRIPS_SQL),
     (warehouse.union_trips, warehouse.UNION_TRIPS_SQL),
     (warehouse.clean_trips, warehouse.CLEAN_TRIPS_SQL),
     (warehouse.zone_dimension, warehouse.ZONE_DIMENSION_SQL),
