@@ -11,8 +11,10 @@ from pyspark.sql import functions as F
 
 from meterline.functions.naming import normalize_names, snake_case
 from meterline.operators import loads
+from meterline.operators.loads import materialize_view
 from meterline.operators.relational import dedup_first, row_count_at_most
 from meterline.operators.scan import running_max, sessions
+from meterline.plans.layout import describe_tables, register_external
 from meterline.plans.monthly_loads import first_file_rows
 from meterline.plans.trip_reports import approx_distinct_pairs
 from meterline.streaming.messages import encode_green
@@ -160,3 +162,12 @@ def test_encode_green_fails_on_infinity(spark):
     trips = spark.createDataFrame([(None, None, "1", "2", 1, float("inf"), 0.0, 1.0)], schema)
     with pytest.raises(Exception, match="non-finite"):
         encode_green(trips).collect()
+
+
+def test_describe_tables_leaves_out_session_views(spark, tmp_path):
+    spark.range(3).write.parquet(str(tmp_path / "t"))
+    spark.sql("CREATE DATABASE IF NOT EXISTS described")
+    register_external(spark, "described.three", str(tmp_path / "t"))
+    materialize_view(spark.range(5), "a_session_view")
+    rows = [tuple(r) for r in describe_tables(spark, "described").collect()]
+    assert rows == [("three", 1, 3)]
