@@ -9,15 +9,19 @@ table.
 ``SessionMergeSink`` receives raw events and merges them into the stored
 sessions of the same key: stored sessions near the new events are read
 back as intervals, merged with the events, and replace those sessions.
-A replayed batch would count its events twice, so the sink records the
-last batch id it committed and skips batches at or below it.
+Per-key sessions are stored partitioned by a hash bucket of the key; a
+batch reads and rewrites only the buckets of the keys it brings, so its
+cost follows the batch. Sessions over the whole stream span every key and
+are rewritten as one table. A replayed batch would count its events
+twice, so the sink records the last batch id it committed and skips
+batches at or below it.
 """
 
 from __future__ import annotations
 
 from collections.abc import Sequence
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from meterline.operators.loads import path_exists, replace_contents, write_table
@@ -63,13 +67,19 @@ class UpsertSink:
 class SessionMergeSink:
     """``foreachBatch`` target holding sessions; each batch brings raw events."""
 
+    bucket_col = "key_bucket"
+
     def __init__(self, path: str, key: str, gap_seconds: int, per_key_in_global: bool = False,
-                 event_time: str = "event_timestamp"):
+                 event_time: str = "event_timestamp", key_buckets: int = 64):
         self.path, self.key, self.gap = path, key, gap_seconds
         self.global_sessions = per_key_in_global
         self.event_time = event_time
+        self.key_buckets = key_buckets
         self.log = f"{path}_commits"
 
+    def _bucket(self) -> Column:
+        return F.pmod(F.xxhash64(F.col(self.key)), F.lit(self.key_buckets)).cast("int")
+
     def _last_committed(self, spark: SparkSession) -> int:
         if not path_exists(spark, self.log):
             return -1
@@ -86,8 +96,13 @@ class SessionMergeSink:
         key = self.key
         new = (batch.groupBy(F.col(self.event_time).alias("__t"), key).agg(F.count(F.lit(1)).alias("__n"))
                .select(F.col("__t").alias("__start"), F.col("__t").alias("__last"), key, "__n"))
-        if path_exists(spark, self.path):
+        exists = path_exists(spark, self.path)
+        if exists:
             stored = spark.read.parquet(self.path)
+            if not self.global_sessions:
+                # At most ``key_buckets`` values; the filter prunes the other buckets' partitions.
+                buckets = [r[0] for r in new.select(self._bucket()).distinct().collect()]
+                stored = stored.filter(F.col(self.bucket_col).isin(buckets)).drop(self.bucket_col)
             if self.global_sessions:
                 # The batch's time span as two scalar subqueries over its events.
                 near = stored.withColumns({"lo": new.select(F.min("__start")).scalar(),
@@ -116,11 +131,16 @@ class SessionMergeSink:
                       .select(F.col("session_start").alias("window_start"),
                               (F.col("__end") + gap).alias("window_end"), key, "num_trips"))
         result = merged if kept is None else kept.unionByName(merged)
-        replace_contents(result, self.path)
+        if self.global_sessions:
+            replace_contents(result, self.path)
+        else:
+            # Every rewritten bucket keeps at least the merged sessions of its keys.
+            replace_contents(result.withColumn(self.bucket_col, self._bucket()), self.path,
+                             partition_by=[self.bucket_col], dynamic=exists)
         write_table(spark.createDataFrame([(batch_id,)], "batch_id bigint"), self.log, mode="append")
 
     def read(self, spark: SparkSession) -> DataFrame:
-        return spark.read.parquet(self.path)
+        return spark.read.parquet(self.path).drop(self.bucket_col)
 
 
 def drain(stream: DataFrame, sink, checkpoint: str, output_mode: str = "update") -> None:

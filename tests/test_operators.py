@@ -18,6 +18,7 @@ from meterline.plans.layout import describe_tables, register_external
 from meterline.plans.monthly_loads import first_file_rows
 from meterline.plans.trip_reports import approx_distinct_pairs
 from meterline.streaming.messages import encode_green
+from meterline.streaming.sinks import SessionMergeSink
 from tests import brute
 
 KV = "k int, v string"
@@ -171,3 +172,23 @@ def test_describe_tables_leaves_out_session_views(spark, tmp_path):
     materialize_view(spark.range(5), "a_session_view")
     rows = [tuple(r) for r in describe_tables(spark, "described").collect()]
     assert rows == [("three", 1, 3)]
+
+
+@pytest.mark.parametrize("buckets", [1, 4])
+def test_session_sink_over_batches_matches_a_plain_scan(spark, tmp_path, buckets):
+    rng = random.Random(5)
+    base = dt.datetime(2020, 1, 1)
+    events = [(rng.choice([1, 2, 3, None]), rng.randint(0, 3 * 3600)) for _ in range(300)]
+    sink = SessionMergeSink(str(tmp_path / f"sessions{buckets}"), "k", 300, event_time="ts", key_buckets=buckets)
+    schema = "ts timestamp_ntz, k int"
+    # Batches arrive out of time order; the second one is delivered twice.
+    chunks = [events[i::3] for i in range(3)]
+    for batch_id, chunk in [(0, chunks[0]), (1, chunks[1]), (1, chunks[1]), (2, chunks[2])]:
+        rows = [(base + dt.timedelta(seconds=s), k) for k, s in chunk]
+        sink(spark.createDataFrame(rows, schema), batch_id)
+    got = {}
+    for r in sink.read(spark).collect():
+        start = (r["window_start"] - base).total_seconds()
+        last = (r["window_end"] - base).total_seconds() - 300
+        got[(r["k"], start, last)] = r["num_trips"]
+    assert got == dict(brute.sessions(events, 300))
