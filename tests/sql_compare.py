@@ -62,5 +62,5 @@ def diff(spark_rows: list[tuple], duck_rows: list[tuple], limit: int = 5) -> str
         return ""
     only_a = list((a - b).elements())[:limit]
     only_b = list((b - a).elements())[:limit]
-    return (f"spark rows {len(spark_rows)}, reference rows {len(duck_rows)}; "
-            f"only in spark: {only_a}; only in reference: {only_b}")
+    return (f"spark rows {len(spark_rows)}, duckdb rows {len(duck_rows)}; "
+            f"only in spark: {only_a}; only in duckdb: {only_b}")
