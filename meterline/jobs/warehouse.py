@@ -126,6 +126,11 @@ def vendor_dimension(spark: SparkSession, data_dir: str) -> DataFrame:
     return wh.vendor_dimension(fact(TaxiTables(spark, data_dir)))
 
 
+def zone_pair_daily_trips(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Daily trips and fares per pickup and dropoff zone pair."""
+    return wh.zone_pair_daily_trips(fact(TaxiTables(spark, data_dir)))
+
+
 def monthly_zone_revenue(spark: SparkSession, data_dir: str) -> DataFrame:
     """Monthly revenue, written as a table replaced on each run; its key is checked."""
     t = TaxiTables(spark, data_dir)
@@ -387,3 +392,10 @@ WITH t AS ({_clean_of_months("<= '2020-06'")}),
 SELECT * FROM t WHERE trip_id NOT IN (SELECT trip_id FROM b)
 UNION ALL SELECT * FROM b
 """
+
+ZONE_PAIR_DAILY_TRIPS_SQL = f"""
+SELECT pickup_zone, dropoff_zone, CAST(pickup_datetime AS DATE) AS pickup_date,
+       count(*)::BIGINT AS trip_count, sum(total_amount) AS total_amount
+FROM ({TRIP_FACT_SQL})
+GROUP BY 1, 2, 3
+"""

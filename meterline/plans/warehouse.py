@@ -187,6 +187,16 @@ def trip_fact(clean: DataFrame, zones: DataFrame) -> DataFrame:
             .select(*TRIP_FACT_COLUMNS))
 
 
+def zone_pair_daily_trips(fact: DataFrame) -> DataFrame:
+    """Trips and fare total per pickup zone, dropoff zone and pickup day.
+
+    A route report over the trip fact; the count and sum are partial
+    aggregates, so a busy zone pair is combined before the shuffle.
+    """
+    return (fact.groupBy("pickup_zone", "dropoff_zone", F.to_date("pickup_datetime").alias("pickup_date"))
+            .agg(F.count(F.lit(1)).alias("trip_count"), F.sum("total_amount").alias("total_amount")))
+
+
 def vendor_dimension(fact: DataFrame) -> DataFrame:
     """Vendors seen in the fact, with their names."""
     return (fact.select("vendor_id").distinct()
