@@ -21,14 +21,17 @@ class WordEncoder:
     """Encode texts with a tokenizer file that splits at white space.
 
     ``cached_words`` bounds each of the two generations of the cache, give
-    or take the words of one text.
+    or take the words of one text. ``special_as_text`` reads the names of
+    special tokens in a text as ordinary characters.
     """
 
-    def __init__(self, tokenizer_file: str, cached_words: int = CACHED_WORDS) -> None:
+    def __init__(self, tokenizer_file: str, cached_words: int = CACHED_WORDS,
+                 special_as_text: bool = False) -> None:
         os.environ.setdefault("TOKENIZERS_PARALLELISM", "false")
         from tokenizers import Tokenizer
 
         self.tokenizer = Tokenizer.from_file(tokenizer_file)
+        self.tokenizer.encode_special_tokens = special_as_text
         self.cached_words = cached_words
         self.words: dict[str, bytes] = {}
         self.older: dict[str, bytes] = {}
