@@ -26,7 +26,7 @@ from pyspark import TaskContext
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from meterline.llm.tokens import WordEncoder
+from meterline.llm.tokens import word_encoder
 from meterline.sources.files import read_table
 
 CAPACITY = 4096
@@ -121,7 +121,7 @@ def pack_documents(docs: DataFrame, tokenizer_file: str, capacity: int = CAPACIT
     are packed each.
     """
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        encoder = WordEncoder(tokenizer_file)
+        encoder = word_encoder(tokenizer_file)
         sequence_id = TaskContext.get().partitionId() << 40
         waiting: list[Piece] = []
         size = 0
@@ -140,23 +140,30 @@ def pack_documents(docs: DataFrame, tokenizer_file: str, capacity: int = CAPACIT
             names = [column.split()[0] for column in PIECES.split(", ")]
             return pa.RecordBatch.from_arrays([pa.array(c, t) for c, t in zip(zip(*out), types)], names)
 
+        ready: list[list[Piece]] = []
         for batch in batches:
-            for doc_id, text in zip(batch.column(0).to_pylist(), batch.column(1)):
-                ids = np.append(encoder.encode(text.as_py() or ""), np.uint32(END_OF_DOCUMENT))
+            texts = encoder.encode_all(text.as_py() for text in batch.column(1))
+            for doc_id, ids in zip(batch.column(0).to_pylist(), texts):
+                ids = np.append(ids, np.uint32(END_OF_DOCUMENT))
                 whole = len(ids) - len(ids) % capacity
                 document = Piece(doc_id, 0, ids, len(ids))
                 for start in range(0, whole, capacity):
-                    yield rows([[replace(document, start=start, ids=ids[start:start + capacity])]])
+                    ready.append([replace(document, start=start, ids=ids[start:start + capacity])])
                 if whole < len(ids):
                     waiting.append(replace(document, start=whole, ids=ids[whole:]))
                     size += len(ids) - whole
                 if size >= WINDOWS * capacity:
                     sequences, waiting = pack(waiting, capacity)
                     size = sum(len(p.ids) for p in waiting)
-                    yield rows(sequences)
+                    ready += sequences
+                if len(ready) >= WINDOWS:
+                    yield rows(ready)
+                    ready = []
         while waiting:
             sequences, waiting = pack(waiting, capacity)
-            yield rows(sequences)
+            ready += sequences
+        if ready:
+            yield rows(ready)
 
     return docs.select("doc_id", "text").mapInArrow(run, PIECES)
 
