@@ -24,6 +24,7 @@ import hashlib
 import math
 from collections.abc import Iterator
 from dataclasses import dataclass
+from functools import lru_cache
 
 import numpy as np
 import pandas as pd
@@ -32,6 +33,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from meterline.llm.storage import stored
+from meterline.llm.words import MIX, mixed, word_hashes
 from meterline.session import shared_root
 from meterline.sources.files import read_table
 
@@ -40,10 +42,6 @@ TILE = 512
 LOWER = bytes(range(65)) + bytes(range(97, 123)) + bytes(range(91, 256))
 GAPS = np.zeros(256, dtype=bool)
 GAPS[[32, 9, 10, 11, 12, 13]] = True
-# Odd multipliers of a polynomial word hash and of the mix of a shingle's words.
-BASE = 0x9E3779B97F4A7C15
-MIX = np.array([0xBF58476D1CE4E5B9, 0x94D049BB133111EB], dtype=np.uint64)
-
 
 @dataclass(frozen=True)
 class Similarity:
@@ -73,21 +71,6 @@ class Similarity:
         return bounds
 
 
-def _mix(h: np.ndarray) -> np.ndarray:
-    h = (h ^ (h >> np.uint64(30))) * MIX[0]
-    h = (h ^ (h >> np.uint64(27))) * MIX[1]
-    return h ^ (h >> np.uint64(31))
-
-
-def _powers(n: int) -> np.ndarray:
-    powers = np.full(n, BASE, dtype=np.uint64)
-    powers[0] = 1
-    return np.multiply.accumulate(powers)
-
-
-POWERS = _powers(1 << 16)
-
-
 def shingles(text: str | None, words: int) -> np.ndarray:
     """Sorted distinct 64-bit hashes of a text's word shingles.
 
@@ -95,40 +78,33 @@ def shingles(text: str | None, words: int) -> np.ndarray:
     space. A text with fewer words is one shingle; without words the set is empty.
     """
     data = np.frombuffer((text or "").encode("utf-8", "surrogatepass").translate(LOWER), dtype=np.uint8)
-    gap = np.concatenate(([True], GAPS[data], [True]))
-    edges = np.flatnonzero(gap[1:] != gap[:-1])
-    starts, ends = edges[::2], edges[1::2]
-    if not len(starts):
-        return np.zeros(0, dtype=np.uint64)
-    # Hash of a word: its bytes as digits, counted from the word's start.
-    lengths = ends - starts
-    first = np.cumsum(lengths) - lengths
-    letters = data[~gap[1:-1]].astype(np.uint64) + np.uint64(1)
-    place = np.arange(len(letters)) - np.repeat(first, lengths)
-    global POWERS
-    if lengths.max() > len(POWERS):
-        POWERS = _powers(int(lengths.max()))
-    hashes = _mix(np.add.reduceat(letters * POWERS[place], first) + lengths.astype(np.uint64))
+    hashes, _, _ = word_hashes(data, GAPS)
+    if not len(hashes):
+        return hashes
     n = min(words, len(hashes))
     joined = np.zeros(len(hashes) - n + 1, dtype=np.uint64)
     for i in range(n):
-        joined = _mix(joined + hashes[i:len(hashes) - n + 1 + i] + np.uint64(n))
+        joined = mixed(joined + hashes[i:len(hashes) - n + 1 + i] + np.uint64(n))
     return np.unique(joined)
 
 
+@lru_cache
 def _seeds(count: int) -> tuple[np.ndarray, np.ndarray]:
-    random = np.random.default_rng(20240229)
-    return (random.integers(0, 1 << 63, count, dtype=np.uint64) * np.uint64(2) + np.uint64(1),
-            random.integers(0, 1 << 63, count, dtype=np.uint64))
+    draw = np.random.default_rng(20240229)
+    return (draw.integers(0, 1 << 31, (count, 1), dtype=np.uint32) * np.uint32(2) + np.uint32(1),
+            draw.integers(0, 1 << 32, (count, 1), dtype=np.uint32))
 
 
-def signature(hashes: np.ndarray, count: int) -> np.ndarray:
+def signature(hashes: np.ndarray, count: int, columns: int = 2048) -> np.ndarray:
     """``count`` MinHash values of a non-empty set, 32 bits each."""
     multiply, add = _seeds(count)
-    out = np.empty(count, dtype=np.uint32)
-    for i in range(count):
-        out[i] = (hashes * multiply[i] + add[i] >> np.uint64(32)).min()
-    return out
+    high = (hashes >> np.uint64(32)).astype(np.uint32)
+    lowest = []
+    for at in range(0, len(high), columns):
+        values = multiply * high[at:at + columns]
+        values += add
+        lowest.append(values.min(axis=1))
+    return np.minimum.reduce(lowest)
 
 
 def set_digest(hashes: np.ndarray) -> str:
@@ -150,7 +126,7 @@ def sketches(docs: DataFrame, near: Similarity) -> DataFrame:
             values = signature(hashes, count).reshape(near.bands, ROWS_PER_BAND).astype(np.uint64)
             keys = np.arange(near.bands, dtype=np.uint64)
             for column in values.T:
-                keys = _mix(keys * MIX[1] + column)
+                keys = mixed(keys * MIX[1] + column)
             rows.append((len(hashes), set_digest(hashes), keys.view(np.int64)))
         return pd.DataFrame(rows, columns=["n_shingles", "set_id", "bands"])
 
@@ -299,7 +275,8 @@ def near_duplicates(docs: DataFrame, near: Similarity = Similarity()) -> DataFra
     wanted = stored(members.select(F.col("first_doc").alias("doc_id")).distinct(), "wanted")
     sets = docs.join(wanted, docs["doc_id"].eqNullSafe(wanted["doc_id"]), "left_semi").select(
         full_set("text").alias("s")).select("s.*")
-    sets = stored(sets.filter("set_id is not null").dropDuplicates(["set_id"]), "full_sets")
+    # Empty sets are left out after the write: a filter here would move the work before the join.
+    sets = stored(sets.dropDuplicates(["set_id"]), "full_sets").filter("set_id is not null")
 
     pairs = stored(_leader_pairs(members), "leader_pairs")
     links = stored(_verified(pairs.filter("a != b").select("a", "b").distinct(), sets, near), "leader_links")
