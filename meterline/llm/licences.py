@@ -42,6 +42,8 @@ TEMPLATES = [
 ]
 TERM = r"[a-z0-9]+(?:\.[0-9]+)*"
 NEAR = 0.7
+# English function words.
+COMMON = set("a and any are as at by for from in is it of on or that the this to whom with you your".split())
 LICENCE_FILE = r"(?i)^(licen[cs]e|copying|notice)([.-][^/]*)?$"
 
 
@@ -69,12 +71,13 @@ class Templates:
         """Terms of which every passage near a template has at least one.
 
         The other terms of a template together are too light to reach the
-        cosine, whatever the passage.
+        cosine, whatever the passage. Long words are taken first and function
+        words last, since a search for rare words passes over most texts.
         """
         telling = set()
         for vector in self.vectors:
             rest = 1.0
-            for term, weight in sorted(vector.items(), key=lambda item: (-item[1], item[0])):
+            for term, weight in sorted(vector.items(), key=lambda item: (item[0] in COMMON, -len(item[0]), item[0])):
                 if rest < self.near ** 2 - 1e-9:
                     break
                 telling.add(term)
@@ -117,7 +120,8 @@ def own_licences(files: DataFrame, templates: Templates) -> DataFrame:
     Passages are the lines and the paragraphs of the whole text, without
     comment marks; the nearest one counts.
     """
-    telling = r"(?i)(?<![a-z0-9])(" + "|".join(re.escape(t) for t in templates.telling_terms()) + r")(?![a-z0-9])"
+    # A gap comes first in the pattern, so that the search tries the terms at the start of words only.
+    telling = r"(?i)(?:^|[^a-z0-9])(?:" + "|".join(map(re.escape, templates.telling_terms())) + r")(?![a-z0-9])"
     passages = F.array_distinct(F.concat(F.split("text", r"\R"), F.split("text", r"\R\s*\R")))
     scored = F.when(F.col("text").rlike(telling), F.array_max(F.transform(
         F.filter(passages, lambda p: p.rlike(telling)), lambda p: best_template(p, templates))))
