@@ -201,7 +201,8 @@ def _verified(pairs: DataFrame, sets: DataFrame, near: Similarity) -> DataFrame:
 def _tiles(pairs: DataFrame, roots: DataFrame) -> DataFrame:
     """Members of bands in which some stay apart from the leader's component, dealt into tiles.
 
-    Every such stray meets every member of its band in one tile.
+    Every such stray meets every member of its band in one tile. Of bands
+    with the same members one is enough.
     """
     root_of = {s: roots.select(F.col("node").alias(s), F.col("root").alias(f"root_{s}")) for s in "ab"}
     placed = (pairs.join(root_of["a"], "a", "left").join(root_of["b"], "b", "left")
@@ -209,7 +210,11 @@ def _tiles(pairs: DataFrame, roots: DataFrame) -> DataFrame:
                       (F.coalesce("root_b", "b") != F.coalesce("root_a", "a")).alias("stray")))
     placed = stored(placed, "band_members")
     tiles = (placed.groupBy("band").agg(F.ceil(F.count("*") / TILE).alias("columns"),
-                                        F.ceil(F.count_if("stray") / TILE).alias("rows")).filter("rows > 0"))
+                                        F.ceil(F.count_if("stray") / TILE).alias("rows"),
+                                        F.bit_xor(F.xxhash64("set_id")).alias("members"),
+                                        F.bit_xor(F.xxhash64("set_id", F.lit(2))).alias("again"))
+             .filter("rows > 0").groupBy("members", "again", "columns")
+             .agg(F.min_by(F.struct("band", "rows"), "band").alias("one")).select("one.*", "columns"))
     dealt = placed.join(tiles, "band").withColumns({
         "column": F.pmod(F.xxhash64("set_id"), "columns"), "row": F.pmod(F.xxhash64("set_id", F.lit(1)), "rows")})
     as_member = dealt.select("*", F.explode(F.sequence(F.lit(0).cast("long"), F.col("rows") - 1)).alias("row_tile"),
