@@ -101,7 +101,8 @@ def distinct_vendors_in_range(spark: SparkSession, data_dir: str, first: str = "
 def external_trip_table(spark: SparkSession, data_dir: str) -> DataFrame:
     """The yellow trip files registered in place as ``taxi_raw.yellow_trips_external``."""
     spark.sql("CREATE DATABASE IF NOT EXISTS taxi_raw")
-    return layout.register_external(spark, "taxi_raw.yellow_trips_external", data_dir, "yellow_trips*.parquet")
+    return layout.register_external(spark, "taxi_raw.yellow_trips_external",
+                                    TaxiTables(spark, data_dir).path("yellow_trips"))
 
 
 def rewrite_into_files(spark: SparkSession, data_dir: str, file_name: str = "yellow_tripdata_2021-11.csv",

@@ -123,7 +123,7 @@ def trip_fact(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def vendor_dimension(spark: SparkSession, data_dir: str) -> DataFrame:
-    return wh.vendor_dimension(fact(TaxiTables(spark, data_dir)))
+    return wh.vendor_dimension(unioned(TaxiTables(spark, data_dir)))
 
 
 def zone_pair_daily_trips(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -202,8 +202,8 @@ def warehouse_tests(spark: SparkSession, data_dir: str, as_of: str = "2022-01-02
     report_table = materialize_table(wh.monthly_zone_revenue(table), work_dir(spark, "fct_monthly_zone_revenue"))
     zones = t.zones
     checks = [
-        quality.not_null_summary(t.green, "VendorID", "stg_green_tripdata.vendor_id_not_null"),
-        quality.not_null_summary(t.yellow.filter(F.col("VendorID").isNotNull()), "VendorID",
+        quality.not_null_summary(staged_green(t), "vendor_id", "stg_green_tripdata.vendor_id_not_null"),
+        quality.not_null_summary(staged_yellow(t), "vendor_id",
                                  "stg_yellow_tripdata.vendor_id_not_null"),
         quality.not_null_summary(clean, "trip_id", "int_trips.trip_id_not_null"),
         quality.unique_summary(clean, "trip_id", "int_trips.trip_id_unique"),

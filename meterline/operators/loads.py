@@ -57,8 +57,9 @@ def read_parquet_or_empty(spark: SparkSession, path: str, schema: StructType,
 
 
 def write_table(df: DataFrame, path: str, mode: str = "overwrite",
-                partition_by: Sequence[str] | None = None) -> None:
-    writer = df.write.mode(mode)
+                partition_by: Sequence[str] | None = None, dynamic: bool = False) -> None:
+    """Write ``df``; with ``dynamic`` an overwrite replaces only the partitions it has rows for."""
+    writer = df.write.mode(mode).option("partitionOverwriteMode", "dynamic" if dynamic else "static")
     if partition_by:
         writer = writer.partitionBy(*partition_by)
     writer.parquet(path)
@@ -90,13 +91,7 @@ def replace_contents(df: DataFrame, path: str, partition_by: Sequence[str] | Non
     """
     spark = df.sparkSession
     frozen = stable(df)
-    if dynamic:
-        spark.conf.set("spark.sql.sources.partitionOverwriteMode", "dynamic")
-    try:
-        write_table(frozen, path, "overwrite", partition_by)
-    finally:
-        if dynamic:
-            spark.conf.set("spark.sql.sources.partitionOverwriteMode", "static")
+    write_table(frozen, path, "overwrite", partition_by, dynamic)
     return spark.read.parquet(path)
 
 

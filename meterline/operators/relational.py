@@ -13,35 +13,19 @@ from functools import reduce
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-# A lookup side is broadcast only when it holds at most this many rows.
-# Above it the join falls back to a shuffle join on the key.
-DEFAULT_BROADCAST_ROWS = 1_000_000
-
 
 def _cols(names: Iterable[str | Column]) -> list[Column]:
     return [F.col(n) if isinstance(n, str) else n for n in names]
 
 
-def row_count_at_most(df: DataFrame, limit: int) -> bool:
-    """True when ``df`` has at most ``limit`` rows; reads at most limit + 1 rows."""
-    return df.limit(limit + 1).count() <= limit
-
-
-def sized_broadcast(dim: DataFrame, max_rows: int = DEFAULT_BROADCAST_ROWS) -> DataFrame:
-    """Mark ``dim`` for broadcast only when its row count is proven small.
+def lookup_join(fact: DataFrame, dim: DataFrame, on: str | Sequence[str] | Column,
+                how: str = "left") -> DataFrame:
+    """Left join of a fact to a lookup; unmatched fact rows keep NULL.
 
-    Streaming DataFrames cannot be counted; they are returned unchanged and
-    the planner decides from statistics.
+    Spark broadcasts the lookup when its size in bytes is below the
+    session's threshold and shuffles both sides otherwise.
     """
-    if dim.isStreaming:
-        return dim
-    return F.broadcast(dim) if row_count_at_most(dim, max_rows) else dim
-
-
-def lookup_join(fact: DataFrame, dim: DataFrame, on: str | Sequence[str] | Column,
-                how: str = "left", max_broadcast_rows: int = DEFAULT_BROADCAST_ROWS) -> DataFrame:
-    """Left join of a fact to a lookup; unmatched fact rows keep NULL."""
-    return fact.join(sized_broadcast(dim, max_broadcast_rows), on, how)
+    return fact.join(dim, on, how)
 
 
 def anti_join(left: DataFrame, right: DataFrame, on: str | Sequence[str] | Column) -> DataFrame:
@@ -101,12 +85,13 @@ def top_k(df: DataFrame, order: Sequence[Column], k: int) -> DataFrame:
 
 def share_of_total(counts: DataFrame, count_col: str, name: str = "percentage",
                    digits: int = 2) -> DataFrame:
-    """Each group's percentage of the total, rounded half up.
+    """Each group's percentage of the total, rounded half up once, in whole numbers.
 
     ``counts`` is already aggregated (one row per group). The total is an
     uncorrelated scalar subquery, computed once by its own partial and final
     aggregate, so no task sees more than its share of the groups.
     """
-    total = counts.select(F.sum(count_col).cast("decimal(38,10)")).scalar()
-    share = F.col(count_col).cast("decimal(38,10)") * F.lit(100) / total
-    return counts.withColumn(name, F.round(share, digits).cast("double"))
+    total = counts.select(F.sum(count_col).cast("decimal(30,0)")).scalar()
+    steps = 10 ** digits
+    rounded = F.call_function("div", F.col(count_col).cast("decimal(20,0)") * F.lit(200 * steps) + total, total * 2)
+    return counts.withColumn(name, rounded / float(steps))

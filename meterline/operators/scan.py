@@ -22,7 +22,6 @@ from collections.abc import Sequence
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-from meterline.operators.relational import sized_broadcast
 
 DEFAULT_BUCKET_SECONDS = 3600
 
@@ -84,7 +83,3 @@ def sessions(events: DataFrame, keys: Sequence[str], ts: str, gap_seconds: int,
             .agg(F.max("__last").alias("__end"), F.sum("__n").cast("bigint").alias("num_trips"))
             .select(F.col("session_start").alias("window_start"),
                     (F.col("__end") + gap).alias("window_end"), *keys, "num_trips"))
-
-
-def small_side(df: DataFrame, max_rows: int = 1_000_000) -> DataFrame:
-    return sized_broadcast(df, max_rows)

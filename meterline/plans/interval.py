@@ -35,11 +35,10 @@ DEDUP_KEY = STAGED_COLUMNS[:5]
 
 def months_overlapping(start: str | date, end: str | date) -> list[str]:
     """``YYYY-MM`` of every month overlapping ``[start, end)``; empty when end <= start."""
-    s = date.fromisoformat(str(start)[:10])
-    e = date.fromisoformat(str(end)[:10])
+    s, e = datetime.fromisoformat(str(start)), datetime.fromisoformat(str(end))
     out = []
     y, m = s.year, s.month
-    while date(y, m, 1) < e:
+    while s < e and datetime(y, m, 1) < e:
         out.append(f"{y:04d}-{m:02d}")
         y, m = (y + 1, 1) if m == 12 else (y, m + 1)
     return out

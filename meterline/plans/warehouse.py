@@ -159,8 +159,9 @@ def clean_trips(unioned: DataFrame, payments: DataFrame) -> DataFrame:
     order = [F.col("dropoff_datetime").asc_nulls_last(),
              *ascending_nulls_last([c for c in CLEAN_COLUMNS if c != "dropoff_datetime"])]
     # The trip id is a function of the key, so partitioning by it groups
-    # exactly the rows of one trip and spreads hot zones over many keys.
-    return dedup_first(described, ["trip_id"], order).select(*CLEAN_COLUMNS)
+    # exactly the rows of one trip and spreads hot zones over many keys. The
+    # service is part of the key, so a filter on it reaches the scans.
+    return dedup_first(described, ["trip_id", "service_type"], order).select(*CLEAN_COLUMNS)
 
 
 def zone_dimension(zones: DataFrame) -> DataFrame:
@@ -197,9 +198,9 @@ def zone_pair_daily_trips(fact: DataFrame) -> DataFrame:
             .agg(F.count(F.lit(1)).alias("trip_count"), F.sum("total_amount").alias("total_amount")))
 
 
-def vendor_dimension(fact: DataFrame) -> DataFrame:
-    """Vendors seen in the fact, with their names."""
-    return (fact.select("vendor_id").distinct()
+def vendor_dimension(trips: DataFrame) -> DataFrame:
+    """Vendors seen in the trips, with their names."""
+    return (trips.select("vendor_id").distinct()
             .withColumn("vendor_name", vendor_name("vendor_id")))
 
 

@@ -99,13 +99,13 @@ class OffsetPagedSource(DataSource):
 
 def fetch_numbered_pages(spark: SparkSession, endpoint: str, page_param: str = "page",
                          first_page: int = 1, wave: int | None = None,
-                         fetch: Fetch = http_get, max_waves: int = 100_000) -> DataFrame:
+                         fetch: Fetch = http_get) -> DataFrame:
     """Fetch pages ``first_page, first_page + 1, ...`` until one is empty.
 
     Each wave of ``wave`` consecutive page numbers (default: the session's
     default parallelism) is fetched by a distributed job; the loop stops
     after the wave holding the first empty page, and pages after it are
-    dropped. Returns rows ``(page, fetched_at, body)``; bodies stay on the
+    dropped. A body that is no JSON array fails the load. Returns rows ``(page, fetched_at, body)``; bodies stay on the
     executors except for the one flag per wave saying whether it ended.
     """
     from pyspark.sql import functions as F
@@ -113,7 +113,7 @@ def fetch_numbered_pages(spark: SparkSession, endpoint: str, page_param: str = "
     wave = wave or spark.sparkContext.defaultParallelism
     pages: DataFrame | None = None
     start = first_page
-    for _ in range(max_waves):
+    while True:
         def fetch_wave(batches, _fetch=fetch, _endpoint=endpoint, _param=page_param):
             import pandas as pd
 
@@ -124,9 +124,11 @@ def fetch_numbered_pages(spark: SparkSession, endpoint: str, page_param: str = "
                     rows.append((int(n), _now(), body))
                 yield pd.DataFrame(rows, columns=["page", "fetched_at", "body"])
 
-        got = (spark.range(start, start + wave, numPartitions=min(wave, 64))
+        got = (spark.range(start, start + wave, numPartitions=wave)
                .mapInPandas(fetch_wave, NUMBERED_PAGE_SCHEMA)
-               .withColumn("__empty", F.expr("coalesce(json_array_length(body), 0) = 0")))
+               .withColumn("__empty", F.coalesce(
+                   F.json_array_length("body"),
+                   F.raise_error(F.concat(F.lit("no JSON array on page "), F.col("page"))).cast("int")) == 0))
         # Each wave is fetched once: the checkpoint keeps its bodies for the
         # steps below instead of fetching again.
         shared_root(spark)
@@ -135,9 +137,8 @@ def fetch_numbered_pages(spark: SparkSession, endpoint: str, page_param: str = "
         kept = got.filter(F.col("page") < first_empty) if first_empty is not None else got
         pages = kept if pages is None else pages.unionByName(kept)
         if first_empty is not None:
-            break
+            return pages.drop("__empty")
         start += wave
-    return pages.drop("__empty")
 
 
 def register(spark: SparkSession) -> None:

@@ -39,9 +39,10 @@ def _schema(fields: Sequence[tuple[str, str]]) -> str:
 def is_json_object(value: str | Column = "value") -> Column:
     """True when the text parses as a JSON object (NaN and infinities count as numbers)."""
     v = F.col(value) if isinstance(value, str) else value
-    probe = F.from_json(v, f"struct<{_CORRUPT}:string>",
+    # As the only element of an array, blank text and text behind the object do not parse.
+    probe = F.from_json(F.concat(F.lit("["), v, F.lit("]")), f"array<struct<{_CORRUPT}:string>>",
                         {**_JSON_OPTIONS, "columnNameOfCorruptRecord": _CORRUPT})
-    return v.isNotNull() & probe.getField(_CORRUPT).isNull()
+    return F.coalesce((F.size(probe) == 1) & F.get(probe, F.lit(0)).isNotNull(), F.lit(False))
 
 
 def parse_fields(fields: Sequence[tuple[str, str]], value: str = "value") -> list[Column]:

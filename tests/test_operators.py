@@ -12,7 +12,11 @@ from pyspark.sql import functions as F
 from meterline.functions.naming import normalize_names, snake_case
 from meterline.operators import loads
 from meterline.operators.loads import materialize_view
-from meterline.operators.relational import dedup_first, row_count_at_most
+from meterline.jobs.monthly import landed_months
+from meterline.plans.interval import months_overlapping
+from meterline.sources.rest import fetch_numbered_pages
+from meterline.streaming.messages import is_json_object
+from meterline.operators.relational import dedup_first, share_of_total
 from meterline.operators.scan import running_max, sessions
 from meterline.plans.layout import describe_tables, register_external
 from meterline.plans.monthly_loads import first_file_rows
@@ -126,9 +130,38 @@ def test_normalize_names_refuses_two_columns_with_one_name(spark):
         normalize_names(df)
 
 
-def test_row_count_bound(spark):
-    assert row_count_at_most(spark.range(10), 10)
-    assert not row_count_at_most(spark.range(11), 10)
+def test_share_of_total_rounds_once(spark):
+    counts = spark.createDataFrame([(1, 10), (2, 200_003 - 10)], "kind int, count long")
+    assert [r["percentage"] for r in share_of_total(counts, "count").orderBy("kind").collect()] == [0.0, 100.0]
+
+
+def test_months_compare_full_times():
+    assert months_overlapping("2020-01-15", "2020-01-15") == []
+    assert months_overlapping("2020-03-15", "2020-04-01") == ["2020-03"]
+    assert months_overlapping("2020-03-15", "2020-04-01 12:00:00") == ["2020-03", "2020-04"]
+
+
+def test_only_whole_json_objects_are_valid(spark):
+    values = ['{"a": 1}', '{"a": NaN}', "", "  ", '{"a": 1} x', '{"a": ', "1", None]
+    rows = spark.createDataFrame([(v,) for v in values], "value string")
+    assert [r[0] for r in rows.select(is_json_object("value")).collect()] == [True, True, *[False] * 6]
+
+
+def test_interrupted_months_do_not_count_as_landed(spark, tmp_path):
+    for part in ("file_month=2020-01/part-0.parquet", "_temporary/0/file_month=2020-02/part-0.parquet"):
+        (tmp_path / "green" / part).parent.mkdir(parents=True)
+        (tmp_path / "green" / part).write_text("")
+    assert landed_months(spark, str(tmp_path / "green")) == {"2020-01"}
+
+
+def pages_of_three(url: str) -> str:
+    """A made-up API: three pages with one ride each, then empty pages."""
+    return "[]" if int(url.rsplit("=", 1)[1]) > 3 else '[{"ride": 1}]'
+
+
+def test_numbered_pages_are_read_to_the_first_empty_one(spark):
+    pages = fetch_numbered_pages(spark, "http://rides.test", wave=2, fetch=pages_of_three)
+    assert sorted(r["page"] for r in pages.collect()) == [1, 2, 3]
 
 
 def test_approx_distinct_pairs_within_five_percent(spark):
