@@ -2,10 +2,11 @@
 
 The stored topic table is read as a file stream and drained with an
 ``availableNow`` trigger; in production the same transforms read a Kafka
-topic through ``messages.read_kafka``. Each job keeps its checkpoint in
-the shared checkpoint folder, so a restarted job resumes where it
-stopped. Queries that look at the whole topic at once (top windows,
-late rows) run as batch jobs over the same table.
+topic through ``messages.read_kafka``. A job called with ``out`` keeps its
+table there and its checkpoint beside it, so the next call with the same
+``out`` reads only new messages and extends the table. Without ``out`` it
+starts a new table. Queries that look at the whole topic at once (top
+windows, late rows) run as batch jobs over the same table.
 """
 
 from __future__ import annotations
@@ -13,12 +14,12 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from meterline.operators.loads import write_table
+from meterline.operators.loads import materialize_table, write_table
 from meterline.session import work_dir
 from meterline.sources.taxi import TaxiTables
 from meterline.streaming import messages as msg
 from meterline.streaming import windows as win
-from meterline.streaming.sinks import SessionMergeSink, UpsertSink, drain, drain_to_files
+from meterline.streaming.sinks import LatestSink, SessionSink, UpsertSink, drain, drain_to_files
 
 
 def topic_stream(t: TaxiTables, topics=None) -> DataFrame:
@@ -29,12 +30,11 @@ def topic_batch(t: TaxiTables, topics=None) -> DataFrame:
     return msg.read_topic_dump(t.spark, t.path("trip_messages"), topics)
 
 
-def stream_with_origin(spark: SparkSession, data_dir: str) -> DataFrame:
+def stream_with_origin(spark: SparkSession, data_dir: str, out: str | None = None) -> DataFrame:
     """Every message of both topics with its origin, appended to a table by a stream."""
     t = TaxiTables(spark, data_dir)
-    out = work_dir(spark, "raw_messages")
-    drain_to_files(msg.with_origin(topic_stream(t)), out, f"{out}_checkpoint")
-    return spark.read.parquet(out)
+    out = out or work_dir(spark, "raw_messages")
+    return drain_to_files(msg.with_origin(topic_stream(t)), out, f"{out}_checkpoint")
 
 
 def quarantine(t: TaxiTables, topic: str, root: str) -> None:
@@ -42,68 +42,65 @@ def quarantine(t: TaxiTables, topic: str, root: str) -> None:
     drain_to_files(msg.rejected(topic_stream(t, [topic])), f"{root}_quarantine", f"{root}_quarantine_checkpoint")
 
 
-def stream_pass_through(spark: SparkSession, data_dir: str) -> DataFrame:
+def stream_pass_through(spark: SparkSession, data_dir: str, out: str | None = None) -> DataFrame:
     """Ride events appended to the processed-events table; invalid ones quarantined."""
     t = TaxiTables(spark, data_dir)
-    out = work_dir(spark, "processed_events")
-    drain_to_files(msg.decode_rides(topic_stream(t, [msg.RIDES_TOPIC])), out, f"{out}_checkpoint")
+    out = out or work_dir(spark, "processed_events")
     quarantine(t, msg.RIDES_TOPIC, out)
-    return spark.read.parquet(out)
+    return drain_to_files(msg.decode_rides(topic_stream(t, [msg.RIDES_TOPIC])), out, f"{out}_checkpoint")
 
 
-def stream_decode_messages(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Green-trip messages decoded; the invalid ones are written to a quarantine table."""
+def stream_decode_messages(spark: SparkSession, data_dir: str, out: str | None = None) -> DataFrame:
+    """Green-trip messages decoded.
+
+    The invalid ones are written to ``{out}/rejected`` and their number to
+    ``{out}/rejected_count``.
+    """
     t = TaxiTables(spark, data_dir)
+    out = out or work_dir(spark, "green_trips_decoded")
     messages = topic_batch(t, [msg.GREEN_TOPIC])
-    write_table(msg.rejected(messages), work_dir(spark, "green_trips_quarantine"))
+    rejected = materialize_table(msg.rejected(messages), f"{out}/rejected")
+    write_table(rejected.agg(F.count(F.lit(1)).alias("rejected_messages")), f"{out}/rejected_count")
     return msg.decode_green(messages)
 
 
-def rejected_count(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Number of green-trip messages set aside as invalid."""
-    t = TaxiTables(spark, data_dir)
-    return msg.rejected(topic_batch(t, [msg.GREEN_TOPIC])).agg(F.count(F.lit(1)).alias("rejected_messages"))
-
-
-def stream_tumbling_counts(spark: SparkSession, data_dir: str) -> DataFrame:
+def stream_tumbling_counts(spark: SparkSession, data_dir: str, out: str | None = None) -> DataFrame:
     """Green trips per 5 minutes and pickup location, upserted by key."""
     t = TaxiTables(spark, data_dir)
-    out = work_dir(spark, "trips_per_location_window")
+    out = out or work_dir(spark, "trips_per_location_window")
     counts = win.tumbling_counts(msg.green_events(topic_stream(t, [msg.GREEN_TOPIC])), "5 minutes")
-    sink = UpsertSink(out, ["window_start", "PULocationID"], "window_start")
+    sink = UpsertSink(out, ["window_start", "PULocationID"], counts.schema)
     drain(counts, sink, f"{out}_checkpoint", "update")
     quarantine(t, msg.GREEN_TOPIC, out)
     return sink.read(spark)
 
 
-def stream_hourly_tips(spark: SparkSession, data_dir: str) -> DataFrame:
+def stream_hourly_tips(spark: SparkSession, data_dir: str, out: str | None = None) -> DataFrame:
     """Green-trip tips per hour over all locations, upserted by window."""
     t = TaxiTables(spark, data_dir)
-    out = work_dir(spark, "tips_per_hour")
+    out = out or work_dir(spark, "tips_per_hour")
     sums = win.tumbling_sum(msg.green_events(topic_stream(t, [msg.GREEN_TOPIC])), "tip_amount",
                             "total_tips", "1 hour")
-    sink = UpsertSink(out, ["window_start", "window_end"], "window_start")
+    sink = UpsertSink(out, ["window_start", "window_end"], sums.schema)
     drain(sums, sink, f"{out}_checkpoint", "update")
     return sink.read(spark)
 
 
-def _session_job(spark: SparkSession, data_dir: str, name: str, global_sessions: bool) -> DataFrame:
-    t = TaxiTables(spark, data_dir)
-    out = work_dir(spark, name)
-    events = msg.green_events(topic_stream(t, [msg.GREEN_TOPIC]))
-    sink = SessionMergeSink(out, "PULocationID", 300, per_key_in_global=global_sessions)
+def _session_job(spark: SparkSession, data_dir: str, out: str, across_keys: bool) -> DataFrame:
+    events = msg.green_events(topic_stream(TaxiTables(spark, data_dir), [msg.GREEN_TOPIC]))
+    sink = SessionSink(out, "PULocationID", "int", 300, across_keys)
     drain(events.select("event_timestamp", "PULocationID"), sink, f"{out}_checkpoint", "append")
     return sink.read(spark)
 
 
-def stream_session_by_location(spark: SparkSession, data_dir: str) -> DataFrame:
+def stream_session_by_location(spark: SparkSession, data_dir: str, out: str | None = None) -> DataFrame:
     """Sessions per pickup location (5-minute gap) with their trip counts."""
-    return _session_job(spark, data_dir, "sessions_per_location", False)
+    return _session_job(spark, data_dir, out or work_dir(spark, "sessions_per_location"), False)
 
 
-def stream_session_global(spark: SparkSession, data_dir: str) -> DataFrame:
+def stream_session_global(spark: SparkSession, data_dir: str, out: str | None = None) -> DataFrame:
     """Sessions over the whole stream (5-minute gap), trips per location inside each."""
-    return _session_job(spark, data_dir, "sessions_global", True)
+    return _session_job(spark, data_dir, out or work_dir(spark, "sessions_global"), True)
 
 
 def running_counts(messages: DataFrame) -> DataFrame:
@@ -116,22 +113,26 @@ def running_counts(messages: DataFrame) -> DataFrame:
                         F.count_if(~valid).alias("invalid_messages"))
 
 
-def stream_running_counts(spark: SparkSession, data_dir: str) -> DataFrame:
+def stream_running_counts(spark: SparkSession, data_dir: str, out: str | None = None) -> DataFrame:
     """Drain the green-trip topic keeping running totals in streaming state."""
     t = TaxiTables(spark, data_dir)
-    out = work_dir(spark, "green_trip_counts")
-
-    def overwrite(batch: DataFrame, batch_id: int) -> None:
-        write_table(batch, out)
+    out = out or work_dir(spark, "green_trip_counts")
+    counts = running_counts(topic_stream(t, [msg.GREEN_TOPIC]))
+    sink = LatestSink(out, counts.schema)
+    drain(counts, sink, f"{out}_checkpoint", "complete")
+    return sink.read(spark)
 
-    drain(running_counts(topic_stream(t, [msg.GREEN_TOPIC])), overwrite, f"{out}_checkpoint", "complete")
-    return spark.read.parquet(out)
 
+def stream_late_rows(spark: SparkSession, data_dir: str, out: str | None = None) -> DataFrame:
+    """Green-trip events whose 5-minute window had closed when they arrived.
 
-def stream_late_rows(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Green-trip events whose 5-minute window had closed when they arrived."""
+    Written to ``{out}/rows``, their number to ``{out}/count``.
+    """
     t = TaxiTables(spark, data_dir)
-    return msg.late_rows(msg.green_events(topic_batch(t, [msg.GREEN_TOPIC])), 300, 5)
+    out = out or work_dir(spark, "late_rows")
+    late = materialize_table(msg.late_rows(msg.green_events(topic_batch(t, [msg.GREEN_TOPIC])), 300, 5), f"{out}/rows")
+    write_table(late.agg(F.count(F.lit(1)).alias("late_events")), f"{out}/count")
+    return late
 
 
 def busiest_location_windows(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -165,8 +166,7 @@ def stream_publish_trips(spark: SparkSession, data_dir: str,
     t = TaxiTables(spark, data_dir)
     out = work_dir(spark, "green_trips_topic")
     events = msg.encode_green(t.green.filter(F.col("filename") == file_name))
-    write_table(events.select("value"), out)
-    published = spark.read.parquet(out)
+    published = materialize_table(events.select(F.lit(msg.GREEN_TOPIC).alias("topic"), "value"), out)
     fields = msg.parse_fields([(n, "string") for n in ("lpep_pickup_datetime", "lpep_dropoff_datetime")]
                               + [("PULocationID", "int"), ("DOLocationID", "int")]
                               + [(n, "double") for n in msg.PUBLISHED_NUMBERS])

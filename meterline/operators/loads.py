@@ -29,6 +29,12 @@ def path_exists(spark: SparkSession, path: str) -> bool:
     return bool(fs.exists(p))
 
 
+def matching_paths(spark: SparkSession, pattern: str) -> list[str]:
+    """Paths that fit a glob pattern, in order."""
+    fs, p = _fs(spark, pattern)
+    return [status.getPath().toString() for status in fs.globStatus(p) or []]
+
+
 def list_files(spark: SparkSession, path: str) -> list[tuple[str, int]]:
     """(name, size) of the data files directly in ``path`` or its partition folders."""
     fs, p = _fs(spark, path)

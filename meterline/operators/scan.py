@@ -34,12 +34,13 @@ def time_bucket(ts: str | Column, seconds: int = DEFAULT_BUCKET_SECONDS) -> Colu
 def running_max(df: DataFrame, keys: Sequence[str], bucket: str, order: Sequence[Column],
                 value: str, out: str, include_current: bool = False) -> DataFrame:
     """Add ``out``: the largest ``value`` among rows of the same key ordered before
-    this one (and this one, with ``include_current``).
+    this one. With ``include_current`` this row and those tied with it count too.
 
     ``bucket`` must be non-decreasing along ``order`` within a key.
     """
-    upper = 0 if include_current else -1
-    inner = Window.partitionBy(*keys, bucket).orderBy(*order).rowsBetween(Window.unboundedPreceding, upper)
+    ordered = Window.partitionBy(*keys, bucket).orderBy(*order)
+    inner = (ordered.rangeBetween(Window.unboundedPreceding, Window.currentRow) if include_current
+             else ordered.rowsBetween(Window.unboundedPreceding, -1))
     with_inner = df.withColumn("__inner", F.max(value).over(inner))
     per_bucket = df.groupBy(*keys, bucket).agg(F.max(value).alias("__bucket_max"))
     earlier = Window.partitionBy(*keys).orderBy(bucket).rowsBetween(Window.unboundedPreceding, -1)
@@ -69,17 +70,33 @@ def merge_intervals(intervals: DataFrame, keys: Sequence[str], start: str, last:
     return df.drop("__bucket", "__prev_last", "__opens")
 
 
-def sessions(events: DataFrame, keys: Sequence[str], ts: str, gap_seconds: int,
-             count_col: str | None = None) -> DataFrame:
-    """Sessions per key: a new one starts when the gap to the previous event exceeds
-    ``gap_seconds``. One row per session: keys, window_start (first event),
-    window_end (last event plus the gap), num_trips (events, or the sum of
-    ``count_col``)."""
-    n = F.col(count_col) if count_col else F.lit(1)
-    merged = merge_intervals(events.withColumn("__last", F.col(ts)).withColumn("__n", n),
-                             keys, ts, "__last", gap_seconds)
+def event_intervals(events: DataFrame, keys: Sequence[str], ts: str) -> DataFrame:
+    """Events as intervals of no length, those of one key and time counted together."""
+    return (events.groupBy(F.col(ts).alias("__start"), *keys).agg(F.count(F.lit(1)).alias("__n"))
+            .withColumn("__last", F.col("__start")))
+
+
+def session_intervals(stored: DataFrame, keys: Sequence[str], gap_seconds: int) -> DataFrame:
+    """Stored sessions as intervals from their first to their last event."""
+    gap = F.make_interval(secs=F.lit(gap_seconds))
+    return stored.select(F.col("window_start").alias("__start"), (F.col("window_end") - gap).alias("__last"),
+                         *keys, F.col("num_trips").alias("__n"))
+
+
+def merge_sessions(intervals: DataFrame, keys: Sequence[str], gap_seconds: int) -> DataFrame:
+    """Intervals of one key chained into sessions, their event counts added.
+
+    One row per session: window_start (first event), window_end (last event
+    plus the gap), keys, num_trips.
+    """
+    merged = merge_intervals(intervals, keys, "__start", "__last", gap_seconds)
     gap = F.make_interval(secs=F.lit(gap_seconds))
     return (merged.groupBy(*keys, "session_start")
             .agg(F.max("__last").alias("__end"), F.sum("__n").cast("bigint").alias("num_trips"))
             .select(F.col("session_start").alias("window_start"),
                     (F.col("__end") + gap).alias("window_end"), *keys, "num_trips"))
+
+
+def sessions(events: DataFrame, keys: Sequence[str], ts: str, gap_seconds: int) -> DataFrame:
+    """Sessions per key: a new one starts when the gap to the previous event exceeds ``gap_seconds``."""
+    return merge_sessions(event_intervals(events, keys, ts), keys, gap_seconds)

@@ -88,6 +88,12 @@ def read_kafka(spark: SparkSession, servers: str, topics: Sequence[str], startin
                       F.col("value").cast("string"))
 
 
+def write_kafka(messages: DataFrame, servers: str) -> None:
+    """Publish ``topic`` and ``value`` of each message to Kafka (needs the Kafka connector)."""
+    (messages.select("topic", "value").write.format("kafka")
+     .option("kafka.bootstrap.servers", servers).save())
+
+
 def with_origin(messages: DataFrame) -> DataFrame:
     """Topic, partition, offset and append time beside each raw payload."""
     return messages.select("topic", "partition", "offset", "timestamp", "value")
@@ -151,7 +157,7 @@ def encode_green(trips: DataFrame) -> DataFrame:
 
 
 def late_rows(events: DataFrame, window_seconds: int, delay_seconds: int,
-              bucket_seconds: int = 60) -> DataFrame:
+              bucket_seconds: int = 1) -> DataFrame:
     """Events whose event-time window had closed when they arrived.
 
     Arrival order is (timestamp, partition, offset). Each event's watermark

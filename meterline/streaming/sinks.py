@@ -1,146 +1,107 @@
-"""Streaming sinks that make replays harmless.
-
-``UpsertSink`` writes window results by key: a replayed micro-batch
-rewrites the same rows with the same values. The target is partitioned
-by day, and each micro-batch rewrites only the days it touches (dynamic
-partition overwrite), so the cost of a batch follows the batch, not the
-table.
-
-``SessionMergeSink`` receives raw events and merges them into the stored
-sessions of the same key: stored sessions near the new events are read
-back as intervals, merged with the events, and replace those sessions.
-Per-key sessions are stored partitioned by a hash bucket of the key; a
-batch reads and rewrites only the buckets of the keys it brings, so its
-cost follows the batch. Sessions over the whole stream span every key and
-are rewritten as one table. A replayed batch would count its events
-twice, so the sink records the last batch id it committed and skips
-batches at or below it.
+"""Streaming sinks that survive restarts and replayed micro-batches.
+
+A stream that stops between writing a micro-batch and recording it in its
+checkpoint delivers that batch again. The sinks here write what each batch
+adds to a folder of its own and never change stored files. A folder counts
+once Spark has put its success file there, which it does last, so a half
+written batch is invisible. A batch delivered again is written again, since
+Spark needs it computed to restore the state of aggregations, and readers
+take one folder per batch.
+
+Readers combine the batches: ``UpsertSink`` takes the newest row per key,
+``SessionSink`` merges the stored sessions of all batches, and
+``LatestSink`` returns the newest batch. The cost of a batch follows the
+batch, however large the table has grown.
 """
 
 from __future__ import annotations
 
+import uuid
 from collections.abc import Sequence
 
-from pyspark.sql import Column, DataFrame, SparkSession
+from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
+from pyspark.sql.types import StructType
 
-from meterline.operators.loads import path_exists, replace_contents, write_table
+from meterline.operators.loads import matching_paths, write_table
+from meterline.operators.scan import event_intervals, merge_sessions, session_intervals
+from meterline.streaming.windows import merge_global_sessions
 
 
-def anti_join_null_safe(left: DataFrame, right: DataFrame, keys: Sequence[str]) -> DataFrame:
-    """Rows of ``left`` whose key (NULL equal to NULL) is not in ``right``.
+class BatchFolders:
+    """The finished micro-batches of one stream under ``path``."""
 
-    The right side's keys are renamed first, so the condition stays
-    unambiguous when both sides come from the same table.
-    """
-    renamed = right.select(*[F.col(k).alias(f"__r{i}") for i, k in enumerate(keys)])
-    cond = [left[k].eqNullSafe(renamed[f"__r{i}"]) for i, k in enumerate(keys)]
-    return left.join(renamed, cond, "left_anti")
+    def __init__(self, path: str, schema: StructType):
+        self.path, self.schema = path, schema
+
+    def _finished(self, spark: SparkSession) -> list[str]:
+        """One finished folder per batch."""
+        attempts = [p.rsplit("/", 1)[0] for p in matching_paths(spark, f"{self.path}/batch_id=*/attempt=*/_SUCCESS")]
+        return list({attempt.rsplit("/", 1)[0]: attempt for attempt in attempts}.values())
+
+    def add(self, rows: DataFrame, batch_id: int) -> None:
+        write_table(rows, f"{self.path}/batch_id={batch_id}/attempt={uuid.uuid4().hex}", mode="error")
+
+    def read(self, spark: SparkSession) -> DataFrame:
+        """Rows of all finished batches with their ``batch_id``; no rows before the first one."""
+        with_batch = StructType(self.schema.fields + StructType.fromDDL("batch_id bigint, attempt string").fields)
+        folders = self._finished(spark)
+        if not folders:
+            return spark.createDataFrame([], with_batch).drop("attempt")
+        return spark.read.schema(with_batch).option("basePath", self.path).parquet(*folders).drop("attempt")
 
 
 class UpsertSink:
-    """``foreachBatch`` target: rows replace stored rows with the same key."""
+    """``foreachBatch`` target: rows replace earlier rows with the same key (NULL equals NULL)."""
 
-    def __init__(self, path: str, keys: Sequence[str], day_of: str, day_col: str = "window_date"):
-        self.path, self.keys, self.day_of, self.day_col = path, list(keys), day_of, day_col
+    def __init__(self, path: str, keys: Sequence[str], schema: StructType):
+        self.keys, self.batches = list(keys), BatchFolders(path, schema)
 
     def __call__(self, batch: DataFrame, batch_id: int) -> None:
-        spark = batch.sparkSession
-        rows = batch.withColumn(self.day_col, F.to_date(self.day_of)).persist()
-        try:
-            if rows.isEmpty():
-                return
-            if not path_exists(spark, self.path):
-                write_table(rows, self.path, partition_by=[self.day_col])
-                return
-            days = rows.select(self.day_col).distinct()
-            stored = spark.read.parquet(self.path).join(F.broadcast(days), self.day_col, "left_semi")
-            kept = anti_join_null_safe(stored, rows, self.keys)
-            replace_contents(kept.unionByName(rows), self.path, partition_by=[self.day_col], dynamic=True)
-        finally:
-            rows.unpersist()
+        self.batches.add(batch, batch_id)
 
     def read(self, spark: SparkSession) -> DataFrame:
-        return spark.read.parquet(self.path).drop(self.day_col)
+        columns = self.batches.schema.names
+        values = F.struct(*[c for c in columns if c not in self.keys])
+        newest = self.batches.read(spark).groupBy(*self.keys).agg(F.max_by(values, "batch_id").alias("__row"))
+        return newest.select(*self.keys, "__row.*").select(*columns)
 
 
-class SessionMergeSink:
-    """``foreachBatch`` target holding sessions; each batch brings raw events."""
+class LatestSink(UpsertSink):
+    """``foreachBatch`` target for complete mode: each batch is the whole result."""
 
-    bucket_col = "key_bucket"
+    def __init__(self, path: str, schema: StructType):
+        super().__init__(path, [], schema)
 
-    def __init__(self, path: str, key: str, gap_seconds: int, per_key_in_global: bool = False,
-                 event_time: str = "event_timestamp", key_buckets: int = 64):
-        self.path, self.key, self.gap = path, key, gap_seconds
-        self.global_sessions = per_key_in_global
-        self.event_time = event_time
-        self.key_buckets = key_buckets
-        self.log = f"{path}_commits"
+    def read(self, spark: SparkSession) -> DataFrame:
+        stored = self.batches.read(spark)
+        return stored.filter(F.col("batch_id") == stored.select(F.max("batch_id")).scalar()).drop("batch_id")
+
+
+class SessionSink:
+    """``foreachBatch`` target for raw events, kept as the sessions inside each batch.
+
+    Merging the sessions of all batches gives the sessions of all events,
+    in whatever order the events came.
+    """
 
-    def _bucket(self) -> Column:
-        return F.pmod(F.xxhash64(F.col(self.key)), F.lit(self.key_buckets)).cast("int")
+    def __init__(self, path: str, key: str, key_type: str, gap_seconds: int, across_keys: bool = False,
+                 event_time: str = "event_timestamp"):
+        schema = StructType.fromDDL("window_start timestamp_ntz, window_end timestamp_ntz, "
+                                    f"`{key}` {key_type}, num_trips bigint")
+        self.batches = BatchFolders(path, schema)
+        self.key, self.gap, self.across_keys, self.event_time = key, gap_seconds, across_keys, event_time
 
-    def _last_committed(self, spark: SparkSession) -> int:
-        if not path_exists(spark, self.log):
-            return -1
-        return spark.read.parquet(self.log).agg(F.max("batch_id")).first()[0]
+    def _merge(self, intervals: DataFrame) -> DataFrame:
+        if self.across_keys:
+            return merge_global_sessions(intervals, self.key, self.gap)
+        return merge_sessions(intervals, [self.key], self.gap)
 
     def __call__(self, batch: DataFrame, batch_id: int) -> None:
-        from meterline.streaming.windows import merge_global_intervals
-        from meterline.operators.scan import merge_intervals
-
-        spark = batch.sparkSession
-        if batch_id <= self._last_committed(spark):
-            return
-        gap = F.make_interval(secs=F.lit(self.gap))
-        key = self.key
-        new = (batch.groupBy(F.col(self.event_time).alias("__t"), key).agg(F.count(F.lit(1)).alias("__n"))
-               .select(F.col("__t").alias("__start"), F.col("__t").alias("__last"), key, "__n"))
-        exists = path_exists(spark, self.path)
-        if exists:
-            stored = spark.read.parquet(self.path)
-            if not self.global_sessions:
-                # At most ``key_buckets`` values; the filter prunes the other buckets' partitions.
-                buckets = [r[0] for r in new.select(self._bucket()).distinct().collect()]
-                stored = stored.filter(F.col(self.bucket_col).isin(buckets)).drop(self.bucket_col)
-            if self.global_sessions:
-                # The batch's time span as two scalar subqueries over its events.
-                near = stored.withColumns({"lo": new.select(F.min("__start")).scalar(),
-                                           "hi": new.select(F.max("__last")).scalar()})
-            else:
-                per_key = new.groupBy(key).agg(F.min("__start").alias("lo"), F.max("__last").alias("hi"))
-                near = stored.join(per_key, stored[key].eqNullSafe(per_key[key]), "inner").drop(per_key[key])
-            touched = near.filter((F.col("window_end") >= F.col("lo")) & (F.col("window_start") <= F.col("hi") + gap))
-            if self.global_sessions:
-                # A session is touched as a whole: all its per-key rows go back in.
-                touched = stored.join(touched.select("window_start", "window_end").distinct(),
-                                      ["window_start", "window_end"], "left_semi")
-            touched = touched.select("window_start", "window_end", key, "num_trips")
-            intervals = touched.select(F.col("window_start").alias("__start"),
-                                       (F.col("window_end") - gap).alias("__last"), key,
-                                       F.col("num_trips").alias("__n")).unionByName(new)
-            kept = anti_join_null_safe(stored, touched, ["window_start", "window_end", key])
-        else:
-            intervals, kept = new, None
-        if self.global_sessions:
-            merged = merge_global_intervals(intervals, key, self.gap)
-        else:
-            m = merge_intervals(intervals, [key], "__start", "__last", self.gap)
-            merged = (m.groupBy(key, "session_start")
-                      .agg(F.max("__last").alias("__end"), F.sum("__n").cast("bigint").alias("num_trips"))
-                      .select(F.col("session_start").alias("window_start"),
-                              (F.col("__end") + gap).alias("window_end"), key, "num_trips"))
-        result = merged if kept is None else kept.unionByName(merged)
-        if self.global_sessions:
-            replace_contents(result, self.path)
-        else:
-            # Every rewritten bucket keeps at least the merged sessions of its keys.
-            replace_contents(result.withColumn(self.bucket_col, self._bucket()), self.path,
-                             partition_by=[self.bucket_col], dynamic=exists)
-        write_table(spark.createDataFrame([(batch_id,)], "batch_id bigint"), self.log, mode="append")
+        self.batches.add(self._merge(event_intervals(batch, [self.key], self.event_time)), batch_id)
 
     def read(self, spark: SparkSession) -> DataFrame:
-        return spark.read.parquet(self.path).drop(self.bucket_col)
+        return self._merge(session_intervals(self.batches.read(spark), [self.key], self.gap))
 
 
 def drain(stream: DataFrame, sink, checkpoint: str, output_mode: str = "update") -> None:
@@ -148,14 +109,11 @@ def drain(stream: DataFrame, sink, checkpoint: str, output_mode: str = "update")
     query = (stream.writeStream.outputMode(output_mode).foreachBatch(sink)
              .option("checkpointLocation", checkpoint).trigger(availableNow=True).start())
     query.awaitTermination()
-    if query.exception() is not None:
-        raise query.exception()
 
 
-def drain_to_files(stream: DataFrame, path: str, checkpoint: str, fmt: str = "parquet") -> None:
-    """Append a stream to files with the file sink's exactly-once log."""
-    query = (stream.writeStream.format(fmt).option("path", path).option("checkpointLocation", checkpoint)
+def drain_to_files(stream: DataFrame, path: str, checkpoint: str) -> DataFrame:
+    """Append a stream to Parquet files with the file sink's exactly-once log; returns the table."""
+    query = (stream.writeStream.format("parquet").option("path", path).option("checkpointLocation", checkpoint)
              .outputMode("append").trigger(availableNow=True).start())
     query.awaitTermination()
-    if query.exception() is not None:
-        raise query.exception()
+    return stream.sparkSession.read.schema(stream.schema).parquet(path)

@@ -2,9 +2,9 @@
 
 Tumbling windows use Spark's watermarked streaming aggregation: a row
 whose window has already closed is dropped by the engine, and update mode
-emits every changed window each micro-batch. Sessions are merged
-incrementally in ``sinks.SessionMergeSink`` from a stateless stream, so a
-session is stored as soon as its events arrive and grows as more come.
+emits every changed window each micro-batch. Sessions are merged in
+``sinks.SessionSink`` from a stateless stream, so a session is stored as
+soon as its events arrive and grows as more come.
 """
 
 from __future__ import annotations
@@ -52,20 +52,8 @@ def keyed_sessions(events: DataFrame, key: str = "PULocationID", gap_seconds: in
     return sessions(events, [key], EVENT_TIME, gap_seconds)
 
 
-def global_sessions(events: DataFrame, key: str = "PULocationID", gap_seconds: int = 300) -> DataFrame:
-    """Sessions over the whole stream, then events per key inside each session."""
-    counted = (events.groupBy(F.col(EVENT_TIME).alias("__t"), key)
-               .agg(F.count(F.lit(1)).alias("__n")))
-    return merge_global_intervals(
-        counted.select(F.col("__t").alias("__start"), F.col("__t").alias("__last"), key, "__n"),
-        key, gap_seconds)
-
-
-def merge_global_intervals(intervals: DataFrame, key: str, gap_seconds: int) -> DataFrame:
-    """Merge (start, last, key, n) intervals into global sessions with counts per key.
-
-    Several intervals of one session may carry the same key; their counts add.
-    """
+def merge_global_sessions(intervals: DataFrame, key: str, gap_seconds: int) -> DataFrame:
+    """Intervals of all keys chained into common sessions, with event counts per key inside each."""
     gap = F.make_interval(secs=F.lit(gap_seconds))
     merged = merge_intervals(intervals, [], "__start", "__last", gap_seconds)
     bounds = merged.groupBy("session_start").agg(F.max("__last").alias("__end"))

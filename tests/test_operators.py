@@ -22,7 +22,7 @@ from meterline.plans.layout import describe_tables, register_external
 from meterline.plans.monthly_loads import first_file_rows
 from meterline.plans.trip_reports import approx_distinct_pairs
 from meterline.streaming.messages import encode_green
-from meterline.streaming.sinks import SessionMergeSink
+from meterline.streaming.sinks import SessionSink
 from tests import brute
 
 KV = "k int, v string"
@@ -207,12 +207,11 @@ def test_describe_tables_leaves_out_session_views(spark, tmp_path):
     assert rows == [("three", 1, 3)]
 
 
-@pytest.mark.parametrize("buckets", [1, 4])
-def test_session_sink_over_batches_matches_a_plain_scan(spark, tmp_path, buckets):
+def test_session_sink_over_batches_matches_a_plain_scan(spark, tmp_path):
     rng = random.Random(5)
     base = dt.datetime(2020, 1, 1)
     events = [(rng.choice([1, 2, 3, None]), rng.randint(0, 3 * 3600)) for _ in range(300)]
-    sink = SessionMergeSink(str(tmp_path / f"sessions{buckets}"), "k", 300, event_time="ts", key_buckets=buckets)
+    sink = SessionSink(str(tmp_path / "sessions"), "k", "int", 300, event_time="ts")
     schema = "ts timestamp_ntz, k int"
     # Batches arrive out of time order; the second one is delivered twice.
     chunks = [events[i::3] for i in range(3)]
