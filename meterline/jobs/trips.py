@@ -78,11 +78,12 @@ def partition_trips_by_day(spark: SparkSession, data_dir: str) -> DataFrame:
     return layout.read_partitioned(spark, path, _yellow_schema_with(t, "pickup_date"))
 
 
-def cluster_trips_by_vendor(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Yellow trips written by dropoff day, each file sorted by vendor, and read back."""
+def cluster_trips_by_vendor(spark: SparkSession, data_dir: str, out: str | None = None) -> DataFrame:
+    """Yellow trips by dropoff day, each file sorted by vendor; a table already at ``out`` is used as it is."""
     t = TaxiTables(spark, data_dir)
-    path = work_dir(spark, "yellow_by_dropoff_day")
-    layout.write_clustered(t.yellow, path, "tpep_dropoff_datetime", "dropoff_date", ["VendorID"])
+    path = out or work_dir(spark, "yellow_by_dropoff_day")
+    if not loads.path_exists(spark, f"{path}/_SUCCESS"):
+        layout.write_clustered(t.yellow, path, "tpep_dropoff_datetime", "dropoff_date", ["VendorID"])
     return layout.read_partitioned(spark, path, _yellow_schema_with(t, "dropoff_date"))
 
 
@@ -93,9 +94,12 @@ def vendors_between(table: DataFrame, day_col: str, first: str, last: str) -> Da
 
 
 def distinct_vendors_in_range(spark: SparkSession, data_dir: str, first: str = "2020-03-01",
-                              last: str = "2020-03-15") -> DataFrame:
-    """Distinct vendors dropped off in a date range, read from the day-partitioned table."""
-    return vendors_between(cluster_trips_by_vendor(spark, data_dir), "dropoff_date", first, last)
+                              last: str = "2020-03-15", table: str | None = None) -> DataFrame:
+    """Distinct vendors dropped off in a date range, from the day-partitioned table at ``table``.
+
+    The table is written first where it is absent.
+    """
+    return vendors_between(cluster_trips_by_vendor(spark, data_dir, table), "dropoff_date", first, last)
 
 
 def external_trip_table(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -204,38 +208,26 @@ def delete_insert(spark: SparkSession, data_dir: str) -> DataFrame:
         target_path)
 
 
-def replace_interval_in_table(spark: SparkSession, path: str, batch: DataFrame, ts: str, day_col: str,
-                              start: str, end: str) -> DataFrame:
-    """Replace ``[start, end)`` of a day-partitioned table with the batch's rows in that range.
-
-    Only the day partitions overlapping the range are rewritten (dynamic
-    overwrite); partitions left without rows are removed; others are not
-    touched. Returns the table read back.
-    """
-    table = spark.read.parquet(path)
-    lo = F.to_date(F.lit(start))
-    hi = F.to_date(F.lit(end).cast("timestamp_ntz") - F.expr("INTERVAL 1 MICROSECOND"))
-    touched = table.filter(F.col(day_col).between(lo, hi))
-    fresh = loads.replace_interval(touched.drop(day_col), batch.select(*touched.drop(day_col).columns),
-                                   ts, start, end)
-    fresh = loads.stable(layout.with_day(fresh, ts, day_col))
-    kept = {r[0] for r in fresh.select(day_col).distinct().collect()}
-    before = {r[0] for r in touched.select(day_col).distinct().collect()}
-    loads.replace_contents(fresh, path, partition_by=[day_col], dynamic=True)
-    for day in sorted(d for d in before - kept if d is not None):
-        loads.remove_path(spark, f"{path}/{day_col}={day.isoformat()}")
-    return spark.read.parquet(path)
-
-
 def replace_interval(spark: SparkSession, data_dir: str, file_name: str = "yellow_tripdata_2020-04.csv",
                      start: str = "2020-03-01", end: str = "2020-04-01") -> DataFrame:
-    """All yellow trips as the target; March 2020 replaced by the rows of the April file."""
+    """All yellow trips as the target; ``[start, end)`` replaced by that range of the April file.
+
+    The target is partitioned by pickup day. Days outside the range are
+    taken over as they are: the result is those days beside the new ones.
+    """
     t = TaxiTables(spark, data_dir)
     path = work_dir(spark, "yellow_replace_interval")
-    layout.write_partitioned(t.yellow, path, "tpep_pickup_datetime", "pickup_date")
+    layout.write_partitioned(t.yellow, f"{path}/before", "tpep_pickup_datetime", "pickup_date")
+    target = spark.read.parquet(f"{path}/before")
+    lo = F.to_date(F.lit(start))
+    hi = F.to_date(F.lit(end).cast("timestamp_ntz") - F.expr("INTERVAL 1 MICROSECOND"))
+    touched = F.coalesce(F.col("pickup_date").between(lo, hi), F.lit(False))
+    columns = t.yellow.columns
     batch = t.yellow.filter(F.col("filename") == file_name)
-    out = replace_interval_in_table(spark, path, batch, "tpep_pickup_datetime", "pickup_date", start, end)
-    return out.select(*t.yellow.columns)
+    fresh = loads.replace_interval(target.filter(touched).select(*columns), batch, "tpep_pickup_datetime", start, end)
+    layout.write_partitioned(fresh, f"{path}/replaced", "tpep_pickup_datetime", "pickup_date")
+    replaced = spark.read.schema(target.schema).parquet(f"{path}/replaced")
+    return target.filter(~touched).unionByName(replaced).select(*columns)
 
 
 def load_append(spark: SparkSession, data_dir: str, again: str = "yellow_tripdata_2020-01.csv") -> DataFrame:
@@ -248,16 +240,19 @@ def load_append(spark: SparkSession, data_dir: str, again: str = "yellow_tripdat
 
 
 def load_replace(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Each monthly file loaded in month order, each load first emptying the table."""
+    """Monthly files loaded into a table that each load empties first.
+
+    Only the last month remains after loads in month order, so only that
+    file is written. The table keeps its declared schema.
+    """
     t = TaxiTables(spark, data_dir)
     path = work_dir(spark, "yellow_replace")
-    files = sorted(r[0] for r in t.trips("yellow", ["filename"]).distinct().collect())
+    last = t.trips("yellow", ["filename"]).select(F.max("filename")).scalar()
     spark.sql("CREATE DATABASE IF NOT EXISTS taxi_loads")
     name = f"taxi_loads.{path.rsplit('/', 1)[-1].replace('-', '_')}"
     spark.createDataFrame([], t.yellow.schema).write.option("path", path).saveAsTable(name)
-    for f in files:
-        t.yellow.filter(F.col("filename") == f).write.insertInto(name, overwrite=True)
-    return spark.read.parquet(path)
+    t.yellow.filter(F.col("filename") == last).write.insertInto(name, overwrite=True)
+    return spark.table(name)
 
 
 # ---- reference SQL (DuckDB, source tables as views) stating what each job returns ----

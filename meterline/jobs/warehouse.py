@@ -8,19 +8,21 @@ the table read back.
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, SparkSession
+from collections.abc import Mapping, Sequence
+
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from meterline.functions.columns import NULL_KEY_PART
 from meterline.operators import quality
 from meterline.operators.loads import (
-    append_new_columns,
     filter_after_max,
     materialize_table,
     materialize_view,
     merge_upsert,
     path_exists,
     replace_contents,
+    stable,
     write_table,
 )
 from meterline.plans import warehouse as wh
@@ -92,34 +94,43 @@ def zone_dimension(spark: SparkSession, data_dir: str) -> DataFrame:
     return wh.zone_dimension(TaxiTables(spark, data_dir).zones)
 
 
-def update_trip_fact(clean: DataFrame, zones: DataFrame, target_path: str) -> DataFrame:
-    """Build or extend the trip fact at ``target_path`` and return it.
+def update_trip_fact(trips: DataFrame, payments: DataFrame, zones: DataFrame, target_path: str) -> DataFrame:
+    """Build or extend the trip fact at ``target_path`` from unioned trips and return it.
 
-    The first run, or a run into an empty table, loads every clean trip.
-    Later runs take only trips picked up after the target's latest pickup,
-    merge them by trip id (a matched row is replaced) and add any new
-    source columns to the table, old rows holding NULL. The built rows are
-    checked against the declared contract before anything is written.
+    The first run, or a run into a table without any pickup time, loads
+    every trip. Later runs take only trips picked up after the target's
+    latest pickup. They are appended, old files staying as they are, unless
+    one has the id of a stored trip; then the table is merged by trip id and
+    the stored row replaced. New source columns are added to the table, old
+    rows holding NULL. The declared columns are checked against the contract
+    before anything is written.
     """
-    spark = clean.sparkSession
-    built = wh.trip_fact(clean, zones)
-    quality.require_contract(built, wh.TRIP_FACT_CONTRACT)
-    if not path_exists(spark, target_path):
-        write_table(built, target_path)
-        return spark.read.parquet(target_path)
-    target = spark.read.option("mergeSchema", True).parquet(target_path)
-    if target.isEmpty():
-        write_table(built, target_path)
-        return spark.read.parquet(target_path)
-    new_rows = filter_after_max(built, target, "pickup_datetime")
-    merged = merge_upsert(append_new_columns(target, new_rows.limit(0)), new_rows, "trip_id")
-    return replace_contents(merged, target_path)
-
-
-def trip_fact(spark: SparkSession, data_dir: str) -> DataFrame:
-    """The trip fact after one run into a fresh target."""
+    spark = trips.sparkSession
+    latest = None
+    if path_exists(spark, target_path):
+        target = spark.read.option("mergeSchema", True).parquet(target_path)
+        latest = target.agg(F.max("pickup_datetime")).first()[0]
+    if latest is not None:
+        # A trip id names the pickup second, so all rows of a trip pass or none does.
+        second = F.lit(latest.replace(microsecond=0)).cast("timestamp_ntz")
+        trips = trips.filter(F.col("pickup_datetime") >= second)
+    built = wh.trip_fact(wh.clean_trips(trips, payments), zones)
+    quality.require_contract(built.select(*wh.TRIP_FACT_COLUMNS), wh.TRIP_FACT_CONTRACT)
+    if latest is None:
+        return materialize_table(built, target_path)
+    new_rows = stable(filter_after_max(built, target, "pickup_datetime"))
+    same_second = target.filter(F.col("pickup_datetime") >= second)
+    if new_rows.join(same_second, "trip_id", "left_semi").isEmpty():
+        write_table(new_rows, target_path, mode="append")
+    else:
+        replace_contents(merge_upsert(target, new_rows, "trip_id"), target_path)
+    return spark.read.option("mergeSchema", True).parquet(target_path)
+
+
+def trip_fact(spark: SparkSession, data_dir: str, out: str | None = None) -> DataFrame:
+    """The trip fact, extended when ``out`` names an earlier run's table, else built anew."""
     t = TaxiTables(spark, data_dir)
-    return update_trip_fact(cleaned(t), t.zones, work_dir(spark, "fct_trips"))
+    return update_trip_fact(unioned(t), t.payments, t.zones, out or work_dir(spark, "fct_trips"))
 
 
 def vendor_dimension(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -185,49 +196,81 @@ def merge_upsert_job(spark: SparkSession, data_dir: str) -> DataFrame:
     return replace_contents(merge_upsert(target, clean_of(month >= "2020-06"), "trip_id"), target_path)
 
 
+def declared_tests(tables: Mapping[str, DataFrame]) -> list[DataFrame]:
+    """The tests declared for the warehouse's tables, given by name.
+
+    All row tests of a table are counted in one pass. Relationships count
+    the failing distinct values, all other tests the failing rows.
+    """
+    def absent(col: str) -> Column:
+        return F.col(col).isNull()
+
+    def outside(col: str, values: Sequence) -> Column:
+        return ~F.col(col).isin(list(values))
+
+    services = ["Green", "Yellow"]
+    row_tests = {
+        "payment_type_lookup": {"payment_type_not_null": absent("payment_type")},
+        "stg_green_tripdata": {f"{c}_not_null": absent(c) for c in ("vendor_id", "pickup_datetime")},
+        "stg_yellow_tripdata": {f"{c}_not_null": absent(c) for c in ("vendor_id", "pickup_datetime")},
+        "int_trips": {
+            **{f"{c}_not_null": absent(c)
+               for c in ("trip_id", "vendor_id", "service_type", "pickup_datetime", "total_amount")},
+            "service_type_accepted_values": outside("service_type", services)},
+        "dim_zones": {"location_id_not_null": absent("location_id")},
+        "dim_vendors": {"vendor_id_not_null": absent("vendor_id")},
+        "fct_trips": {
+            **{f"{c}_not_null": absent(c)
+               for c in ("trip_id", "vendor_id", "service_type", "pickup_datetime", "total_amount")},
+            "service_type_accepted_values": outside("service_type", services),
+            "payment_type_accepted_values": outside("payment_type", range(7))},
+        "fct_monthly_zone_revenue": {
+            **{f"{c}_not_null": absent(c)
+               for c in ("pickup_zone", "revenue_month", "service_type", "revenue_monthly_total_amount",
+                         "total_monthly_trips")},
+            "service_type_accepted_values": outside("service_type", services)},
+    }
+    checks = [quality.row_tests(tables[name], {f"{name}.{test}": failing for test, failing in tests.items()})
+              for name, tests in row_tests.items()]
+    for name, key in [("payment_type_lookup", "payment_type"), ("int_trips", "trip_id"), ("dim_zones", "location_id"),
+                      ("dim_vendors", "vendor_id"), ("fct_trips", "trip_id")]:
+        checks.append(quality.unique_summary(tables[name], key, f"{name}.{key}_unique"))
+    for key in ("pickup_location_id", "dropoff_location_id"):
+        strays = quality.relationship_violations(tables["fct_trips"], key, tables["dim_zones"], "location_id")
+        checks.append(quality.summary(strays, f"fct_trips.{key}_relationship"))
+    checks.append(quality.unique_combination_summary(
+        tables["fct_monthly_zone_revenue"], ["pickup_zone", "revenue_month", "service_type"],
+        "fct_monthly_zone_revenue.key_unique"))
+    checks.append(quality.summary(quality.contract_mismatches(tables["fct_trips"], wh.TRIP_FACT_CONTRACT),
+                                  "fct_trips.contract"))
+    return checks
+
+
 def warehouse_tests(spark: SparkSession, data_dir: str, as_of: str = "2022-01-02 12:00:00") -> DataFrame:
     """Every declared warehouse test, one row each: check name, failures, status.
 
     The clean trips, the fact and the monthly report are each written once
     and the tests read the written tables, so no model is rebuilt per test.
-    Row tests count failing rows; value tests (accepted values,
-    relationships) count failing distinct values. Freshness counts 1 for a
-    source in error; a warning does not fail.
+    Freshness counts 1 for a source in error; a warning does not fail.
     """
     t = TaxiTables(spark, data_dir)
     clean = materialize_table(cleaned(t), work_dir(spark, "int_trips"))
-    built = wh.trip_fact(clean, t.zones)
-    contract = quality.summary(quality.contract_mismatches(built, wh.TRIP_FACT_CONTRACT), "fct_trips_contract")
-    table = materialize_table(built, work_dir(spark, "fct_trips"))
-    report_table = materialize_table(wh.monthly_zone_revenue(table), work_dir(spark, "fct_monthly_zone_revenue"))
-    zones = t.zones
-    checks = [
-        quality.not_null_summary(staged_green(t), "vendor_id", "stg_green_tripdata.vendor_id_not_null"),
-        quality.not_null_summary(staged_yellow(t), "vendor_id",
-                                 "stg_yellow_tripdata.vendor_id_not_null"),
-        quality.not_null_summary(clean, "trip_id", "int_trips.trip_id_not_null"),
-        quality.unique_summary(clean, "trip_id", "int_trips.trip_id_unique"),
-        quality.not_null_summary(table, "trip_id", "fct_trips.trip_id_not_null"),
-        quality.unique_summary(table, "trip_id", "fct_trips.trip_id_unique"),
-        quality.summary(quality.accepted_values_violations(table, "service_type", ["Green", "Yellow"]),
-                        "fct_trips.service_type_accepted_values"),
-        quality.summary(quality.accepted_values_violations(table, "payment_type", list(range(7))),
-                        "fct_trips.payment_type_accepted_values"),
-        quality.summary(quality.relationship_violations(table, "pickup_location_id", zones, "LocationID"),
-                        "fct_trips.pickup_location_id_relationship"),
-        quality.summary(quality.relationship_violations(table, "dropoff_location_id", zones, "LocationID"),
-                        "fct_trips.dropoff_location_id_relationship"),
-        quality.unique_combination_summary(report_table, ["pickup_zone", "revenue_month", "service_type"],
-                                           "fct_monthly_zone_revenue.key_unique"),
-        contract,
-    ]
-    for label, service, ts in [("green", "green", "lpep_pickup_datetime"), ("fhv", "fhv", "pickup_datetime"),
-                               ("yellow", "yellow", "tpep_pickup_datetime")]:
-        fresh = quality.freshness(t.trips(service, [ts]), ts, as_of, label)
-        checks.append(fresh.select(F.lit(f"source_freshness.{label}").alias("check_name"),
-                                   F.when(F.col("status") == "error", 1).otherwise(0).cast("bigint")
-                                   .alias("failures"),
-                                   F.when(F.col("status") == "error", "fail").otherwise("pass").alias("status")))
+    table = materialize_table(wh.trip_fact(clean, t.zones), work_dir(spark, "fct_trips"))
+    checks = declared_tests({
+        "payment_type_lookup": t.payments,
+        "stg_green_tripdata": staged_green(t),
+        "stg_yellow_tripdata": staged_yellow(t),
+        "int_trips": clean,
+        "dim_zones": wh.zone_dimension(t.zones),
+        "dim_vendors": wh.vendor_dimension(table),
+        "fct_trips": table,
+        "fct_monthly_zone_revenue": materialize_table(wh.monthly_zone_revenue(table),
+                                                      work_dir(spark, "fct_monthly_zone_revenue")),
+    })
+    for service, ts in [("green", "lpep_pickup_datetime"), ("fhv", "pickup_datetime"),
+                        ("yellow", "tpep_pickup_datetime")]:
+        fresh = quality.freshness(t.trips(service, [ts]), ts, as_of, service)
+        checks.append(quality.row_tests(fresh, {f"source_freshness.{service}": F.col("status") == "error"}))
     return quality.report(checks)
 
 

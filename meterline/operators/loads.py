@@ -48,12 +48,6 @@ def list_files(spark: SparkSession, path: str) -> list[tuple[str, int]]:
     return out
 
 
-def remove_path(spark: SparkSession, path: str) -> None:
-    """Remove a folder this process created (recursive)."""
-    fs, p = _fs(spark, path)
-    fs.delete(p, True)
-
-
 def read_parquet_or_empty(spark: SparkSession, path: str, schema: StructType,
                           merge_schema: bool = False) -> DataFrame:
     """The table at ``path``, or an empty frame of ``schema`` when absent."""
@@ -149,8 +143,3 @@ def filter_after_max(df: DataFrame, other: DataFrame, ts: str) -> DataFrame:
     """
     latest: Column = other.select(F.max(ts)).scalar()
     return df.filter(F.col(ts) > latest)
-
-
-def append_new_columns(target: DataFrame, batch: DataFrame) -> DataFrame:
-    """Stack by name; columns new in the batch are NULL for old rows."""
-    return target.unionByName(batch, allowMissingColumns=True)

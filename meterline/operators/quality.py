@@ -9,17 +9,12 @@ one-row summaries.
 
 from __future__ import annotations
 
-from collections.abc import Sequence
+from collections.abc import Mapping, Sequence
 from datetime import datetime
 from functools import reduce
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
-from pyspark.sql.types import LongType, StringType, StructField, StructType
-
-SUMMARY_SCHEMA = StructType([StructField("check_name", StringType(), False),
-                             StructField("failures", LongType(), False),
-                             StructField("status", StringType(), False)])
 
 
 class CheckFailed(RuntimeError):
@@ -162,6 +157,17 @@ def unique_combination_summary(df: DataFrame, cols: Sequence[str], name: str) ->
     return summary(unique_combination_violations(df, cols), name, "occurrences")
 
 
+def row_tests(df: DataFrame, failing: Mapping[str, Column]) -> DataFrame:
+    """One summary row per named condition, all counted in one pass over ``df``.
+
+    A row fails where its condition is true; NULL passes.
+    """
+    counts = df.agg(F.array(*[F.struct(F.lit(name).alias("check_name"), F.count_if(test).alias("failures"))
+                              for name, test in failing.items()]).alias("tests"))
+    return (counts.select(F.inline("tests"))
+            .withColumn("status", F.when(F.col("failures") == 0, "pass").otherwise("fail")))
+
+
 def report(summaries: Sequence[DataFrame]) -> DataFrame:
     """Stack one-row check summaries into a report."""
     return reduce(DataFrame.unionByName, summaries)
@@ -174,7 +180,3 @@ def require_passed(summaries: Sequence[DataFrame]) -> DataFrame:
     if failed:
         raise CheckFailed("; ".join(f"{r['check_name']}: {r['failures']} failures" for r in failed))
     return rep
-
-
-def empty_report(spark: SparkSession) -> DataFrame:
-    return spark.createDataFrame([], SUMMARY_SCHEMA)

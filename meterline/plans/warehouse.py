@@ -5,8 +5,7 @@ Data flows raw green and yellow trips -> staged -> unioned -> cleaned
 duration) -> monthly revenue per pickup zone. Each model is a function
 from DataFrames to a DataFrame, so one call chain composes one logical
 plan and Catalyst optimises it end to end. Executors meet at two
-shuffles: the per-trip deduplication and the final aggregation; the
-lookups are broadcast after a size check.
+shuffles: the per-trip deduplication and the final aggregation.
 """
 
 from __future__ import annotations
@@ -153,15 +152,17 @@ def clean_trips(unioned: DataFrame, payments: DataFrame) -> DataFrame:
 
     Per vendor, pickup second, pickup zone and service the earliest dropoff
     wins (NULL last); remaining ties go to the row first in ascending order
-    of the other columns, so the pick is deterministic.
+    of the other columns, so the pick is deterministic. Columns that a union
+    has beyond the known ones are kept.
     """
+    more = [c for c in unioned.columns if c not in UNIONED_COLUMNS]
     described = with_payment_description(unioned.withColumn("trip_id", trip_id()), payments)
     order = [F.col("dropoff_datetime").asc_nulls_last(),
              *ascending_nulls_last([c for c in CLEAN_COLUMNS if c != "dropoff_datetime"])]
     # The trip id is a function of the key, so partitioning by it groups
     # exactly the rows of one trip and spreads hot zones over many keys. The
     # service is part of the key, so a filter on it reaches the scans.
-    return dedup_first(described, ["trip_id", "service_type"], order).select(*CLEAN_COLUMNS)
+    return dedup_first(described, ["trip_id", "service_type"], order).select(*CLEAN_COLUMNS, *more)
 
 
 def zone_dimension(zones: DataFrame) -> DataFrame:
@@ -174,9 +175,10 @@ def zone_dimension(zones: DataFrame) -> DataFrame:
 def trip_fact(clean: DataFrame, zones: DataFrame) -> DataFrame:
     """Clean trips with pickup and dropoff zones and the duration in minutes.
 
-    The zone lookup is joined twice, once per role, each a broadcast join
-    after a size check.
+    The zone lookup is joined twice, once per role. Columns of the clean
+    trips beyond the known ones follow the declared columns.
     """
+    more = [c for c in clean.columns if c not in CLEAN_COLUMNS]
     dim = zone_dimension(zones)
     pickup = dim.select(F.col("location_id").alias("pickup_location_id"),
                         F.col("borough").alias("pickup_borough"), F.col("zone").alias("pickup_zone"))
@@ -185,7 +187,7 @@ def trip_fact(clean: DataFrame, zones: DataFrame) -> DataFrame:
     joined = lookup_join(lookup_join(clean, pickup, "pickup_location_id"), dropoff, "dropoff_location_id")
     return (joined.withColumn("trip_duration_minutes",
                               duration_minutes("pickup_datetime", "dropoff_datetime"))
-            .select(*TRIP_FACT_COLUMNS))
+            .select(*TRIP_FACT_COLUMNS, *more))
 
 
 def zone_pair_daily_trips(fact: DataFrame) -> DataFrame:
