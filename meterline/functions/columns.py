@@ -52,11 +52,6 @@ def to_money(c: ColumnLike) -> Column:
     return _col(c).cast(MONEY)
 
 
-def fill_default(c: ColumnLike, value) -> Column:
-    """Replace NULL with a literal."""
-    return F.coalesce(_col(c), F.lit(value))
-
-
 def decode(c: ColumnLike, mapping: Mapping, default=None) -> Column:
     """Map values through a small literal table; unmatched values get ``default``."""
     c = _col(c)
@@ -77,11 +72,6 @@ def vendor_name(c: ColumnLike) -> Column:
     return decode(c, VENDOR_NAMES)
 
 
-def as_key_text(c: ColumnLike) -> Column:
-    """A value as text for hashing: timestamps by second, others as cast."""
-    return _col(c).cast("string")
-
-
 def surrogate_key(*cols: ColumnLike, separator: str = "-") -> Column:
     """Lower-case hex MD5 of the parts joined by ``separator``.
 
@@ -156,26 +146,12 @@ def from_epoch_ms(c: ColumnLike) -> Column:
     return F.timestamp_millis(_col(c).cast("bigint")).cast("timestamp_ntz")
 
 
-def to_epoch_ms(c: ColumnLike) -> Column:
-    return F.unix_millis(_col(c).cast("timestamp"))
-
-
 def sanitize_float(c: ColumnLike, default: float = 0.0) -> Column:
     """NULL, NaN and unparsable values become ``default``; infinity passes."""
     number = _col(c).try_cast("double")
     return F.coalesce(F.nanvl(number, F.lit(default)), F.lit(default))
 
 
-def round_half_up(c: ColumnLike, digits: int = 2) -> Column:
-    """Round through a decimal, so halves round up as written, not as stored."""
-    c = _col(c)
-    return F.round(c.cast("decimal(38,10)"), digits).cast("double")
-
-
-def year_month_text(c: ColumnLike) -> Column:
-    return F.date_format(_col(c), "yyyy-MM")
-
-
 def file_month(c: ColumnLike = "filename") -> Column:
     """The ``yyyy-MM`` month named in a monthly file name such as ``yellow_tripdata_2019-01.csv``."""
     return F.regexp_extract(_col(c), r"(\d{4}-\d{2})", 1)

@@ -1,8 +1,7 @@
 """Relational building blocks: filters, lookups, deduplication, ranking.
 
 Operators take column names and know nothing about taxis. They return
-lazy DataFrames; the only actions here are the bounded size probes that
-decide whether a lookup side may be broadcast.
+lazy DataFrames and start no job.
 """
 
 from __future__ import annotations
@@ -28,25 +27,6 @@ def lookup_join(fact: DataFrame, dim: DataFrame, on: str | Sequence[str] | Colum
     return fact.join(dim, on, how)
 
 
-def anti_join(left: DataFrame, right: DataFrame, on: str | Sequence[str] | Column) -> DataFrame:
-    """Rows of ``left`` without a match in ``right``."""
-    return left.join(right, on, "left_anti")
-
-
-def filter_not_null(df: DataFrame, col: str) -> DataFrame:
-    return df.filter(F.col(col).isNotNull())
-
-
-def filter_interval(df: DataFrame, ts: str, start, end) -> DataFrame:
-    """Half-open time range ``start <= ts < end``."""
-    return df.filter((F.col(ts) >= F.lit(start)) & (F.col(ts) < F.lit(end)))
-
-
-def filter_not_in(df: DataFrame, col: str, values: Sequence) -> DataFrame:
-    """Rows whose value is outside ``values``; NULL never qualifies."""
-    return df.filter(~F.col(col).isin(list(values)))
-
-
 def filter_on_date(df: DataFrame, ts: str, day) -> DataFrame:
     """Rows on one calendar day, written as a range so it reaches the scan."""
     start = F.to_timestamp_ntz(F.lit(str(day)))

@@ -65,10 +65,6 @@ def approx_distinct_pairs(df: DataFrame, a: str, b: str, relative_error: float =
                      .cast("double").alias("estimate"))
 
 
-def distinct_values(df: DataFrame, cols) -> DataFrame:
-    return df.select(*cols).distinct()
-
-
 def rows_per_source_file(frames: dict[str, DataFrame]) -> DataFrame:
     """Rows each monthly file delivered, per service."""
     from functools import reduce

@@ -9,7 +9,6 @@ from __future__ import annotations
 from collections.abc import Sequence
 
 from pyspark.sql import DataFrame, SparkSession
-from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
 
@@ -77,8 +76,3 @@ def scan_json(spark: SparkSession, paths: str | Sequence[str],
     if schema is not None:
         reader = reader.schema(schema)
     return reader.json(paths)
-
-
-def with_file_name(df: DataFrame, name: str = "filename") -> DataFrame:
-    """Stamp each row with the name of the file it was read from."""
-    return df.withColumn(name, F.col("_metadata.file_name"))
