@@ -40,9 +40,8 @@ CLASSES = [
 ]
 CANDIDATE = CLASSES[1][0]
 
-# Public identifiers: UUIDs, documented sample keys, and words or paths joined by signs.
-ALLOWED = re.compile(
-    r"[0-9a-fA-F]{8}(-[0-9a-fA-F]{4}){3}-[0-9a-fA-F]{12}|.*EXAMPLE.*|([A-Za-z]*|[0-9]*)([+/_=-]+([A-Za-z]*|[0-9]*))*")
+UUID = re.compile(r"[0-9a-fA-F]{8}(-[0-9a-fA-F]{4}){3}-[0-9a-fA-F]{12}")
+SEGMENT = re.compile(r"[0-9A-Za-z]+")
 
 # n * log2(n) for every count a window can hold.
 NLOGN = [0.0] + [n * math.log2(n) for n in range(1, WINDOW + 1)]
@@ -62,6 +61,12 @@ def highest_entropy(run: str, window: int = WINDOW) -> float:
     return math.log2(window) - best / window
 
 
+def is_public(run: str) -> bool:
+    """Whether ``run`` is a UUID, a documented sample key, or words and numbers joined by signs."""
+    return (UUID.fullmatch(run) is not None or "EXAMPLE" in run
+            or all(part.isalpha() or part.isdigit() for part in SEGMENT.findall(run)))
+
+
 def secret_spans(text: str) -> list[tuple[int, int, str]]:
     """(start, end, kind) of every secret in ``text``, ordered by start, then kind.
 
@@ -72,11 +77,11 @@ def secret_spans(text: str) -> list[tuple[int, int, str]]:
         spans += [(*m.span(), kind) for m in pattern.finditer(text) if m.end(group) - m.start(group) >= least]
     known = list(spans)
     for candidate in CANDIDATE.finditer(text):
-        if ALLOWED.fullmatch(candidate[0]):
+        if is_public(candidate[0]):
             continue
         for pattern, least in CLASSES:
             found = [m.span() for m in pattern.finditer(text, *candidate.span())
-                     if not ALLOWED.fullmatch(m[0]) and highest_entropy(m[0]) >= least]
+                     if not is_public(m[0]) and highest_entropy(m[0]) >= least]
             found = [(s, e) for s, e in found if not any(s < b and a < e for a, b, _ in known)]
             if found:
                 spans += [(s, e, "entropy") for s, e in found]

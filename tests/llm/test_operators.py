@@ -87,6 +87,11 @@ def test_secrets_known_forms_entropy_and_allow_list():
     assert secrets.redact("a AKIA" + "B" * 16 + " b") == "a [secret] b"
 
 
+def test_secrets_after_long_rules_of_signs():
+    for sign in "-=_":
+        assert secrets.secret_spans(sign * 80 + "part2") == []
+
+
 def test_window_entropy_equals_counting_each_window():
     draw = random.Random(3)
     run = "".join(draw.choices("abcdef0123", k=200))
