@@ -14,6 +14,7 @@ from __future__ import annotations
 import hashlib
 import math
 import re
+from bisect import bisect_left
 from collections import Counter
 
 import pandas as pd
@@ -42,6 +43,7 @@ CANDIDATE = CLASSES[1][0]
 
 UUID = re.compile(r"[0-9a-fA-F]{8}(-[0-9a-fA-F]{4}){3}-[0-9a-fA-F]{12}")
 SEGMENT = re.compile(r"[0-9A-Za-z]+")
+SHORT = 4  # letters and digits mix in ordinary codes of up to so many characters
 
 # n * log2(n) for every count a window can hold.
 NLOGN = [0.0] + [n * math.log2(n) for n in range(1, WINDOW + 1)]
@@ -67,25 +69,49 @@ def is_public(run: str) -> bool:
             or all(part.isalpha() or part.isdigit() for part in SEGMENT.findall(run)))
 
 
+def outside(start: int, end: int, taken: list[tuple[int, int]]) -> list[tuple[int, int]]:
+    """The parts of ``start`` to ``end`` that no span of ``taken`` covers."""
+    parts = []
+    for begin, after in sorted(taken):
+        if start < min(begin, end):
+            parts.append((start, min(begin, end)))
+        start = max(start, after)
+    return [*parts, (start, end)] if start < end else parts
+
+
+def is_remainder(part: str) -> bool:
+    """Whether a part beside a secret belongs to it: most of it mixes letters and digits.
+
+    Such parts may be too short, or of too few different characters, to be told by their entropy.
+    """
+    mixed = [s for s in SEGMENT.findall(part) if len(s) > SHORT and not s.isalpha() and not s.isdigit()]
+    return 2 * sum(map(len, mixed)) > len(part)
+
+
 def secret_spans(text: str) -> list[tuple[int, int, str]]:
     """(start, end, kind) of every secret in ``text``, ordered by start, then kind.
 
-    Entropy spans are only added where no known form was found.
+    Entropy spans cover no known form. What is left of a run beside a secret
+    is scored on its own.
     """
     spans = []
     for kind, pattern, group, least in FORMS:
         spans += [(*m.span(), kind) for m in pattern.finditer(text) if m.end(group) - m.start(group) >= least]
-    known = list(spans)
+    known, passed = sorted((start, end) for start, end, _ in spans), 0
     for candidate in CANDIDATE.finditer(text):
-        if is_public(candidate[0]):
-            continue
+        first, last = candidate.span()
+        while passed < len(known) and known[passed][1] <= first:
+            passed += 1
+        taken = [(s, e) for s, e in known[passed:bisect_left(known, (last,))] if first < e]
+        parts = [(s, e) for s, e in outside(first, last, taken) if not is_public(text[s:e])]
         for pattern, least in CLASSES:
-            found = [m.span() for m in pattern.finditer(text, *candidate.span())
+            found = [m.span() for part in parts for m in pattern.finditer(text, *part)
                      if not is_public(m[0]) and highest_entropy(m[0]) >= least]
-            found = [(s, e) for s, e in found if not any(s < b and a < e for a, b, _ in known)]
-            if found:
-                spans += [(s, e, "entropy") for s, e in found]
-                break
+            taken += found
+            parts = [rest for part in parts for rest in outside(*part, found)]
+            spans += [(s, e, "entropy") for s, e in found]
+        if taken:
+            spans += [(s, e, "entropy") for s, e in parts if is_remainder(text[s:e])]
     return sorted(spans, key=lambda s: (s[0], KINDS.index(s[2])))
 
 

@@ -92,6 +92,15 @@ def test_secrets_after_long_rules_of_signs():
         assert secrets.secret_spans(sign * 80 + "part2") == []
 
 
+def test_secrets_beside_known_forms_are_found_whole():
+    # Made-up credentials.
+    access, key = "AKIA" + "B7" * 8, "kJ8s0Qz1xW4vB7nM2tR5yU9pLd3fGh6jKq8wEr2t"
+    digest = "0123456789abcdef" * 2
+    for secret in (f"{access}/{key}", f"{key}/{access}", f"{digest}-3f2a9c1b-77e0b4d2", f"{digest.upper()}/{key}"):
+        assert secrets.redact(f"a {secret} b").replace("[secret]", "") == "a  b"
+    assert secrets.redact(f"/files/{digest}/read-me") == "/files/[secret]/read-me"
+
+
 def test_window_entropy_equals_counting_each_window():
     draw = random.Random(3)
     run = "".join(draw.choices("abcdef0123", k=200))
