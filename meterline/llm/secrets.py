@@ -41,7 +41,9 @@ CLASSES = [
 ]
 CANDIDATE = CLASSES[1][0]
 
-UUID = re.compile(r"[0-9a-fA-F]{8}(-[0-9a-fA-F]{4}){3}-[0-9a-fA-F]{12}")
+UUID = re.compile(r"(?<![0-9A-Za-z])[0-9a-fA-F]{8}(-[0-9a-fA-F]{4}){3}-[0-9a-fA-F]{12}(?![0-9A-Za-z])")
+# A word of three letters or more, one of them a vowel, with a few digits before or after it.
+NUMBERED = re.compile(r"[0-9]{0,4}(?=[A-Za-z]{3})(?=[A-Za-z]*[AEIOUYaeiouy])([a-z]*([A-Z][a-z]+)*|[A-Z]+)[0-9]{0,4}")
 SEGMENT = re.compile(r"[0-9A-Za-z]+")
 SHORT = 4  # letters and digits mix in ordinary codes of up to so many characters
 
@@ -64,9 +66,27 @@ def highest_entropy(run: str, window: int = WINDOW) -> float:
 
 
 def is_public(run: str) -> bool:
-    """Whether ``run`` is a UUID, a documented sample key, or words and numbers joined by signs."""
-    return (UUID.fullmatch(run) is not None or "EXAMPLE" in run
-            or all(part.isalpha() or part.isdigit() for part in SEGMENT.findall(run)))
+    """Whether ``run`` is a documented sample key, or words, numbers and at most one UUID joined by signs.
+
+    Words may bear a number, as in ``part2``. Short codes such as ``x86``
+    are taken for ordinary only among words of five times their length, since
+    keys are also written in short groups.
+    """
+    if "EXAMPLE" in run:
+        return True
+    words = codes = 0
+    for part in SEGMENT.findall(UUID.sub("", run, count=1)):
+        if part.isalpha():
+            words += len(part)
+        elif part.isdigit():
+            continue
+        elif len(part) <= SHORT:
+            codes += len(part)
+        elif len(part) < WINDOW and NUMBERED.fullmatch(part):
+            words += len(part)
+        else:
+            return False
+    return 5 * codes <= words
 
 
 def outside(start: int, end: int, taken: list[tuple[int, int]]) -> list[tuple[int, int]]:

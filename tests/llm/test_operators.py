@@ -101,6 +101,16 @@ def test_secrets_beside_known_forms_are_found_whole():
     assert secrets.redact(f"/files/{digest}/read-me") == "/files/[secret]/read-me"
 
 
+def test_addresses_are_no_secrets():
+    for path in ("/docs/python3/library/functions", "/2024/05/13/how-to-bake-bread-part2", "/linux/x86_64/ubuntu22/install-guide",
+                 "/users/123e4567-e89b-12d3-a456-426614174000/edit", "/reviews/iPhone15-camera-test_v2"):
+        text = f"See https://www.site.test{path} for more."
+        assert secrets.redact(text) == text
+    # Made-up keys, written in groups or behind an address.
+    for key in ("ab12-cd34-ef56-gh78-ij90", "XJ9K2-4BQWD-7FGH1-P0RTZ", "/docs/kJ8s0Qz1xW4vB7nM2tR5yU9p"):
+        assert secrets.redact(f"a {key} b") == "a [secret] b"
+
+
 def test_window_entropy_equals_counting_each_window():
     draw = random.Random(3)
     run = "".join(draw.choices("abcdef0123", k=200))
