@@ -112,7 +112,7 @@ def set_digest(hashes: np.ndarray) -> str:
 
 
 def sketches(docs: DataFrame, near: Similarity) -> DataFrame:
-    """doc_id, n_shingles, set_id (a digest of the set, NULL when empty) and band keys of each document."""
+    """n_shingles, set_id (a digest of the set, NULL when empty) and band keys of each document, for its text."""
     count = near.bands * ROWS_PER_BAND
 
     @F.pandas_udf("n_shingles long, set_id string, bands array<long>")
@@ -130,7 +130,8 @@ def sketches(docs: DataFrame, near: Similarity) -> DataFrame:
             rows.append((len(hashes), set_digest(hashes), keys.view(np.int64)))
         return pd.DataFrame(rows, columns=["n_shingles", "set_id", "bands"])
 
-    return docs.select("doc_id", sketch("text").alias("s")).select("doc_id", "s.*")
+    others = [name for name in docs.columns if name != "text"]
+    return docs.select(*others, sketch("text").alias("s")).select(*others, "s.*")
 
 
 def components(links: DataFrame) -> DataFrame:
@@ -253,14 +254,12 @@ def _joined(tiles: DataFrame, sets: DataFrame, near: Similarity) -> DataFrame:
             .applyInPandas(join_up, "a string, b string"))
 
 
-def near_duplicates(docs: DataFrame, near: Similarity = Similarity()) -> DataFrame:
-    """doc_id, n_shingles, component_id and kept for every document (doc_id, text).
+def linked_classes(docs: DataFrame, near: Similarity) -> tuple[DataFrame, DataFrame]:
+    """Sketches of all documents, and the component of every class of equal sets.
 
-    ``component_id`` is the smallest doc_id of the document's component and
-    ``kept`` marks the documents that bear it. Documents without words are
-    linked with nothing. Rows that repeat a doc_id are judged each by their text.
+    The sketches keep all columns but the text. The components have set_id,
+    first_doc (the class's smallest doc_id) and root (a set_id of the component).
     """
-    docs = docs.select("doc_id", "text")
     sketched = stored(sketches(docs, near), "sketches")
     classes = (sketched.filter(F.col("set_id").isNotNull()).groupBy("set_id")
                .agg(F.min("doc_id").alias("first_doc"), F.first("bands").alias("bands")))
@@ -289,8 +288,18 @@ def near_duplicates(docs: DataFrame, near: Similarity = Similarity()) -> DataFra
     links = links.union(stored(_joined(tiles, sets, near), "tile_links"))
 
     roots = components(links).withColumnRenamed("node", "set_id")
-    placed = classes.select("set_id", "first_doc").join(roots, "set_id", "left").withColumn(
+    return sketched, classes.select("set_id", "first_doc").join(roots, "set_id", "left").withColumn(
         "root", F.coalesce("root", "set_id"))
+
+
+def near_duplicates(docs: DataFrame, near: Similarity = Similarity()) -> DataFrame:
+    """doc_id, n_shingles, component_id and kept for every document (doc_id, text).
+
+    ``component_id`` is the smallest doc_id of the document's component and
+    ``kept`` marks the documents that bear it. Documents without words are
+    linked with nothing. Rows that repeat a doc_id are judged each by their text.
+    """
+    sketched, placed = linked_classes(docs.select("doc_id", "text"), near)
     smallest = stored(placed.filter("root != set_id or first_doc is null").select("root").distinct()
                       .join(placed, "root").groupBy("root").agg(F.min("first_doc").alias("smallest")), "smallest")
     named = placed.join(smallest, "root", "left").select("set_id", F.coalesce("smallest", "first_doc").alias("first"))
@@ -307,8 +316,19 @@ def near_duplicate_documents(spark: SparkSession, sf_dir: str) -> DataFrame:
 def keep_one_stage(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
     """One document of each group of near duplicates; same columns.
 
-    Of rows that repeat the id of a kept document, one stays.
+    The smallest doc_id of a group stays. Documents are told apart by id and
+    text, so different texts stay even when they share an id or have none.
+    Rows that repeat both count as one document.
     """
-    kept = stored(near_duplicates(docs).filter("kept").select(F.col("doc_id").alias("kept_id")).distinct(), "kept")
-    return (docs.join(kept, docs["doc_id"].eqNullSafe(kept["kept_id"]), "left_semi")
-            .dropDuplicates(["doc_id"]))
+    text_key = F.md5(F.coalesce("text", F.lit("")))
+    sketched, placed = linked_classes(docs.select("doc_id", text_key.alias("text_key"), "text"), Similarity())
+    row = F.struct(F.col("doc_id").isNull().alias("no_id"), "doc_id", "text_key")
+    firsts = sketched.filter("set_id is not null").groupBy("set_id").agg(F.min(row).alias("first"))
+    kept = firsts.join(placed.select("set_id", "root"), "set_id").groupBy("root").agg(F.min("first").alias("first"))
+    kept = kept.select("first.doc_id", "first.text_key").union(
+        sketched.filter("set_id is null").select("doc_id", "text_key").distinct())
+    kept = stored(kept.select(F.col("doc_id").alias("kept_id"), F.col("text_key").alias("kept_text")), "kept")
+    # The row is wrapped, so that no column of its own can be mistaken for a key.
+    rows = docs.select(F.struct(*docs.columns).alias("row"), F.col("doc_id").alias("row_id"), text_key.alias("row_text"))
+    return (rows.join(kept, rows["row_id"].eqNullSafe(kept["kept_id"]) & (rows["row_text"] == kept["kept_text"]), "left_semi")
+            .dropDuplicates(["row_id", "row_text"]).select("row.*"))

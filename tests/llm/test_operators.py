@@ -63,6 +63,16 @@ def test_near_duplicates_equal_all_pairs(documents):
     assert sorted((str(r["doc_id"]), r["n_shingles"], str(r["component_id"])) for r in got) == want
 
 
+def test_only_near_duplicates_are_dropped(spark):
+    """Different texts stay when they share an id or have none."""
+    texts = [prose(seed, 60) for seed in range(20, 28)]
+    rows = [(None if i < 4 else 7, t, "en", "a", 1) for i, t in enumerate(texts)]
+    copies = [(None, texts[0], "en", "b", 1), (3, texts[1], "en", "b", 1), (7, texts[5].upper(), "en", "b", 1)]
+    kept = near_duplicates.keep_one_stage(spark, spark.createDataFrame(rows + copies, DOCUMENT), "").collect()
+    assert sorted(r["text"].lower() for r in kept) == sorted(texts)
+    assert {r["doc_id"] for r in kept if r["text"] == texts[1]} == {3}
+
+
 def test_packing_keeps_every_token_once(documents):
     encoder = WordEncoder(packing.default_tokenizer())
     pieces = packing.pack_documents(documents.filter("doc_id is not null").dropDuplicates(["doc_id"]),
