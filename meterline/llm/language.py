@@ -37,6 +37,8 @@ SUFFIXES = {"de": "de", "at": "de", "fr": "fr", "es": "es", "mx": "es", "ar": "e
 # Bytes of a text as the model sees them: small ASCII letters, bytes of other letters, and gaps.
 SEEN = np.array([b + 32 if 65 <= b <= 90 else b if 97 <= b <= 122 or b >= 128 else 32 for b in range(256)], np.uint32)
 
+LETTER = r"[A-Za-z\x{80}-\x{10FFFF}]"
+
 
 def trigrams(text: str | None) -> np.ndarray:
     """Hashed trigrams of a text's bytes, gaps collapsed; empty without letters."""
@@ -175,9 +177,12 @@ def known_language_stage(spark: SparkSession, docs: DataFrame, sf_dir: str) -> D
     """Documents whose language can be told, by text, declared language and source; same columns.
 
     Texts without letters, and those that chance explains better than any
-    known language, are rejected.
+    known language, are rejected. Without any labelled document no language is
+    known, and all texts with letters are kept.
     """
     model = fit_text_model(docs.select("doc_id", "text", "lang"))
+    if model.languages == (UNDETERMINED,):
+        return docs.filter(F.col("text").rlike(LETTER))
     rows = docs.select(F.struct(*docs.columns).alias("row"))
     evidence = with_evidence(rows, model, F.col("row.text"), F.col("row.lang"), F.col("row.source"))
     priors = host_priors(evidence, model.languages)

@@ -207,6 +207,13 @@ def test_language_of_held_out_texts(spark):
     assert np.mean(right) > 0.95
 
 
+@pytest.mark.parametrize("label", [None, ""])
+def test_unlabelled_texts_with_letters_are_kept(spark, label):
+    texts = [prose(30, 40), "\u4e2d\u6587", "12 - 7", "", None]
+    docs = spark.createDataFrame([(i, t, label, "s", 1) for i, t in enumerate(texts)], DOCUMENT)
+    assert {r["doc_id"] for r in language.known_language_stage(spark, docs, "").collect()} == {0, 1}
+
+
 @pytest.mark.parametrize("stage", [language.known_language_stage, near_duplicates.keep_one_stage,
                                    secrets.redact_stage, mixing.mix_stage, packing.pack_stage])
 def test_stages_take_odd_and_empty_tables(spark, documents, stage):
