@@ -45,6 +45,8 @@ NEAR = 0.7
 # English function words.
 COMMON = set("a and any are as at by for from in is it of on or that the this to whom with you your".split())
 LICENCE_FILE = r"(?i)^(licen[cs]e|copying|notice)([.-][^/]*)?$"
+# Names of files that hold a licence whatever their text, unlike notices and code such as license.py.
+LICENCE_TEXT = r"(?i)(^|/)(licen[cs]e|copying)(-[^/.]*(\.[0-9]+)?)?(\.(txt|md|rst|html?|lesser))?$"
 
 
 class Templates:
@@ -85,8 +87,31 @@ class Templates:
         return sorted(telling)
 
 
+def exact_licence(licence: Column, passage: Column) -> Column:
+    """The relative of ``licence`` that a passage names by its distinguishing terms and version.
+
+    Notices of one family differ in a word or a number only, so they are
+    near the same template.
+    """
+    text = F.lower(passage)
+    number = F.regexp_extract(text, r"[a-z][\s.,-]*([1-4](?:\.[0-9])?)(?![0-9.]*[0-9])", 1)
+    version = F.when(number == "", F.regexp_extract(licence, r"[0-9.]+$", 0)).when(
+        F.length(number) == 1, F.concat(number, F.lit(".0"))).otherwise(number)
+
+    def part(pattern: str, name: str) -> Column:
+        return F.when(text.rlike(pattern), name).otherwise("")
+
+    gnu = F.concat(F.when(text.contains("affero"), "A").otherwise(part(r"\b(lesser|library) general\b", "L")),
+                   F.lit("GPL-"), version)
+    commons = F.concat(F.lit("CC-BY"), part(r"\bnc\b|non-?commercial", "-NC"), part(r"\bsa\b|share-?alike", "-SA"),
+                       part(r"\bnd\b|no-?deriv", "-ND"), F.lit("-"), version)
+    return (F.when(licence.startswith("GPL-"), gnu).when(licence.startswith("CC-BY-"), commons)
+            .when(licence.rlike("^(Apache|MPL)-"), F.concat(F.regexp_extract(licence, "^[A-Za-z]+-", 0), version))
+            .otherwise(licence))
+
+
 def best_template(passage: Column, templates: Templates) -> Column:
-    """Struct (cosine, licence) of the template nearest to a passage, NULL below the least cosine."""
+    """Struct (cosine, licence) by the template nearest to a passage, NULL below the least cosine."""
     terms = sorted(templates.idf)
     weigh = F.create_map(*[x for term in terms for x in (F.lit(term), F.array(
         F.lit(templates.idf[term]), *[F.lit(templates.idf[term] * v.get(term, 0.0)) for v in templates.vectors]))])
@@ -111,7 +136,9 @@ def best_template(passage: Column, templates: Templates) -> Column:
         return F.array_max(scored)
 
     best = F.aggregate(words, start, add, finish)
-    return F.get(F.filter(F.array(best), lambda b: b["cosine"] >= templates.near), F.lit(0))
+    near = F.filter(F.array(best), lambda b: b["cosine"] >= templates.near)
+    return F.get(F.transform(near, lambda b: F.struct(
+        b["cosine"].alias("cosine"), exact_licence(b["licence"], passage).alias("licence"))), F.lit(0))
 
 
 def own_licences(files: DataFrame, templates: Templates) -> DataFrame:
@@ -136,11 +163,13 @@ def scan_licences(files: DataFrame, templates: Templates | None = None) -> DataF
 
     ``inherited_from`` is the folder whose licence file decides for a file
     without a notice of its own. Of several licence files in a folder the
-    nearest to a template counts. Without any, licence is NULL. NULL texts
+    nearest to a template counts. Without any, licence is NULL, as it is below
+    a folder whose own licence file is like no template. NULL texts
     have no notice, NULL paths no folder. Repeated rows are kept.
     """
     own = stored(own_licences(files, templates or Templates()), "own_licences")
-    of_folder = own.filter("is_licence and found is not null and path is not null").groupBy(
+    decides = F.col("is_licence") & (F.col("found").isNotNull() | F.col("path").rlike(LICENCE_TEXT))
+    of_folder = own.filter(decides & F.col("path").isNotNull()).groupBy(
         F.col("folder").alias("above")).agg(F.max("found").alias("inherited"))
     names = F.split("folder", "/")
     folders = own.filter("found is null and path is not null").select("folder").distinct().select(

@@ -179,6 +179,30 @@ def test_licences_from_headers_and_folders(spark):
                    "p/a/z.py": ("Apache-2.0", None)}
 
 
+def test_unknown_licence_file_ends_inheritance(spark):
+    files = spark.createDataFrame([
+        ("p/LICENSE", "Released under the MIT License."), ("p/a/LICENSE.txt", "Ask the owner first."), ("p/a/b/x.py", "code"),
+        ("p/c/NOTICE", "Thanks to all."), ("p/c/license.py", "code")], "path string, text string")
+    got = {r["path"]: r["licence"] for r in licences.scan_licences(files).collect()}
+    assert got == {"p/LICENSE": "MIT", "p/a/LICENSE.txt": None, "p/a/b/x.py": None, "p/c/NOTICE": "MIT", "p/c/license.py": "MIT"}
+
+
+def test_related_licences_are_told_apart(spark):
+    gnu = ("This program is free software: you can redistribute it and/or modify it under the terms of the GNU {} as "
+           "published by the Free Software Foundation, either version {} of the License, or (at your option) any later version.")
+    commons = "This work is licensed under a Creative Commons {} 4.0 International License."
+    notices = {
+        "GPL-2.0": gnu.format("General Public License", 2), "GPL-3.0": gnu.format("General Public License", 3),
+        "AGPL-3.0": gnu.format("Affero General Public License", 3), "LGPL-2.1": gnu.format("Lesser General Public License", 2.1),
+        "CC-BY-4.0": "Licensed under CC BY 4.0.", "CC-BY-NC-4.0": "Licensed under CC BY-NC 4.0.",
+        "CC-BY-SA-4.0": commons.format("Attribution-ShareAlike"),
+        "CC-BY-NC-ND-4.0": commons.format("Attribution-NonCommercial-NoDerivatives"),
+        "Apache-2.0": "Licensed under the Apache License, Version 2.0.",
+        "MPL-2.0": "This Source Code Form is subject to the terms of the Mozilla Public License, v. 2.0."}
+    files = spark.createDataFrame(list(notices.items()), "path string, text string")
+    assert {r["path"]: r["licence"] for r in licences.scan_licences(files).collect()} == {name: name for name in notices}
+
+
 def test_token_files_across_blocks(spark, tmp_path):
     ids = np.array([5, 6, 9, 9, 1, 2, 3, 4, 5, 6, 7, 9, 8], "<u2")
     ids.tofile(os.path.join(tmp_path, "tokens.bin"))
