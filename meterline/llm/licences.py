@@ -144,12 +144,13 @@ def best_template(passage: Column, templates: Templates) -> Column:
 def own_licences(files: DataFrame, templates: Templates) -> DataFrame:
     """path, folder, is_licence and found (cosine, licence) of every file (path, text).
 
-    Passages are the lines and the paragraphs of the whole text, without
+    Passages are the lines, paragraphs and sentences of the whole text, without
     comment marks; the nearest one counts.
     """
     # A gap comes first in the pattern, so that the search tries the terms at the start of words only.
     telling = r"(?i)(?:^|[^a-z0-9])(?:" + "|".join(map(re.escape, templates.telling_terms())) + r")(?![a-z0-9])"
-    passages = F.array_distinct(F.concat(F.split("text", r"\R"), F.split("text", r"\R\s*\R")))
+    passages = F.array_distinct(F.concat(F.split("text", r"\R"), F.split("text", r"\R\s*\R"),
+                                         F.split("text", r"(?<=[.!?;])\s+")))
     scored = F.when(F.col("text").rlike(telling), F.array_max(F.transform(
         F.filter(passages, lambda p: p.rlike(telling)), lambda p: best_template(p, templates))))
     folder = F.regexp_extract("path", r"^(.*)/[^/]*$", 1)

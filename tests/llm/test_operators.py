@@ -187,6 +187,12 @@ def test_unknown_licence_file_ends_inheritance(spark):
     assert got == {"p/LICENSE": "MIT", "p/a/LICENSE.txt": None, "p/a/b/x.py": None, "p/c/NOTICE": "MIT", "p/c/license.py": "MIT"}
 
 
+def test_licence_notice_between_sentences(spark):
+    text = "These notes describe a small garden. Released under the MIT License. Water the beds every evening in summer."
+    files = spark.createDataFrame([("a.txt", text)], "path string, text string")
+    assert licences.scan_licences(files).first()["licence"] == "MIT"
+
+
 def test_related_licences_are_told_apart(spark):
     gnu = ("This program is free software: you can redistribute it and/or modify it under the terms of the GNU {} as "
            "published by the Free Software Foundation, either version {} of the License, or (at your option) any later version.")
