@@ -23,6 +23,7 @@ JOBS_WITH_SQL = [
     (api.ride_total_tips, api.RIDE_TOTAL_TIPS_SQL),
     (api.product_brand_avg_price, api.PRODUCT_BRAND_AVG_PRICE_SQL),
     (api.write_per_resource, api.WRITE_PER_RESOURCE_SQL),
+    (api.nested_response_tables, api.NESTED_RESPONSE_TABLES_SQL),
     (streams.busiest_location_windows, streams.BUSIEST_LOCATION_WINDOWS_SQL),
     (streams.longest_session, streams.LONGEST_SESSION_SQL),
     (streams.best_tip_hour, streams.BEST_TIP_HOUR_SQL),
