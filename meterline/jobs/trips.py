@@ -176,11 +176,11 @@ def check_unique(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def check_relationship(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Pickup zones of the trip fact without a zone row."""
-    from meterline.jobs.warehouse import fact
+    """Pickup zones of the trip fact without a zone row; clean trips hold the same ids."""
+    from meterline.jobs.warehouse import cleaned
 
     t = TaxiTables(spark, data_dir)
-    return quality.relationship_violations(fact(t), "pickup_location_id", t.zones, "LocationID")
+    return quality.relationship_violations(cleaned(t), "pickup_location_id", t.zones, "LocationID")
 
 
 def check_freshness(spark: SparkSession, data_dir: str, as_of: str = "2022-01-02 12:00:00") -> DataFrame:

@@ -8,9 +8,7 @@ the table read back.
 
 from __future__ import annotations
 
-from collections.abc import Mapping, Sequence
-
-from pyspark.sql import Column, DataFrame, SparkSession
+from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from meterline.functions.columns import NULL_KEY_PART
@@ -25,6 +23,7 @@ from meterline.operators.loads import (
     stable,
     write_table,
 )
+from meterline.operators.tested_tables import Tests, build
 from meterline.plans import warehouse as wh
 from meterline.session import work_dir
 from meterline.sources.taxi import TaxiTables
@@ -50,8 +49,17 @@ def fact(t: TaxiTables) -> DataFrame:
     return wh.trip_fact(cleaned(t), t.zones)
 
 
-def monthly(t: TaxiTables) -> DataFrame:
-    return wh.monthly_zone_revenue(fact(t))
+def monthly(t: TaxiTables, start: str | None = None, end: str | None = None) -> DataFrame:
+    """Monthly revenue, of the months from ``start`` to before ``end`` if given.
+
+    The range is applied to the staged trips, so the scans read no others. A
+    trip id names the pickup second, so no trip has rows on both sides.
+    """
+    if start is None:
+        return wh.monthly_zone_revenue(fact(t))
+    first, stop = (F.lit(day).cast("timestamp_ntz") for day in (start, end))
+    trips = unioned(t).filter((F.col("pickup_datetime") >= first) & (F.col("pickup_datetime") < stop))
+    return wh.monthly_zone_revenue(wh.trip_fact(wh.clean_trips(trips, t.payments), t.zones))
 
 
 def stage_yellow_trips(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -153,12 +161,15 @@ def monthly_zone_revenue(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def zone_revenue_ranking(spark: SparkSession, data_dir: str, service: str = "Green",
                          year: int = 2020) -> DataFrame:
-    return wh.zone_revenue_ranking(monthly(TaxiTables(spark, data_dir)), service, year)
+    months = monthly(TaxiTables(spark, data_dir), f"{year}-01-01", f"{year + 1}-01-01")
+    return wh.zone_revenue_ranking(months, service, year)
 
 
 def monthly_trip_total(spark: SparkSession, data_dir: str, service: str = "Green",
                        month: str = "2019-10") -> DataFrame:
-    return wh.monthly_trip_total(monthly(TaxiTables(spark, data_dir)), service, month)
+    year, number = map(int, month.split("-"))
+    after = f"{year + number // 12}-{number % 12 + 1:02d}-01"
+    return wh.monthly_trip_total(monthly(TaxiTables(spark, data_dir), f"{month}-01", after), service, month)
 
 
 def append_new_columns_job(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -196,77 +207,69 @@ def merge_upsert_job(spark: SparkSession, data_dir: str) -> DataFrame:
     return replace_contents(merge_upsert(target, clean_of(month >= "2020-06"), "trip_id"), target_path)
 
 
-def declared_tests(tables: Mapping[str, DataFrame]) -> list[DataFrame]:
-    """The tests declared for the warehouse's tables, given by name.
-
-    All row tests of a table are counted in one pass. Relationships count
-    the failing distinct values, all other tests the failing rows.
+SERVICES = ["Green", "Yellow"]
+TRIP_NOT_NULL = ["trip_id", "vendor_id", "service_type", "pickup_datetime", "total_amount"]
+REVENUE_KEY = ["pickup_zone", "revenue_month", "service_type"]
+
+DECLARED_TESTS = {
+    "payment_types": Tests(not_null=["payment_type"], unique=["payment_type"]),
+    "stage_green_trips": Tests(not_null=["vendor_id", "pickup_datetime"]),
+    "stage_yellow_trips": Tests(not_null=["vendor_id", "pickup_datetime"]),
+    "clean_trips": Tests(not_null=TRIP_NOT_NULL, unique=["trip_id"], accepted={"service_type": SERVICES}),
+    "zone_dimension": Tests(not_null=["location_id"], unique=["location_id"]),
+    "trip_fact": Tests(not_null=TRIP_NOT_NULL, unique=["trip_id"],
+                       accepted={"service_type": SERVICES, "payment_type": [1, 2, 3, 4, 5]},
+                       relationships={c: ("zone_dimension", "location_id")
+                                      for c in ("pickup_location_id", "dropoff_location_id")}),
+    "vendor_dimension": Tests(not_null=["vendor_id"], unique=["vendor_id"]),
+    "monthly_zone_revenue": Tests(not_null=[*REVENUE_KEY, "revenue_monthly_total_amount", "total_monthly_trips"],
+                                  unique_together=REVENUE_KEY, accepted={"service_type": SERVICES}),
+}
+
+
+def checked_fact(clean: DataFrame, zones: DataFrame) -> DataFrame:
+    """The trip fact, refused when its columns differ from the declared ones."""
+    built = wh.trip_fact(clean, zones)
+    quality.require_contract(built, wh.TRIP_FACT_CONTRACT)
+    return built
+
+
+def built_warehouse(t: TaxiTables, out: str) -> tuple[dict[str, DataFrame], DataFrame]:
+    """All models written under ``out``, each from the tables before it, and the results of their tests."""
+    return build(t.spark, {
+        "payment_types": lambda _: t.payments,
+        "stage_green_trips": lambda _: staged_green(t),
+        "stage_yellow_trips": lambda _: staged_yellow(t),
+        "clean_trips": lambda w: wh.clean_trips(
+            wh.union_services(w["stage_green_trips"], w["stage_yellow_trips"]), w["payment_types"]),
+        "zone_dimension": lambda _: wh.zone_dimension(t.zones),
+        "trip_fact": lambda w: checked_fact(w["clean_trips"], t.zones),
+        "vendor_dimension": lambda w: wh.vendor_dimension(w["trip_fact"]),
+        "monthly_zone_revenue": lambda w: wh.monthly_zone_revenue(w["trip_fact"]),
+    }, DECLARED_TESTS, out)
+
+
+def warehouse_build(spark: SparkSession, data_dir: str, out: str | None = None) -> DataFrame:
+    """Build the whole warehouse at ``out`` and test it: rows, tests and failed tests of each model.
+
+    Tables of an earlier run are replaced. Which tests failed, and on how many
+    rows, is in ``{out}/test_results``.
     """
-    def absent(col: str) -> Column:
-        return F.col(col).isNull()
-
-    def outside(col: str, values: Sequence) -> Column:
-        return ~F.col(col).isin(list(values))
-
-    services = ["Green", "Yellow"]
-    row_tests = {
-        "payment_type_lookup": {"payment_type_not_null": absent("payment_type")},
-        "stg_green_tripdata": {f"{c}_not_null": absent(c) for c in ("vendor_id", "pickup_datetime")},
-        "stg_yellow_tripdata": {f"{c}_not_null": absent(c) for c in ("vendor_id", "pickup_datetime")},
-        "int_trips": {
-            **{f"{c}_not_null": absent(c)
-               for c in ("trip_id", "vendor_id", "service_type", "pickup_datetime", "total_amount")},
-            "service_type_accepted_values": outside("service_type", services)},
-        "dim_zones": {"location_id_not_null": absent("location_id")},
-        "dim_vendors": {"vendor_id_not_null": absent("vendor_id")},
-        "fct_trips": {
-            **{f"{c}_not_null": absent(c)
-               for c in ("trip_id", "vendor_id", "service_type", "pickup_datetime", "total_amount")},
-            "service_type_accepted_values": outside("service_type", services),
-            "payment_type_accepted_values": outside("payment_type", range(7))},
-        "fct_monthly_zone_revenue": {
-            **{f"{c}_not_null": absent(c)
-               for c in ("pickup_zone", "revenue_month", "service_type", "revenue_monthly_total_amount",
-                         "total_monthly_trips")},
-            "service_type_accepted_values": outside("service_type", services)},
-    }
-    checks = [quality.row_tests(tables[name], {f"{name}.{test}": failing for test, failing in tests.items()})
-              for name, tests in row_tests.items()]
-    for name, key in [("payment_type_lookup", "payment_type"), ("int_trips", "trip_id"), ("dim_zones", "location_id"),
-                      ("dim_vendors", "vendor_id"), ("fct_trips", "trip_id")]:
-        checks.append(quality.unique_summary(tables[name], key, f"{name}.{key}_unique"))
-    for key in ("pickup_location_id", "dropoff_location_id"):
-        strays = quality.relationship_violations(tables["fct_trips"], key, tables["dim_zones"], "location_id")
-        checks.append(quality.summary(strays, f"fct_trips.{key}_relationship"))
-    checks.append(quality.unique_combination_summary(
-        tables["fct_monthly_zone_revenue"], ["pickup_zone", "revenue_month", "service_type"],
-        "fct_monthly_zone_revenue.key_unique"))
-    checks.append(quality.summary(quality.contract_mismatches(tables["fct_trips"], wh.TRIP_FACT_CONTRACT),
-                                  "fct_trips.contract"))
-    return checks
+    _, results = built_warehouse(TaxiTables(spark, data_dir), out or work_dir(spark, "warehouse"))
+    return results.groupBy("model", "row_count").agg(
+        F.count("test").cast("int").alias("tests"), F.count_if(F.col("status") == "fail").cast("int").alias("failed_tests"))
 
 
 def warehouse_tests(spark: SparkSession, data_dir: str, as_of: str = "2022-01-02 12:00:00") -> DataFrame:
     """Every declared warehouse test, one row each: check name, failures, status.
 
-    The clean trips, the fact and the monthly report are each written once
-    and the tests read the written tables, so no model is rebuilt per test.
-    Freshness counts 1 for a source in error; a warning does not fail.
+    The warehouse is built once and its written tables are tested. Freshness
+    counts 1 for a source in error; a warning does not fail.
     """
     t = TaxiTables(spark, data_dir)
-    clean = materialize_table(cleaned(t), work_dir(spark, "int_trips"))
-    table = materialize_table(wh.trip_fact(clean, t.zones), work_dir(spark, "fct_trips"))
-    checks = declared_tests({
-        "payment_type_lookup": t.payments,
-        "stg_green_tripdata": staged_green(t),
-        "stg_yellow_tripdata": staged_yellow(t),
-        "int_trips": clean,
-        "dim_zones": wh.zone_dimension(t.zones),
-        "dim_vendors": wh.vendor_dimension(table),
-        "fct_trips": table,
-        "fct_monthly_zone_revenue": materialize_table(wh.monthly_zone_revenue(table),
-                                                      work_dir(spark, "fct_monthly_zone_revenue")),
-    })
+    tables, results = built_warehouse(t, work_dir(spark, "warehouse"))
+    checks = [results.select(F.concat_ws(".", "model", "test").alias("check_name"), "failures", "status"),
+              quality.summary(quality.contract_mismatches(tables["trip_fact"], wh.TRIP_FACT_CONTRACT), "trip_fact.contract")]
     for service, ts in [("green", "lpep_pickup_datetime"), ("fhv", "pickup_datetime"),
                         ("yellow", "tpep_pickup_datetime")]:
         fresh = quality.freshness(t.trips(service, [ts]), ts, as_of, service)
@@ -442,3 +445,34 @@ SELECT pickup_zone, dropoff_zone, CAST(pickup_datetime AS DATE) AS pickup_date,
 FROM ({TRIP_FACT_SQL})
 GROUP BY 1, 2, 3
 """
+
+
+def _failing(table: str, tests: dict[str, str]) -> str:
+    """One row for a model: its rows and how many of the given failing-row counts are above zero."""
+    failed = " + ".join(f"CAST(({count}) > 0 AS INTEGER)" for count in tests.values())
+    return (f"SELECT '{table}' AS model, (SELECT count(*) FROM {table})::BIGINT AS row_count, "
+            f"{len(tests)} AS tests, CAST({failed} AS INTEGER) AS failed_tests")
+
+
+def _model_tests(table: str, tests: Tests) -> dict[str, str]:
+    """The count of failing rows of each test as a scalar query."""
+    found = {f"{c} not null": f"SELECT count(*) FROM {table} WHERE {c} IS NULL" for c in tests.not_null}
+    for keys in [[c] for c in tests.unique] + ([tests.unique_together] if tests.unique_together else []):
+        given = f"WHERE {keys[0]} IS NOT NULL" if len(keys) == 1 else ""
+        names = ", ".join(keys)
+        found[f"{names} unique"] = (f"SELECT count(*) FROM (SELECT {names} FROM {table} {given} "
+                                    f"GROUP BY {names} HAVING count(*) > 1)")
+    for c, values in tests.accepted.items():
+        found[f"{c} accepted"] = f"SELECT count(*) FROM {table} WHERE {c} NOT IN ({', '.join(map(repr, values))})"
+    for c, (parent, key) in tests.relationships.items():
+        found[f"{c} known"] = f"SELECT count(*) FROM {table} WHERE {c} NOT IN (SELECT {key} FROM {parent})"
+    return found
+
+
+WAREHOUSE_BUILD_SQL = f"""
+WITH stage_green_trips AS ({STAGE_GREEN_TRIPS_SQL}), stage_yellow_trips AS ({STAGE_YELLOW_TRIPS_SQL}),
+     clean_trips AS MATERIALIZED ({CLEAN_TRIPS_SQL}), zone_dimension AS ({ZONE_DIMENSION_SQL}),
+     trip_fact AS MATERIALIZED ({TRIP_FACT_SQL}), vendor_dimension AS ({VENDOR_DIMENSION_SQL}),
+     monthly_zone_revenue AS MATERIALIZED ({MONTHLY_ZONE_REVENUE_SQL})
+{" UNION ALL ".join(_failing(name, _model_tests(name, tests)) for name, tests in DECLARED_TESTS.items())}
+"""

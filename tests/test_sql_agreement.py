@@ -71,6 +71,7 @@ JOBS_WITH_SQL = [
     (warehouse.trip_fact, warehouse.TRIP_FACT_SQL),
     (warehouse.monthly_zone_revenue, warehouse.MONTHLY_ZONE_REVENUE_SQL),
     (warehouse.zone_pair_daily_trips, warehouse.ZONE_PAIR_DAILY_TRIPS_SQL),
+    (warehouse.warehouse_build, warehouse.WAREHOUSE_BUILD_SQL),
     (warehouse.zone_revenue_ranking, warehouse.ZONE_REVENUE_RANKING_SQL),
     (warehouse.monthly_trip_total, warehouse.MONTHLY_TRIP_TOTAL_SQL),
     (trips.check_not_null, trips.CHECK_NOT_NULL_SQL),

@@ -6,8 +6,11 @@ import pytest
 from pyspark.sql import functions as F
 
 from meterline.jobs import warehouse
+from meterline.operators.quality import CheckFailed
+from meterline.operators.tested_tables import build
 from meterline.plans import api
 from meterline.plans import warehouse as wh
+from meterline.plans.layout import plan_text
 from meterline.sources.taxi import TaxiTables
 
 
@@ -26,25 +29,52 @@ def test_second_run_adds_later_trips_and_new_columns(spark, small_dir, tmp_path)
     assert warehouse.update_trip_fact(trips, t.payments, t.zones, str(out)).count() == table.count()
 
 
-def test_each_kind_of_warehouse_test_finds_a_planted_fault(spark, small_dir):
+def test_each_kind_of_warehouse_test_finds_a_planted_fault(spark, small_dir, tmp_path):
     t = TaxiTables(spark, small_dir)
-    fact = warehouse.fact(t).limit(50)
-    fault = (fact.limit(1).withColumns({"service_type": F.lit("Blue"), "payment_type": F.lit(9),
+    fact = warehouse.fact(t).filter("payment_type BETWEEN 1 AND 5").limit(50)
+    fault = (fact.limit(1).withColumns({"service_type": F.lit("Blue"), "payment_type": F.lit(0),
                                         "pickup_location_id": F.lit(999), "vendor_id": F.lit(None).cast("int")}))
-    faulty = fact.union(fault).union(fault).withColumn("undeclared", F.lit(1)).checkpoint()
+    faulty = fact.union(fault).union(fault).checkpoint()
     monthly = wh.monthly_zone_revenue(faulty)
-    rows = warehouse.declared_tests({
-        "payment_type_lookup": t.payments, "stg_green_tripdata": warehouse.staged_green(t),
-        "stg_yellow_tripdata": warehouse.staged_yellow(t), "int_trips": warehouse.cleaned(t),
-        "dim_zones": wh.zone_dimension(t.zones), "dim_vendors": wh.vendor_dimension(faulty),
-        "fct_trips": faulty, "fct_monthly_zone_revenue": monthly.union(monthly)})
-    status = {r["check_name"]: r["status"] for frame in rows for r in frame.collect()}
-    assert len(status) == 35
-    for name in ("trip_id_unique", "vendor_id_not_null", "service_type_accepted_values", "payment_type_accepted_values",
-                 "pickup_location_id_relationship", "contract"):
-        assert status[f"fct_trips.{name}"] == "fail", name
-    assert status["fct_monthly_zone_revenue.key_unique"] == "fail"
-    assert status["int_trips.trip_id_unique"] == status["dim_zones.location_id_unique"] == "pass"
+    models = {"payment_types": t.payments, "stage_green_trips": warehouse.staged_green(t),
+              "stage_yellow_trips": warehouse.staged_yellow(t), "clean_trips": warehouse.cleaned(t),
+              "zone_dimension": wh.zone_dimension(t.zones), "trip_fact": faulty,
+              "vendor_dimension": wh.vendor_dimension(faulty), "monthly_zone_revenue": monthly.union(monthly)}
+    tables, results = build(spark, {name: lambda _, df=df: df for name, df in models.items()},
+                            warehouse.DECLARED_TESTS, str(tmp_path))
+    failures = {f"{r.model}.{r.test}": r.failures for r in results.collect()}
+    assert len(failures) == 34
+    for name in ("vendor_id_not_null", "service_type_accepted_values", "payment_type_accepted_values",
+                 "pickup_location_id_relationship"):
+        assert failures[f"trip_fact.{name}"] == 2, name
+    assert failures["trip_fact.trip_id_unique"] == 3
+    assert failures["monthly_zone_revenue.key_unique"] == 2 * monthly.count()
+    assert failures["clean_trips.trip_id_unique"] == failures["zone_dimension.location_id_unique"] == 0
+    assert spark.read.parquet(f"{tmp_path}/test_results").count() == 34
+    assert tables["trip_fact"].count() == faulty.count()
+
+
+def test_fact_with_undeclared_column_is_not_written(spark, small_dir):
+    t = TaxiTables(spark, small_dir)
+    with pytest.raises(CheckFailed, match="undeclared"):
+        warehouse.checked_fact(warehouse.cleaned(t).withColumn("undeclared", F.lit(1)), t.zones)
+
+
+def test_warehouse_without_trips_has_empty_tables(spark, small_dir, tmp_path):
+    t = TaxiTables(spark, small_dir)
+    for name in ("yellow_trips", "green_trips"):
+        t.read(name).filter("false").write.parquet(f"{tmp_path}/data/{name}.parquet")
+    for name in ("taxi_zones", "payment_types"):
+        t.read(name).write.parquet(f"{tmp_path}/data/{name}.parquet")
+    rows = {r.model: r for r in warehouse.warehouse_build(spark, f"{tmp_path}/data", f"{tmp_path}/out").collect()}
+    assert len(rows) == 8 and sum(r.tests for r in rows.values()) == 34
+    assert rows["trip_fact"].row_count == 0 and rows["zone_dimension"].row_count > 0
+    assert all(r.failed_tests == 0 for r in rows.values())
+
+
+def test_year_of_a_ranking_reaches_the_scans(spark, small_dir):
+    plan = plan_text(warehouse.zone_revenue_ranking(spark, small_dir, "Yellow", 2020))
+    assert "GreaterThanOrEqual(tpep_pickup_datetime,2020-01-01T00:00)" in plan
 
 
 def test_ride_page_cut_off_before_the_end_fails_the_load(spark):
