@@ -13,12 +13,14 @@ from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
+from pyspark.sql.types import StructType
 
 from meterline.operators.loads import materialize_table, write_table
 from meterline.session import work_dir
 from meterline.sources.taxi import TaxiTables
 from meterline.streaming import messages as msg
 from meterline.streaming import windows as win
+from meterline.streaming.sessions import changed_sessions
 from meterline.streaming.sinks import LatestSink, SessionSink, UpsertSink, drain, drain_to_files
 
 
@@ -86,21 +88,35 @@ def stream_hourly_tips(spark: SparkSession, data_dir: str, out: str | None = Non
     return sink.read(spark)
 
 
-def _session_job(spark: SparkSession, data_dir: str, out: str, across_keys: bool) -> DataFrame:
-    events = msg.green_events(topic_stream(TaxiTables(spark, data_dir), [msg.GREEN_TOPIC]))
-    sink = SessionSink(out, "PULocationID", "int", 300, across_keys)
-    drain(events.select("event_timestamp", "PULocationID"), sink, f"{out}_checkpoint", "append")
+def stream_borough_revenue(spark: SparkSession, data_dir: str, out: str | None = None) -> DataFrame:
+    """Rides and revenue per hour and pickup borough, upserted by both; retried messages count once."""
+    t = TaxiTables(spark, data_dir)
+    out = out or work_dir(spark, "borough_revenue")
+    zones = t.zones.select(F.col("LocationID").alias("PULocationID"), F.col("Borough").alias("borough"))
+    revenue = win.revenue_per_place(msg.ride_events(topic_stream(t, [msg.RIDES_TOPIC])), zones, "PULocationID", "borough")
+    sink = UpsertSink(out, ["window_start", "borough"], revenue.schema)
+    drain(revenue, sink, f"{out}_checkpoint", "update")
+    quarantine(t, msg.RIDES_TOPIC, out)
     return sink.read(spark)
 
 
 def stream_session_by_location(spark: SparkSession, data_dir: str, out: str | None = None) -> DataFrame:
-    """Sessions per pickup location (5-minute gap) with their trip counts."""
-    return _session_job(spark, data_dir, out or work_dir(spark, "sessions_per_location"), False)
+    """Sessions per pickup location (5-minute gap) with their trip counts, upserted as they change."""
+    events = msg.green_events(topic_stream(TaxiTables(spark, data_dir), [msg.GREEN_TOPIC]))
+    out = out or work_dir(spark, "sessions_per_location")
+    sessions = changed_sessions(events, "PULocationID", 300)
+    sink = UpsertSink(out, ["PULocationID", "window_start"], sessions.schema)
+    drain(sessions, sink, f"{out}_checkpoint", "update")
+    return sink.read(spark).filter("num_trips > 0")
 
 
 def stream_session_global(spark: SparkSession, data_dir: str, out: str | None = None) -> DataFrame:
     """Sessions over the whole stream (5-minute gap), trips per location inside each."""
-    return _session_job(spark, data_dir, out or work_dir(spark, "sessions_global"), True)
+    events = msg.green_events(topic_stream(TaxiTables(spark, data_dir), [msg.GREEN_TOPIC]))
+    out = out or work_dir(spark, "sessions_global")
+    sink = SessionSink(out, "PULocationID", "int", 300)
+    drain(events.select("event_timestamp", "PULocationID"), sink, f"{out}_checkpoint", "append")
+    return sink.read(spark)
 
 
 def running_counts(messages: DataFrame) -> DataFrame:
@@ -123,16 +139,31 @@ def stream_running_counts(spark: SparkSession, data_dir: str, out: str | None =
     return sink.read(spark)
 
 
+def counts_and_drops(t: TaxiTables, out: str) -> tuple[DataFrame, DataFrame]:
+    """Green trips per 5 minutes and location, and the rows each batch dropped since their window had closed."""
+    events = msg.green_events(topic_stream(t, [msg.GREEN_TOPIC]))
+    counts = win.counts_of_single_rows(events, ["partition", "offset"])
+    windows = UpsertSink(f"{out}/windows", ["window_start", "PULocationID"], counts.schema)
+    dropped = drain(counts, windows, f"{out}/windows_checkpoint", "update")
+    schema = StructType.fromDDL("stream_batch bigint, dropped_rows bigint")
+    drops = UpsertSink(f"{out}/dropped", ["stream_batch"], schema)
+    if dropped:
+        drops(t.spark.createDataFrame(list(dropped.items()), schema), max(dropped))
+    return windows.read(t.spark), drops.read(t.spark)
+
+
 def stream_late_rows(spark: SparkSession, data_dir: str, out: str | None = None) -> DataFrame:
     """Green-trip events whose 5-minute window had closed when they arrived.
 
-    Written to ``{out}/rows``, their number to ``{out}/count``.
+    They are judged message by message in the order of arrival, and written to
+    ``{out}/rows``. Beside them a stream counts trips per window in
+    ``{out}/windows`` and the rows it dropped itself in ``{out}/dropped``;
+    those are fewer, because its watermark moves once per batch.
     """
     t = TaxiTables(spark, data_dir)
     out = out or work_dir(spark, "late_rows")
-    late = materialize_table(msg.late_rows(msg.green_events(topic_batch(t, [msg.GREEN_TOPIC])), 300, 5), f"{out}/rows")
-    write_table(late.agg(F.count(F.lit(1)).alias("late_events")), f"{out}/count")
-    return late
+    counts_and_drops(t, out)
+    return materialize_table(msg.late_rows(msg.green_events(topic_batch(t, [msg.GREEN_TOPIC])), 300, 5), f"{out}/rows")
 
 
 def busiest_location_windows(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -290,6 +321,20 @@ SELECT "partition", "offset", event_timestamp, PULocationID, window_start, water
 FROM marked WHERE watermark IS NOT NULL AND window_start + INTERVAL '5 minutes' <= watermark
 """
 
+STREAM_BOROUGH_REVENUE_SQL = f"""
+WITH rides AS (
+    SELECT DISTINCT value FROM ({_parsed_topic("rides")}) WHERE {_VALID_SQL}),
+events AS (
+    SELECT make_timestamp({_json_number("tpep_pickup_datetime", "BIGINT", True)} * 1000) AS event_timestamp,
+           {_json_number("PULocationID", "INTEGER", True)} AS PULocationID,
+           {_json_number("total_amount", "DOUBLE")} AS total_amount
+    FROM rides)
+SELECT date_trunc('hour', event_timestamp) AS window_start, z.Borough AS borough, count(*)::BIGINT AS num_rides,
+       sum(total_amount) FILTER (WHERE NOT isnan(total_amount)) AS revenue
+FROM events LEFT JOIN taxi_zones z ON z.LocationID = PULocationID
+WHERE event_timestamp IS NOT NULL GROUP BY ALL
+"""
+
 STREAM_RUNNING_COUNTS_SQL = f"""
 WITH m AS (
     SELECT {_VALID_SQL} AS valid, CASE WHEN {_VALID_SQL} THEN value END AS value

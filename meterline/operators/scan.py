@@ -32,19 +32,27 @@ def time_bucket(ts: str | Column, seconds: int = DEFAULT_BUCKET_SECONDS) -> Colu
 
 
 def running_max(df: DataFrame, keys: Sequence[str], bucket: str, order: Sequence[Column],
-                value: str, out: str, include_current: bool = False) -> DataFrame:
+                value: str, out: str, include_current: bool = False,
+                buckets_per_range: int | None = None) -> DataFrame:
     """Add ``out``: the largest ``value`` among rows of the same key ordered before
     this one. With ``include_current`` this row and those tied with it count too.
 
-    ``bucket`` must be non-decreasing along ``order`` within a key.
+    ``bucket`` must be non-decreasing along ``order`` within a key. Where the
+    buckets of one key are too many for one task, ``buckets_per_range`` scans
+    them in ranges of that many, the same way as the rows in a bucket.
     """
     ordered = Window.partitionBy(*keys, bucket).orderBy(*order)
     inner = (ordered.rangeBetween(Window.unboundedPreceding, Window.currentRow) if include_current
              else ordered.rowsBetween(Window.unboundedPreceding, -1))
     with_inner = df.withColumn("__inner", F.max(value).over(inner))
     per_bucket = df.groupBy(*keys, bucket).agg(F.max(value).alias("__bucket_max"))
-    earlier = Window.partitionBy(*keys).orderBy(bucket).rowsBetween(Window.unboundedPreceding, -1)
-    prefix = per_bucket.select(*keys, bucket, F.max("__bucket_max").over(earlier).alias("__before"))
+    if buckets_per_range:
+        ranged = per_bucket.withColumn("__range", F.floor(F.col(bucket) / buckets_per_range))
+        scanned = running_max(ranged, keys, "__range", [F.col(bucket)], "__bucket_max", "__earlier")
+        prefix = scanned.select(*keys, bucket, F.col("__earlier").alias("__before"))
+    else:
+        earlier = Window.partitionBy(*keys).orderBy(bucket).rowsBetween(Window.unboundedPreceding, -1)
+        prefix = per_bucket.select(*keys, bucket, F.max("__bucket_max").over(earlier).alias("__before"))
     cond = [with_inner[bucket] == prefix[bucket]] + [with_inner[k].eqNullSafe(prefix[k]) for k in keys]
     joined = with_inner.join(prefix, cond, "left").drop(prefix[bucket])
     for k in keys:

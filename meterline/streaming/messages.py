@@ -131,6 +131,18 @@ def decode_rides(messages: DataFrame) -> DataFrame:
                     from_epoch_ms("tpep_pickup_datetime").alias("pickup_datetime")))
 
 
+def ride_events(messages: DataFrame) -> DataFrame:
+    """Valid ride messages with a pickup time, as ``event_timestamp``.
+
+    ``message_id`` is a digest of the value, so a message sent again has the
+    id of the first one.
+    """
+    return (messages.filter(is_json_object("value"))
+            .select(F.unhex(F.md5("value")).alias("message_id"), *parse_fields(RIDE_EVENT_FIELDS))
+            .withColumn("event_timestamp", from_epoch_ms("tpep_pickup_datetime"))
+            .filter(F.col("event_timestamp").isNotNull()))
+
+
 # Numeric fields of a published green-trip event.
 PUBLISHED_NUMBERS = ["passenger_count", "trip_distance", "tip_amount", "total_amount"]
 
@@ -173,7 +185,7 @@ def late_rows(events: DataFrame, window_seconds: int, delay_seconds: int,
     df = (events.withColumn("__bucket", time_bucket("timestamp", bucket_seconds))
           .withColumn("window_start", w.getField("start").cast("timestamp_ntz")))
     order = [F.col("timestamp"), F.col("partition"), F.col("offset")]
-    df = running_max(df, [], "__bucket", order, "event_timestamp", "__max_before")
+    df = running_max(df, [], "__bucket", order, "event_timestamp", "__max_before", buckets_per_range=3600)
     df = df.withColumn("watermark", F.col("__max_before") - delay)
     late = df.filter(F.col("watermark").isNotNull() & (F.col("window_start") + size <= F.col("watermark")))
     lateness = F.floor(F.timestamp_diff("MICROSECOND", F.col("event_timestamp"), F.col("watermark"))

@@ -9,9 +9,9 @@ Spark needs it computed to restore the state of aggregations, and readers
 take one folder per batch.
 
 Readers combine the batches: ``UpsertSink`` takes the newest row per key,
-``SessionSink`` merges the stored sessions of all batches, and
-``LatestSink`` returns the newest batch. The cost of a batch follows the
-batch, however large the table has grown.
+``SessionSink`` merges the stored sessions, and ``LatestSink`` returns the
+newest batch. The cost of a batch follows the batch, but for one in
+``MERGE_EVERY``, which also stores the combined table.
 """
 
 from __future__ import annotations
@@ -24,41 +24,82 @@ from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
 from meterline.operators.loads import matching_paths, write_table
-from meterline.operators.scan import event_intervals, merge_sessions, session_intervals
+from meterline.operators.scan import event_intervals, session_intervals
 from meterline.streaming.windows import merge_global_sessions
 
 
+MERGE_EVERY = 32  # batches
+
+
 class BatchFolders:
-    """The finished micro-batches of one stream under ``path``."""
+    """The finished micro-batches of one stream under ``path``.
+
+    Every ``MERGE_EVERY`` batches the sinks store their table as it then is.
+    A read opens the newest of these and the batches after it, so it costs the
+    same however many batches there have been. Older folders are not read any
+    more, and may be deleted while no read runs.
+    """
 
     def __init__(self, path: str, schema: StructType):
         self.path, self.schema = path, schema
 
-    def _finished(self, spark: SparkSession) -> list[str]:
-        """One finished folder per batch."""
-        attempts = [p.rsplit("/", 1)[0] for p in matching_paths(spark, f"{self.path}/batch_id=*/attempt=*/_SUCCESS")]
-        return list({attempt.rsplit("/", 1)[0]: attempt for attempt in attempts}.values())
+    def _finished(self, spark: SparkSession, name: str) -> str | None:
+        """One finished attempt at the batch or merge ``name``."""
+        found = matching_paths(spark, f"{self.path}/{name}/attempt=*/_SUCCESS")
+        return found[0].rsplit("/", 1)[0] if found else None
+
+    def _add(self, rows: DataFrame, name: str) -> None:
+        write_table(rows, f"{self.path}/{name}/attempt={uuid.uuid4().hex}", mode="error")
 
     def add(self, rows: DataFrame, batch_id: int) -> None:
-        write_table(rows, f"{self.path}/batch_id={batch_id}/attempt={uuid.uuid4().hex}", mode="error")
+        self._add(rows, f"batch_id={batch_id}")
+
+    def add_merged(self, table: DataFrame, batch_id: int) -> None:
+        """Store the whole table as it is after ``batch_id``."""
+        self._add(table, f"merged={batch_id}")
 
     def read(self, spark: SparkSession) -> DataFrame:
-        """Rows of all finished batches with their ``batch_id``; no rows before the first one."""
+        """The newest merged table and all finished batches after it, with ``batch_id``; no rows before the first."""
+        names = [path.rsplit("/", 1)[1].split("=") for path in matching_paths(spark, f"{self.path}/*=*")]
+        numbers = {kind: sorted((int(n) for k, n in names if k == kind), reverse=True) for kind in ("merged", "batch_id")}
+        merged = next(((n, f) for n in numbers["merged"] if (f := self._finished(spark, f"merged={n}"))), (-1, None))
+        folders = [f for n in numbers["batch_id"] if n > merged[0] and (f := self._finished(spark, f"batch_id={n}"))]
         with_batch = StructType(self.schema.fields + StructType.fromDDL("batch_id bigint, attempt string").fields)
-        folders = self._finished(spark)
-        if not folders:
-            return spark.createDataFrame([], with_batch).drop("attempt")
-        return spark.read.schema(with_batch).option("basePath", self.path).parquet(*folders).drop("attempt")
+        if folders:
+            rows = spark.read.schema(with_batch).option("basePath", self.path).parquet(*folders)
+        else:
+            rows = spark.createDataFrame([], with_batch)
+        if merged[1]:
+            table = spark.read.schema(self.schema).parquet(merged[1])
+            rows = rows.drop("attempt").unionByName(table.withColumn("batch_id", F.lit(merged[0]).cast("bigint")))
+        return rows.drop("attempt")
 
 
-class UpsertSink:
-    """``foreachBatch`` target: rows replace earlier rows with the same key (NULL equals NULL)."""
+class BatchSink:
+    """A ``foreachBatch`` target that stores what each batch adds, and now and then its whole table."""
 
-    def __init__(self, path: str, keys: Sequence[str], schema: StructType):
-        self.keys, self.batches = list(keys), BatchFolders(path, schema)
+    def __init__(self, path: str, schema: StructType):
+        self.batches = BatchFolders(path, schema)
+
+    def added(self, batch: DataFrame) -> DataFrame:
+        """What a batch adds to the table."""
+        return batch
 
     def __call__(self, batch: DataFrame, batch_id: int) -> None:
-        self.batches.add(batch, batch_id)
+        self.batches.add(self.added(batch), batch_id)
+        if (batch_id + 1) % MERGE_EVERY == 0:
+            self.batches.add_merged(self.read(batch.sparkSession), batch_id)
+
+    def read(self, spark: SparkSession) -> DataFrame:
+        raise NotImplementedError
+
+
+class UpsertSink(BatchSink):
+    """Rows replace earlier rows with the same key (NULL equals NULL)."""
+
+    def __init__(self, path: str, keys: Sequence[str], schema: StructType):
+        super().__init__(path, schema)
+        self.keys = list(keys)
 
     def read(self, spark: SparkSession) -> DataFrame:
         columns = self.batches.schema.names
@@ -68,7 +109,7 @@ class UpsertSink:
 
 
 class LatestSink(UpsertSink):
-    """``foreachBatch`` target for complete mode: each batch is the whole result."""
+    """For complete mode: each batch is the whole result."""
 
     def __init__(self, path: str, schema: StructType):
         super().__init__(path, [], schema)
@@ -78,37 +119,40 @@ class LatestSink(UpsertSink):
         return stored.filter(F.col("batch_id") == stored.select(F.max("batch_id")).scalar()).drop("batch_id")
 
 
-class SessionSink:
-    """``foreachBatch`` target for raw events, kept as the sessions inside each batch.
+class SessionSink(BatchSink):
+    """Takes raw events and keeps sessions over all keys, with events per key, as found inside each batch.
 
     Merging the sessions of all batches gives the sessions of all events,
     in whatever order the events came.
     """
 
-    def __init__(self, path: str, key: str, key_type: str, gap_seconds: int, across_keys: bool = False,
-                 event_time: str = "event_timestamp"):
-        schema = StructType.fromDDL("window_start timestamp_ntz, window_end timestamp_ntz, "
-                                    f"`{key}` {key_type}, num_trips bigint")
-        self.batches = BatchFolders(path, schema)
-        self.key, self.gap, self.across_keys, self.event_time = key, gap_seconds, across_keys, event_time
+    def __init__(self, path: str, key: str, key_type: str, gap_seconds: int, event_time: str = "event_timestamp"):
+        super().__init__(path, StructType.fromDDL("window_start timestamp_ntz, window_end timestamp_ntz, "
+                                                  f"`{key}` {key_type}, num_trips bigint"))
+        self.key, self.gap, self.event_time = key, gap_seconds, event_time
 
-    def _merge(self, intervals: DataFrame) -> DataFrame:
-        if self.across_keys:
-            return merge_global_sessions(intervals, self.key, self.gap)
-        return merge_sessions(intervals, [self.key], self.gap)
-
-    def __call__(self, batch: DataFrame, batch_id: int) -> None:
-        self.batches.add(self._merge(event_intervals(batch, [self.key], self.event_time)), batch_id)
+    def added(self, batch: DataFrame) -> DataFrame:
+        return merge_global_sessions(event_intervals(batch, [self.key], self.event_time), self.key, self.gap)
 
     def read(self, spark: SparkSession) -> DataFrame:
-        return self._merge(session_intervals(self.batches.read(spark), [self.key], self.gap))
+        stored = session_intervals(self.batches.read(spark), [self.key], self.gap)
+        return merge_global_sessions(stored, self.key, self.gap)
+
 
+def drain(stream: DataFrame, sink: BatchSink, checkpoint: str, output_mode: str = "update") -> dict[int, int]:
+    """Run ``stream`` into ``sink`` until the source is drained.
 
-def drain(stream: DataFrame, sink, checkpoint: str, output_mode: str = "update") -> None:
-    """Run ``stream`` into a ``foreachBatch`` sink until the source is drained."""
+    Returns for each batch how many rows its stateful steps dropped because
+    the watermark had passed them, as the stream reports it.
+    """
     query = (stream.writeStream.outputMode(output_mode).foreachBatch(sink)
              .option("checkpointLocation", checkpoint).trigger(availableNow=True).start())
-    query.awaitTermination()
+    dropped, done = {}, False
+    while not done:  # the stream keeps only its last reports
+        done = query.awaitTermination(1)
+        dropped |= {report["batchId"]: sum(step["numRowsDroppedByWatermark"] for step in report["stateOperators"])
+                    for report in query.recentProgress}
+    return dropped
 
 
 def drain_to_files(stream: DataFrame, path: str, checkpoint: str) -> DataFrame:

@@ -2,16 +2,19 @@
 
 Tumbling windows use Spark's watermarked streaming aggregation: a row
 whose window has already closed is dropped by the engine, and update mode
-emits every changed window each micro-batch. Sessions are merged in
-``sinks.SessionSink`` from a stateless stream, so a session is stored as
-soon as its events arrive and grows as more come.
+emits every changed window each micro-batch. Sessions per key are kept in
+streaming state by ``sessions.changed_sessions``; those over all keys are
+merged by ``sinks.SessionSink``.
 """
 
 from __future__ import annotations
 
+from collections.abc import Sequence
+
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from meterline.operators.relational import lookup_join
 from meterline.operators.scan import merge_intervals, sessions
 
 EVENT_TIME = "event_timestamp"
@@ -47,6 +50,35 @@ def tumbling_sum(events: DataFrame, col: str, out: str, size: str = "1 hour",
                     F.col("w.end").cast("timestamp_ntz").alias("window_end"), out))
 
 
+def counts_of_single_rows(events: DataFrame, row_id: Sequence[str], size: str = "5 minutes",
+                          key: str = "PULocationID", delay: str = "5 seconds") -> DataFrame:
+    """As ``tumbling_counts``, but rows pass the watermark one by one.
+
+    A windowed count combines rows before it compares them with the
+    watermark, so the stream reports groups and not rows as dropped. Telling
+    rows apart by ``row_id`` within their window first makes that number exact.
+    """
+    df = watermarked(events, delay).withColumn("w", F.window("__event_time", size))
+    return (df.dropDuplicates(["w", *row_id]).groupBy("w", key).agg(F.count(F.lit(1)).alias("num_trips"))
+            .select(F.col("w.start").cast("timestamp_ntz").alias("window_start"), key, "num_trips"))
+
+
+def revenue_per_place(rides: DataFrame, places: DataFrame, on: str, place: str, size: str = "1 hour",
+                      delay: str = "1 hour") -> DataFrame:
+    """Rides and revenue per window and ``place``, the name that ``places`` gives to ``on`` (NULL if none).
+
+    A message sent again has the same ``message_id`` and counts once. Its id
+    stays in the state until the watermark passes its time; after that a
+    repeat is late and dropped like any late ride. NULL and NaN amounts are
+    skipped.
+    """
+    once = watermarked(rides, delay).dropDuplicates(["message_id", "__event_time"])
+    return (lookup_join(once, places, on)
+            .groupBy(F.window("__event_time", size).alias("w"), place)
+            .agg(F.count(F.lit(1)).alias("num_rides"), F.sum(_finite("total_amount")).alias("revenue"))
+            .select(F.col("w.start").cast("timestamp_ntz").alias("window_start"), place, "num_rides", "revenue"))
+
+
 def keyed_sessions(events: DataFrame, key: str = "PULocationID", gap_seconds: int = 300) -> DataFrame:
     """Batch sessions per key (NULL is its own key)."""
     return sessions(events, [key], EVENT_TIME, gap_seconds)

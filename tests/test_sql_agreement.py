@@ -33,6 +33,7 @@ JOBS_WITH_SQL = [
     (streams.stream_hourly_tips, streams.STREAM_HOURLY_TIPS_SQL),
     (streams.stream_session_by_location, streams.STREAM_SESSION_BY_LOCATION_SQL),
     (streams.stream_session_global, streams.STREAM_SESSION_GLOBAL_SQL),
+    (streams.stream_borough_revenue, streams.STREAM_BOROUGH_REVENUE_SQL),
     (streams.stream_running_counts, streams.STREAM_RUNNING_COUNTS_SQL),
     (streams.stream_late_rows, streams.STREAM_LATE_ROWS_SQL),
     (streams.stream_with_origin, streams.STREAM_WITH_ORIGIN_SQL),
