@@ -51,14 +51,17 @@ def interval_quality_checks(spark: SparkSession, data_dir: str, start: str = STA
                             end: str = END) -> DataFrame:
     """Every declared check of the interval run, in run order, one row each.
 
-    A failing check stops the run: the steps after it are not built.
+    A failing check stops the run: the steps after it are not built, and the
+    report ends with the checks made so far.
     """
     t = TaxiTables(spark, data_dir)
     checks = iv.lookup_checks(t.payments)
-    quality.require_passed(checks)
+    if quality.failed(checks):
+        return quality.report(checks)
     table = materialize_table(staged(t, start, end), work_dir(spark, "staging_trips"))
     checks += iv.staging_checks(table)
-    quality.require_passed(checks)
+    if quality.failed(checks):
+        return quality.report(checks)
     report = iv.daily_report(table, start, end)
     checks += iv.report_checks(report)
     return quality.report(checks)

@@ -114,7 +114,7 @@ def stream_session_global(spark: SparkSession, data_dir: str, out: str | None =
     """Sessions over the whole stream (5-minute gap), trips per location inside each."""
     events = msg.green_events(topic_stream(TaxiTables(spark, data_dir), [msg.GREEN_TOPIC]))
     out = out or work_dir(spark, "sessions_global")
-    sink = SessionSink(out, "PULocationID", "int", 300)
+    sink = SessionSink(out, "PULocationID", "int", 300, across_keys=True)
     drain(events.select("event_timestamp", "PULocationID"), sink, f"{out}_checkpoint", "append")
     return sink.read(spark)
 

@@ -2,6 +2,8 @@
 
 from __future__ import annotations
 
+import uuid
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -102,11 +104,11 @@ def distinct_vendors_in_range(spark: SparkSession, data_dir: str, first: str = "
     return vendors_between(cluster_trips_by_vendor(spark, data_dir, table), "dropoff_date", first, last)
 
 
-def external_trip_table(spark: SparkSession, data_dir: str) -> DataFrame:
-    """The yellow trip files registered in place as ``taxi_raw.yellow_trips_external``."""
+def external_trip_table(spark: SparkSession, data_dir: str, pattern: str = "*.parquet") -> DataFrame:
+    """The yellow trip files that fit ``pattern``, registered in place as ``taxi_raw.yellow_trips_external``."""
     spark.sql("CREATE DATABASE IF NOT EXISTS taxi_raw")
     return layout.register_external(spark, "taxi_raw.yellow_trips_external",
-                                    TaxiTables(spark, data_dir).path("yellow_trips"))
+                                    TaxiTables(spark, data_dir).path("yellow_trips"), pattern)
 
 
 def rewrite_into_files(spark: SparkSession, data_dir: str, file_name: str = "yellow_tripdata_2021-11.csv",
@@ -208,26 +210,28 @@ def delete_insert(spark: SparkSession, data_dir: str) -> DataFrame:
         target_path)
 
 
+def trips_by_day(t: TaxiTables) -> str:
+    """All yellow trips as a new stored table partitioned by pickup day; returns its name."""
+    t.spark.sql("CREATE DATABASE IF NOT EXISTS taxi_loads")
+    name = f"taxi_loads.yellow_by_day_{uuid.uuid4().hex[:12]}"
+    rows = layout.with_day(t.yellow, "tpep_pickup_datetime", "pickup_date")
+    (rows.repartitionByRange(layout.write_tasks(rows), "pickup_date", "tpep_pickup_datetime")
+     .write.partitionBy("pickup_date").saveAsTable(name))
+    return name
+
+
 def replace_interval(spark: SparkSession, data_dir: str, file_name: str = "yellow_tripdata_2020-04.csv",
-                     start: str = "2020-03-01", end: str = "2020-04-01") -> DataFrame:
-    """All yellow trips as the target; ``[start, end)`` replaced by that range of the April file.
+                     start: str = "2020-03-01", end: str = "2020-04-01", table: str | None = None) -> DataFrame:
+    """``[start, end)`` of the trip table replaced, in place, by that range of one monthly file.
 
-    The target is partitioned by pickup day. Days outside the range are
-    taken over as they are: the result is those days beside the new ones.
+    ``table`` names a stored table partitioned by ``pickup_date``; without it
+    one is made of all yellow trips.
     """
     t = TaxiTables(spark, data_dir)
-    path = work_dir(spark, "yellow_replace_interval")
-    layout.write_partitioned(t.yellow, f"{path}/before", "tpep_pickup_datetime", "pickup_date")
-    target = spark.read.parquet(f"{path}/before")
-    lo = F.to_date(F.lit(start))
-    hi = F.to_date(F.lit(end).cast("timestamp_ntz") - F.expr("INTERVAL 1 MICROSECOND"))
-    touched = F.coalesce(F.col("pickup_date").between(lo, hi), F.lit(False))
-    columns = t.yellow.columns
-    batch = t.yellow.filter(F.col("filename") == file_name)
-    fresh = loads.replace_interval(target.filter(touched).select(*columns), batch, "tpep_pickup_datetime", start, end)
-    layout.write_partitioned(fresh, f"{path}/replaced", "tpep_pickup_datetime", "pickup_date")
-    replaced = spark.read.schema(target.schema).parquet(f"{path}/replaced")
-    return target.filter(~touched).unionByName(replaced).select(*columns)
+    table = table or trips_by_day(t)
+    loads.replace_days(table, t.yellow.filter(F.col("filename") == file_name), "tpep_pickup_datetime", "pickup_date",
+                       start, end)
+    return spark.table(table).select(*t.yellow.columns)
 
 
 def load_append(spark: SparkSession, data_dir: str, again: str = "yellow_tripdata_2020-01.csv") -> DataFrame:
@@ -239,20 +243,22 @@ def load_append(spark: SparkSession, data_dir: str, again: str = "yellow_tripdat
     return spark.read.parquet(path)
 
 
-def load_replace(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Monthly files loaded into a table that each load empties first.
+def load_replace(spark: SparkSession, data_dir: str, table: str | None = None) -> DataFrame:
+    """Monthly files loaded into a table that each load empties first, its schema kept.
 
-    Only the last month remains after loads in month order, so only that
-    file is written. The table keeps its declared schema.
+    Each load replaces the one before, so of the files between the first and
+    the last nothing would stay, and they are not written. ``table`` names the
+    table, which is created where absent; without it a new one is made.
     """
     t = TaxiTables(spark, data_dir)
-    path = work_dir(spark, "yellow_replace")
-    last = t.trips("yellow", ["filename"]).select(F.max("filename")).scalar()
     spark.sql("CREATE DATABASE IF NOT EXISTS taxi_loads")
-    name = f"taxi_loads.{path.rsplit('/', 1)[-1].replace('-', '_')}"
-    spark.createDataFrame([], t.yellow.schema).write.option("path", path).saveAsTable(name)
-    t.yellow.filter(F.col("filename") == last).write.insertInto(name, overwrite=True)
-    return spark.table(name)
+    table = table or f"taxi_loads.yellow_replace_{uuid.uuid4().hex[:12]}"
+    if not spark.catalog.tableExists(table):
+        spark.createDataFrame([], t.yellow.schema).write.saveAsTable(table)
+    names = t.trips("yellow", ["filename"])
+    for pick in (F.min, F.max):
+        t.yellow.filter(F.col("filename") == names.select(pick("filename")).scalar()).write.insertInto(table, overwrite=True)
+    return spark.table(table)
 
 
 # ---- reference SQL (DuckDB, source tables as views) stating what each job returns ----

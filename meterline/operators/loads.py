@@ -136,6 +136,27 @@ def replace_interval(target: DataFrame, batch: DataFrame, ts: str, start, end) -
     return kept.unionByName(batch.filter(inside))
 
 
+def replace_days(table: str, batch: DataFrame, ts: str, day: str, start, end) -> None:
+    """Replace ``[start, end)`` of a stored table, partitioned by ``day`` of ``ts``, by the batch's rows in it.
+
+    Only the days in the range are read and written. A day left without rows
+    loses its partition; files of all other days stay as they are.
+    """
+    spark = batch.sparkSession
+    lo = F.to_date(F.lit(start))
+    hi = F.to_date(F.lit(end).cast("timestamp_ntz") - F.expr("INTERVAL 1 MICROSECOND"))
+    old = spark.table(table).filter(F.col(day).between(lo, hi))
+    fresh = stable(replace_interval(old.drop(day), batch, ts, start, end).withColumn(day, F.to_date(ts)))
+    before, after = ({r[0] for r in rows.select(day).distinct().collect()} for rows in (old, fresh))
+    location = spark.sql(f"DESCRIBE EXTENDED {table}").filter("col_name = 'Location'").first()["data_type"]
+    write_table(fresh.repartitionByRange(day, ts), location, partition_by=[day], dynamic=True)
+    for change, days in (("ADD", after - before), ("DROP", before - after)):
+        if days:
+            joint = " " if change == "ADD" else ", "
+            spark.sql(f"ALTER TABLE {table} {change} " + joint.join(f"PARTITION ({day} = DATE '{d}')" for d in sorted(days)))
+    spark.catalog.refreshTable(table)
+
+
 def filter_after_max(df: DataFrame, other: DataFrame, ts: str) -> DataFrame:
     """Rows of ``df`` strictly after the latest ``ts`` of ``other``.
 

@@ -173,10 +173,15 @@ def report(summaries: Sequence[DataFrame]) -> DataFrame:
     return reduce(DataFrame.unionByName, summaries)
 
 
+def failed(summaries: Sequence[DataFrame]) -> bool:
+    """Whether any of the checks fails."""
+    return not report(summaries).filter("status = 'fail'").isEmpty()
+
+
 def require_passed(summaries: Sequence[DataFrame]) -> DataFrame:
     """Run the checks; raise when any fails. Returns the report."""
     rep = report(summaries)
-    failed = [r for r in rep.collect() if r["status"] == "fail"]
-    if failed:
-        raise CheckFailed("; ".join(f"{r['check_name']}: {r['failures']} failures" for r in failed))
+    broken = [r for r in rep.collect() if r["status"] == "fail"]
+    if broken:
+        raise CheckFailed("; ".join(f"{r['check_name']}: {r['failures']} failures" for r in broken))
     return rep

@@ -24,7 +24,7 @@ from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
 from meterline.operators.loads import matching_paths, write_table
-from meterline.operators.scan import event_intervals, session_intervals
+from meterline.operators.scan import event_intervals, merge_sessions, session_intervals
 from meterline.streaming.windows import merge_global_sessions
 
 
@@ -120,23 +120,28 @@ class LatestSink(UpsertSink):
 
 
 class SessionSink(BatchSink):
-    """Takes raw events and keeps sessions over all keys, with events per key, as found inside each batch.
+    """Takes raw events and keeps the sessions inside each batch, per key or over all keys.
 
     Merging the sessions of all batches gives the sessions of all events,
     in whatever order the events came.
     """
 
-    def __init__(self, path: str, key: str, key_type: str, gap_seconds: int, event_time: str = "event_timestamp"):
+    def __init__(self, path: str, key: str, key_type: str, gap_seconds: int, across_keys: bool = False,
+                 event_time: str = "event_timestamp"):
         super().__init__(path, StructType.fromDDL("window_start timestamp_ntz, window_end timestamp_ntz, "
                                                   f"`{key}` {key_type}, num_trips bigint"))
-        self.key, self.gap, self.event_time = key, gap_seconds, event_time
+        self.key, self.gap, self.across_keys, self.event_time = key, gap_seconds, across_keys, event_time
+
+    def _merge(self, intervals: DataFrame) -> DataFrame:
+        if self.across_keys:
+            return merge_global_sessions(intervals, self.key, self.gap)
+        return merge_sessions(intervals, [self.key], self.gap)
 
     def added(self, batch: DataFrame) -> DataFrame:
-        return merge_global_sessions(event_intervals(batch, [self.key], self.event_time), self.key, self.gap)
+        return self._merge(event_intervals(batch, [self.key], self.event_time))
 
     def read(self, spark: SparkSession) -> DataFrame:
-        stored = session_intervals(self.batches.read(spark), [self.key], self.gap)
-        return merge_global_sessions(stored, self.key, self.gap)
+        return self._merge(session_intervals(self.batches.read(spark), [self.key], self.gap))
 
 
 def drain(stream: DataFrame, sink: BatchSink, checkpoint: str, output_mode: str = "update") -> dict[int, int]:
