@@ -6,11 +6,17 @@ Parquet scan reads only the columns a job uses.
 
 from __future__ import annotations
 
-from collections.abc import Sequence
+import json
+import re
+from collections.abc import Iterator, Sequence
 
+import pandas as pd
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
+from meterline.operators.relational import union_by_name
+
 
 def table_path(data_dir: str, name: str) -> str:
     """Path of the Parquet table ``name`` inside a data folder."""
@@ -30,19 +36,48 @@ def read_table(spark: SparkSession, data_dir: str, name: str,
     return scan_parquet(spark, table_path(data_dir, name), columns)
 
 
-def scan_parquet_by_name(spark: SparkSession, paths: Sequence[str]) -> DataFrame:
-    """Read files whose schemas drift, aligning columns by name.
+def file_schemas(spark: SparkSession, paths: Sequence[str]) -> dict[str, list[str]]:
+    """Paths of Parquet files by their schema (as JSON), each in the given order.
 
-    Files are grouped by schema; each group is one scan, and the groups are
-    stacked by name with missing columns NULL and numeric types widened.
+    The executors read the files' footers; only names and schemas come back.
     """
-    from meterline.operators.relational import union_by_name
-
+    def footers(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
+        import pyarrow.parquet as pq
+        from pyarrow import fs
+        from pyspark.sql.pandas.types import from_arrow_schema
+
+        for batch in batches:
+            schemas = []
+            for path in batch["path"]:
+                system, inside = fs.FileSystem.from_uri(path)
+                with system.open_input_file(inside) as file:
+                    schemas.append(from_arrow_schema(pq.read_schema(file).remove_metadata(), True).json())
+            yield batch.assign(schema=schemas)
+
+    # Hadoop writes local paths as file:/x, Arrow reads file:///x.
+    listed = [(i, re.sub("^file:/+", "file:///", path)) for i, path in enumerate(paths)]
+    tasks = min(len(listed), spark.sparkContext.defaultParallelism) or 1
+    found = (spark.createDataFrame(listed, "id long, path string").repartition(tasks)
+             .mapInPandas(footers, "id long, path string, schema string").orderBy("id").collect())
     groups: dict[str, list[str]] = {}
-    for p in paths:
-        schema = spark.read.parquet(p).schema
-        groups.setdefault(schema.json(), []).append(p)
-    return union_by_name([spark.read.parquet(*ps) for ps in groups.values()])
+    for row in found:
+        groups.setdefault(row["schema"], []).append(paths[row["id"]])
+    return groups
+
+
+def scan_parquet_by_name(spark: SparkSession, paths: Sequence[str], names: Sequence[str] = ()) -> DataFrame:
+    """Read files whose schemas drift as one table, columns matched by name in any case and order.
+
+    Files of one schema are one scan. A column that a file lacks is NULL in its
+    rows, and one whose type differs takes the wider type. Columns in ``names``
+    come first, spelled as there; all others follow as first met.
+    """
+    rows = union_by_name([spark.read.schema(StructType.fromJson(json.loads(schema))).parquet(*group)
+                          for schema, group in file_schemas(spark, paths).items()])
+    known = {name.lower(): name for name in names}
+    found = {column.lower(): column for column in rows.columns}
+    return rows.select(*[F.col(found[low]).alias(name) for low, name in known.items() if low in found],
+                       *[column for low, column in found.items() if low not in known])
 
 
 def scan_csv_inferred(spark: SparkSession, paths: str | Sequence[str]) -> DataFrame:

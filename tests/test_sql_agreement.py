@@ -9,7 +9,7 @@ from __future__ import annotations
 
 import pytest
 
-from meterline.jobs import api, interval, streams, trips, warehouse
+from meterline.jobs import api, interval, reports, streams, trips, warehouse
 from tests import sql_compare
 
 JOBS_WITH_SQL = [
@@ -75,6 +75,15 @@ JOBS_WITH_SQL = [
     (warehouse.warehouse_build, warehouse.WAREHOUSE_BUILD_SQL),
     (warehouse.zone_revenue_ranking, warehouse.ZONE_REVENUE_RANKING_SQL),
     (warehouse.monthly_trip_total, warehouse.MONTHLY_TRIP_TOTAL_SQL),
+    (reports.file_column_profile, reports.FILE_COLUMN_PROFILE_SQL),
+    (reports.late_arrival_share, reports.LATE_ARRIVAL_SHARE_SQL),
+    (reports.vendor_monthly_revenue, reports.VENDOR_MONTHLY_REVENUE_SQL),
+    (reports.zone_revenue_year_on_year, reports.ZONE_REVENUE_YEAR_ON_YEAR_SQL),
+    (reports.trip_quarantine, reports.TRIP_QUARANTINE_SQL),
+    (reports.trip_count_reconciliation, reports.TRIP_COUNT_RECONCILIATION_SQL),
+    (reports.revenue_restatements, reports.REVENUE_RESTATEMENTS_SQL),
+    (reports.route_travel_times, reports.ROUTE_TRAVEL_TIMES_SQL),
+    (reports.peak_trips_under_way, reports.PEAK_TRIPS_UNDER_WAY_SQL),
     (trips.check_not_null, trips.CHECK_NOT_NULL_SQL),
     (trips.check_unique, warehouse.CHECK_UNIQUE_SQL),
     (trips.check_accepted_values, trips.CHECK_ACCEPTED_VALUES_SQL),
