@@ -2,14 +2,16 @@
 
 The lexicon holds the terms whose inverse document frequency lies in a
 chosen band: neither the words of most documents nor those of hardly any.
-A text is reduced to its distinct lexicon terms in sorted order, and one
-hash is taken per randomised lexicon subset. Texts that share most terms
-agree in many of the hashes, equal texts in all.
+A text is reduced to its distinct lexicon terms in sorted order. For each of
+several fixed random subsets of the lexicon, all of its terms in the subset
+are hashed together. Texts that share most terms agree in many of the hashes,
+equal texts in all.
 
-Each random pattern defines nested subsets of the lexicon, halving in size.
-A text is hashed over the smallest of them in which it still has terms, so
-short and long texts alike put only a few terms into one hash, and an edit
-leaves the other hashes alone.
+A hash survives an edit only if no changed term lies in its subset, so the
+subsets must be small for long texts and large for short ones. They come in
+sizes from the whole lexicon downwards, each half of the one before. A text
+uses the two sizes that put about one term into a subset; texts of up to twice
+its length share one of these at least.
 
 Terms are hashed into a fixed number of places, so the lexicon is a bit set
 of fixed size whatever the number of documents.
@@ -24,8 +26,8 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 PLACE_BITS = 20
-TERM_BITS = 62
-PATTERNS = 16
+TERM_BITS = 61
+SUBSETS = 16  # of each size
 # Band of inverse document frequencies: terms in 5% of all documents down to 0.1%.
 LOWEST_IDF = math.log(20)
 HIGHEST_IDF = math.log(1000)
@@ -77,27 +79,39 @@ def with_terms(texts: DataFrame, known: str, text: str, name: str) -> DataFrame:
 
 
 def subset_hashes(terms: Column) -> Column:
-    """One hash per random pattern over the terms in the smallest lexicon subset that has any.
+    """A hash of the terms in each lexicon subset of the text's two sizes.
 
-    A subset holds the terms whose hash begins as the pattern does, up to some bit.
+    Subsets of size ``2 ** -n`` hold the terms whose hashes begin with the n
+    bits of a random pattern. Sizes with even n come first, then those with odd
+    n. Where a text has no term in a subset, the one of twice the size around
+    it is used, and if that has none either, all terms.
     """
     draw = random.Random(1)
-    patterns = F.split(F.lit(",".join(str(draw.getrandbits(TERM_BITS)) for _ in range(PATTERNS))), ",")
+    fewer = F.floor(F.log2(F.greatest(F.size(terms), F.lit(1)))).cast("int")
+    nothing = F.xxhash64(F.array().cast("array<bigint>"))
 
-    def hashed(pattern: Column) -> Column:
-        nearest = F.array_min(F.transform(terms, lambda t: t.bitwiseXOR(pattern)))
-        # Past the highest bit in which the nearest term differs from the pattern.
-        limit = F.pow(F.lit(2.0), F.length(F.bin(nearest))).cast("long")
-        return F.get(F.transform(F.array(limit), lambda most: F.xxhash64(
-            F.filter(terms, lambda t: t.bitwiseXOR(pattern) < most))), F.lit(0))
+    def inside(pattern: Column, free: Column) -> Column:
+        return F.xxhash64(F.filter(terms, lambda t: t.bitwiseXOR(pattern) < free))
 
-    return F.transform(patterns.cast("array<bigint>"), hashed)
+    def of_size(halvings: Column) -> Column:
+        patterns = F.split(F.lit(",".join(str(draw.getrandbits(TERM_BITS)) for _ in range(SUBSETS))), ",").cast("array<bigint>")
+        # Terms of the subset differ from the pattern by less than this.
+        free = F.call_function("shiftleft", F.lit(1).cast("long"), TERM_BITS - halvings)
+
+        def hashed(pattern: Column, most: Column) -> Column:
+            return F.get(F.transform(F.array(inside(pattern, most)), lambda h: F.when(
+                h == nothing, inside(pattern, most + most)).otherwise(h)), F.lit(0))
+
+        return F.get(F.transform(F.array(free), lambda most: F.transform(patterns, lambda p: hashed(p, most))), F.lit(0))
+
+    return F.transform(F.concat(of_size(fewer + fewer % 2), of_size(fewer + 1 - fewer % 2)),
+                       lambda h: F.when(h == nothing, F.xxhash64(terms)).otherwise(h))
 
 
 def likeness(a: Column, b: Column) -> Column:
     """Share of equal hashes of two fingerprints, from 0 to 1."""
-    equal = [(F.get(a, F.lit(i)) == F.get(b, F.lit(i))).cast("int") for i in range(PATTERNS)]
-    return sum(equal[1:], equal[0]) / float(PATTERNS)
+    equal = [(F.get(a, F.lit(i)) == F.get(b, F.lit(i))).cast("int") for i in range(2 * SUBSETS)]
+    return sum(equal[1:], equal[0]) / float(2 * SUBSETS)
 
 
 def as_text(hashes: Column) -> Column:

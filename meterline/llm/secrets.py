@@ -45,6 +45,8 @@ UUID = re.compile(r"(?<![0-9A-Za-z])[0-9a-fA-F]{8}(-[0-9a-fA-F]{4}){3}-[0-9a-fA-
 # A word of three letters or more, one of them a vowel, with a few digits before or after it.
 NUMBERED = re.compile(r"[0-9]{0,4}(?=[A-Za-z]{3})(?=[A-Za-z]*[AEIOUYaeiouy])([a-z]*([A-Z][a-z]+)*|[A-Z]+)[0-9]{0,4}")
 SEGMENT = re.compile(r"[0-9A-Za-z]+")
+CASED = re.compile(r"[A-Z]+(?![a-z])|[A-Z]?[a-z]+")  # a word in a name such as readHTTPBody
+NO_VOWEL = re.compile(r"[^AEIOUYaeiouy]{9}")
 SHORT = 4  # letters and digits mix in ordinary codes of up to so many characters
 
 # n * log2(n) for every count a window can hold.
@@ -65,6 +67,14 @@ def highest_entropy(run: str, window: int = WINDOW) -> float:
     return math.log2(window) - best / window
 
 
+def is_wordlike(letters: str) -> bool:
+    """Whether letters can be words written together: capitals are rare or come in groups, vowels are near.
+
+    Anything shorter than a window passes.
+    """
+    return len(letters) < WINDOW or (len(letters) >= 3.5 * len(CASED.findall(letters)) and not NO_VOWEL.search(letters))
+
+
 def is_public(run: str) -> bool:
     """Whether ``run`` is a documented sample key, or words, numbers and at most one UUID joined by signs.
 
@@ -77,6 +87,8 @@ def is_public(run: str) -> bool:
     words = codes = 0
     for part in SEGMENT.findall(UUID.sub("", run, count=1)):
         if part.isalpha():
+            if not is_wordlike(part):
+                return False
             words += len(part)
         elif part.isdigit():
             continue
@@ -125,11 +137,14 @@ def secret_spans(text: str) -> list[tuple[int, int, str]]:
         taken = [(s, e) for s, e in known[passed:bisect_left(known, (last,))] if first < e]
         parts = [(s, e) for s, e in outside(first, last, taken) if not is_public(text[s:e])]
         for pattern, least in CLASSES:
-            found = [m.span() for part in parts for m in pattern.finditer(text, *part)
-                     if not is_public(m[0]) and highest_entropy(m[0]) >= least]
-            taken += found
-            parts = [rest for part in parts for rest in outside(*part, found)]
-            spans += [(s, e, "entropy") for s, e in found]
+            rest = []
+            for part in parts:
+                found = [m.span() for m in pattern.finditer(text, *part)
+                         if not is_public(m[0]) and highest_entropy(m[0]) >= least]
+                taken += found
+                rest += outside(*part, found)
+                spans += [(s, e, "entropy") for s, e in found]
+            parts = rest
         if taken:
             spans += [(s, e, "entropy") for s, e in parts if is_remainder(text[s:e])]
     return sorted(spans, key=lambda s: (s[0], KINDS.index(s[2])))

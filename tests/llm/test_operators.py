@@ -8,6 +8,7 @@ from __future__ import annotations
 import os
 import random
 import re
+import time
 
 import numpy as np
 import pytest
@@ -121,6 +122,23 @@ def test_addresses_are_no_secrets():
         assert secrets.redact(f"a {key} b") == "a [secret] b"
 
 
+def test_secrets_of_letters_only():
+    # Made-up keys and tokens.
+    for key in ("kJsQzxWvBnMtRyUpLdfGhjKqwErtZxCv", "xoxb-123456789012-AbQdEfWhIjKlMzOpQrStUvWx", "qzxwvbnmtrkpldfghjkqwrtzxcv"):
+        assert secrets.redact(f"a {key} b") == "a [secret] b"
+    for name in ("getUserAccountSettingsFromServer", "XMLHttpRequestEventTarget", "Donaudampfschifffahrtsgesellschaft",
+                 "MAX_RETRIES_BEFORE_SHUTDOWN", "internationalization/configuration"):
+        assert secrets.secret_spans(name) == []
+
+
+def test_long_run_of_joined_hashes_takes_linear_time():
+    draw = random.Random(5)
+    run = "/".join("".join(draw.choices("0123456789abcdefABCDEF", k=40)) for _ in range(12_000))
+    began = time.monotonic()
+    assert len(secrets.secret_spans(run)) >= 12_000
+    assert time.monotonic() - began < 60
+
+
 def test_window_entropy_equals_counting_each_window():
     draw = random.Random(3)
     run = "".join(draw.choices("abcdef0123", k=200))
@@ -227,6 +245,28 @@ def test_fingerprints_of_equal_and_edited_texts(spark):
     assert alike(0, 2) > 0.4 > 0.2 > alike(0, 3)
 
 
+def test_subset_hashes_equal_brute_force(spark):
+    """One hash for each subset and size: equal exactly when the texts have the same terms in it."""
+    draw = random.Random(6)
+    terms = [sorted(draw.getrandbits(fingerprints.TERM_BITS) for _ in range(n)) for n in (1, 2, 7, 40, 300)]
+    terms += [[*terms[4][:290], *terms[3][:10]]]
+    got = [r[0] for r in spark.createDataFrame([(t,) for t in terms], "terms array<bigint>").select(
+        fingerprints.subset_hashes(F.col("terms"))).collect()]
+    patterns = random.Random(1)
+    patterns = [patterns.getrandbits(fingerprints.TERM_BITS) for _ in range(2 * fingerprints.SUBSETS)]
+    inside = []
+    for own in terms:
+        fewer = len(own).bit_length() - 1
+        sizes = [fewer + fewer % 2] * fingerprints.SUBSETS + [fewer + 1 - fewer % 2] * fingerprints.SUBSETS
+        within = [[[t for t in own if (t ^ p) >> (fingerprints.TERM_BITS - n + wider) == 0] for wider in (0, 1)]
+                  for p, n in zip(patterns, sizes)]
+        inside.append([subset or around or own for subset, around in within])
+    for a, b in ((4, 5), (3, 5), (2, 3), (0, 1)):
+        same = [x == y for x, y in zip(got[a], got[b])]
+        assert same == [sorted(x) == sorted(y) for x, y in zip(inside[a], inside[b])]
+    assert 0 < sum(x == y for x, y in zip(got[4], got[5])) < len(got[4])
+
+
 def test_language_of_held_out_texts(spark):
     words = {"en": "the and with from this that have".split(), "de": "der und mit von dieser nicht haben".split()}
     draw = random.Random(4)
