@@ -91,6 +91,14 @@ def fit_text_model(labelled: DataFrame, texts: int = FIT_TEXTS) -> TextModel:
     return TextModel((*languages, UNDETERMINED), np.log(table / table.sum(axis=0)).astype(np.float32))
 
 
+def model_of_hints() -> TextModel:
+    """A model for corpora without labels: texts tell nothing, so markup, suffix and host decide, if they tell."""
+    languages = (*sorted(set(SUFFIXES.values())), UNDETERMINED)
+    table = np.zeros((PLACES, len(languages)), np.float32)
+    table[:, -1] = 0.001  # decides ties only
+    return TextModel(languages, table)
+
+
 def _hint(found: Column, languages: Sequence[str], right: float) -> list[Column]:
     """Log probability of a hint under each language; nothing is learnt from a missing or unknown one."""
     others = (1 - right) / max(1, len(languages) - 2)
@@ -122,36 +130,48 @@ def _shares(logs: Column) -> Column:
                                                            lambda s: F.transform(e, lambda x: x / s))), F.lit(0))[0]
 
 
-def host_priors(evidence: DataFrame, languages: Sequence[str]) -> DataFrame:
-    """Log share of each language on each host, smoothed by its domain and by all hosts: known_host, prior."""
+def host_counts(evidence: DataFrame, languages: Sequence[str]) -> DataFrame:
+    """How often each language occurs on a host, on its domain and anywhere, a text counting by its own evidence.
+
+    Columns: known_host; arrays on_host, on_domain and anywhere by language; host_texts and domain_texts.
+    """
     n = range(len(languages))
-    summed = [F.sum(F.get("shares", F.lit(i))).alias(f"n{i}") for i in n]
-    hosts = stored(evidence.select("host", _shares(F.col("evidence")).alias("shares")).groupBy("host").agg(*summed),
-                   "host_counts")
-    domain = F.regexp_extract("host", r"([^.]*\.)?[^.]*$", 0)
-    domains = hosts.groupBy(domain.alias("domain")).agg(*[F.sum(f"n{i}").alias(f"d{i}") for i in n])
-    overall = domains.agg(*[F.sum(f"d{i}") for i in n]).first()
-    overall = [(x or 0.0) + 1.0 for x in overall]
-    overall = [x / sum(overall) for x in overall]
-
-    def smoothed(counts: Sequence[str], above: Sequence) -> list[Column]:
-        total = sum((F.col(c) for c in counts[1:]), F.col(counts[0]))
-        return [(F.col(c) + HOST_WEIGHT * share) / (total + HOST_WEIGHT) for c, share in zip(counts, above)]
-
-    by_domain = domains.select("domain", *[c.alias(f"s{i}") for i, c in enumerate(smoothed([f"d{i}" for i in n], overall))])
-    joined = hosts.withColumn("domain", domain).join(by_domain, "domain")
-    logs = [F.log(c) for c in smoothed([f"n{i}" for i in n], [F.col(f"s{i}") for i in n])]
-    return stored(joined.select(F.col("host").alias("known_host"), F.array(*logs).alias("prior")), "host_priors")
-
-
-def with_language(evidence: DataFrame, priors: DataFrame, languages: Sequence[str]) -> DataFrame:
-    """Replace host and evidence by ``language`` and its ``probability``."""
-    shares = _shares(F.zip_with("evidence", "prior", lambda a, b: a + b))
+    shares = evidence.select("host", _shares(F.col("evidence")).alias("shares"))
+    hosts = stored(shares.groupBy("host").agg(
+        F.count("*").alias("texts"), *[F.sum(F.get("shares", F.lit(i))).alias(f"n{i}") for i in n]), "host_counts")
+    hosts = hosts.withColumn("domain", F.regexp_extract("host", r"([^.]*\.)?[^.]*$", 0))
+    domains = hosts.groupBy("domain").agg(F.sum("texts").alias("domain_texts"),
+                                          *[F.sum(f"n{i}").alias(f"d{i}") for i in n])
+    overall = [x or 0.0 for x in domains.agg(*[F.sum(f"d{i}") for i in n]).first()]
+    return stored(hosts.join(domains, "domain").select(
+        F.col("host").alias("known_host"), F.array(*[f"n{i}" for i in n]).alias("on_host"),
+        F.col("texts").alias("host_texts"), F.array(*[f"d{i}" for i in n]).alias("on_domain"), "domain_texts",
+        F.array(*map(F.lit, overall)).alias("anywhere")), "host_priors")
+
+
+def with_language(evidence: DataFrame, counts: DataFrame, languages: Sequence[str]) -> DataFrame:
+    """Replace host and evidence by ``language`` and its ``probability``.
+
+    The prior comes from the other texts only: a text's own evidence is taken
+    out of the counts first, so that it does not count twice.
+    """
+    def others(column: str) -> Column:
+        return F.zip_with(column, "own", lambda count, own: F.greatest(count - own, F.lit(0.0)))
+
+    def smoothed(column: str, texts: str, above: str) -> Column:
+        return F.zip_with(others(column), above, lambda count, share: (count + HOST_WEIGHT * share)
+                          / (F.col(texts) - 1 + HOST_WEIGHT))
+
     names = F.array(*[F.lit(name) for name in languages])
-    return (evidence.join(priors, F.col("host") == F.col("known_host"))
-            .withColumn("evidence", shares).withColumn("probability", F.array_max("evidence"))
+    return (evidence.join(counts, F.col("host") == F.col("known_host"))
+            .withColumn("own", _shares(F.col("evidence")))
+            .withColumn("prior", _shares(F.transform(others("anywhere"), lambda count: F.log(count + 1.0))))
+            .withColumn("prior", smoothed("on_domain", "domain_texts", "prior"))
+            .withColumn("prior", smoothed("on_host", "host_texts", "prior"))
+            .withColumn("evidence", _shares(F.zip_with("evidence", "prior", lambda a, b: a + F.log(b))))
+            .withColumn("probability", F.array_max("evidence"))
             .withColumn("language", F.get(names, (F.array_position("evidence", F.col("probability")) - 1).cast("int")))
-            .drop("host", "known_host", "prior", "evidence"))
+            .drop("host", "evidence", "own", "prior", *counts.columns))
 
 
 def visible_text(html: Column) -> Column:
@@ -162,15 +182,18 @@ def visible_text(html: Column) -> Column:
 def page_languages(spark: SparkSession, sf_dir: str) -> DataFrame:
     """Language of every page and its probability: page_id, language, probability.
 
-    The text model is fitted on labelled documents. NULL or empty pages are
-    undetermined unless host or markup tell; repeated rows are judged each.
+    The text model is fitted on labelled documents; without any, markup, suffix
+    and host decide alone. Pages without letters are undetermined; repeated
+    rows are judged each.
     """
     model = fit_text_model(read_table(spark, sf_dir, "documents", ["doc_id", "text", "lang"]))
+    if model.languages == (UNDETERMINED,):
+        model = model_of_hints()
     pages = read_table(spark, sf_dir, "pages", ["page_id", "url", "html"])
     declared = F.regexp_extract("html", r"(?i)<html[^>]*\slang=[\"']?([a-z]+)", 1)
     evidence = with_evidence(pages, model, visible_text(F.col("html")), declared, host_of(F.col("url")))
     evidence = stored(evidence.select("page_id", "host", "evidence"), "page_evidence")
-    return with_language(evidence, host_priors(evidence, model.languages), model.languages)
+    return with_language(evidence, host_counts(evidence, model.languages), model.languages)
 
 
 def known_language_stage(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
@@ -184,7 +207,6 @@ def known_language_stage(spark: SparkSession, docs: DataFrame, sf_dir: str) -> D
     if model.languages == (UNDETERMINED,):
         return docs.filter(F.col("text").rlike(LETTER))
     rows = docs.select(F.struct(*docs.columns).alias("row"))
-    evidence = with_evidence(rows, model, F.col("row.text"), F.col("row.lang"), F.col("row.source"))
-    priors = host_priors(evidence, model.languages)
-    judged = with_language(evidence, priors, model.languages)
+    evidence = stored(with_evidence(rows, model, F.col("row.text"), F.col("row.lang"), F.col("row.source")), "evidence")
+    judged = with_language(evidence, host_counts(evidence, model.languages), model.languages)
     return judged.filter(F.col("language") != UNDETERMINED).select("row.*")

@@ -11,8 +11,8 @@ distance a fair sample.
 
 Scores are cosines of the original vectors in double precision. Equal
 vectors are searched once and stand for as many ids as a result can hold.
-Lists are split into blocks of rows and queries into parts, so no task holds
-a whole list or all queries of one.
+Lists are split into blocks of rows, and the queries of a much visited list into
+parts, so no task holds a whole list or all queries of one.
 """
 
 from __future__ import annotations
@@ -33,7 +33,7 @@ MOST_LISTS = 4096
 SAMPLE_PER_LIST = 40   # vectors per list that the centres are fitted on
 RECALL = 0.97          # share of the sample's neighbours that the visited lists must hold
 BLOCK_ROWS = 4096
-PART_QUERIES = 4096
+PART_QUERIES = 16384   # queries that one task asks of a block
 COLUMNS = 16
 DOUBT = 2.1            # width of the test in standard errors; larger misses less
 
@@ -122,7 +122,6 @@ def nearest(vectors: DataFrame, queries: DataFrame, k: int = 5) -> DataFrame:
     by_vector = W.partitionBy("embedding").orderBy("vec_id")
     classes = stored(vectors.withColumn("place", F.dense_rank().over(by_vector)).filter(F.col("place") <= k + 1)
                      .groupBy("embedding").agg(F.sort_array(F.collect_set("vec_id")).alias("ids")), "vectors")
-    asked = stored(queries.groupBy("embedding").agg(F.min("vec_id").alias("query")), "queries")
 
     total = classes.count()
     result = "query long, vec_id long, score double"
@@ -144,14 +143,21 @@ def nearest(vectors: DataFrame, queries: DataFrame, k: int = 5) -> DataFrame:
         return pd.Series(list(np.argsort(-(_unit(_stacked(embedding)) @ centres.T), axis=1)[:, :probed]))
 
     dealt = stored(classes.withColumn("list", F.get(own_list("embedding"), F.lit(0))), "lists")
-    blocks = stored(dealt.groupBy("list").agg(F.ceil(F.count("*") / BLOCK_ROWS).alias("blocks")), "list_blocks")
-    parts = 1 + asked.count() // PART_QUERIES
-    rows = dealt.join(blocks, "list").select(
-        "*", F.pmod(F.xxhash64("ids"), "blocks").alias("block"),
-        F.explode(F.sequence(F.lit(0), F.lit(parts - 1))).alias("part")).drop("blocks")
-    visits = (asked.select("*", F.explode(near_lists("embedding")).alias("list")).join(blocks, "list")
-              .select("query", "embedding", "list", F.pmod(F.xxhash64("query"), F.lit(parts)).cast("int").alias("part"),
-                      F.explode(F.sequence(F.lit(0).cast("long"), F.col("blocks") - 1)).alias("block")))
+    asked = stored(queries.groupBy("embedding").agg(F.min("vec_id").alias("query"))
+                   .withColumn("near", near_lists("embedding")), "queries")
+    # Vectors are copied only for lists that more queries visit than one task takes.
+    asked_of = asked.select(F.explode("near").alias("list")).groupBy("list").agg(
+        F.ceil(F.count("*") / PART_QUERIES).alias("parts"))
+    sizes = stored(dealt.groupBy("list").agg(F.ceil(F.count("*") / BLOCK_ROWS).alias("blocks")).join(asked_of, "list"),
+                   "list_sizes")
+
+    def each(number: str) -> F.Column:
+        return F.explode(F.sequence(F.lit(0).cast("long"), F.col(number) - 1))
+
+    rows = dealt.join(sizes, "list").select(
+        "ids", "embedding", "list", F.pmod(F.xxhash64("ids"), "blocks").alias("block"), each("parts").alias("part"))
+    visits = asked.select("query", "embedding", F.explode("near").alias("list")).join(sizes, "list").select(
+        "query", "embedding", "list", F.pmod(F.xxhash64("query"), "parts").alias("part"), each("blocks").alias("block"))
 
     def search(asking: pd.DataFrame, there: pd.DataFrame) -> pd.DataFrame:
         if not len(asking) or not len(there):
