@@ -188,6 +188,22 @@ def test_nearest_equals_brute_force(spark):
     assert {r["query_id"] for r in got} == set(range(3, 300, 50))
 
 
+def test_nearest_over_many_lists(spark, monkeypatch):
+    """Clustered vectors in many lists, some in several blocks and asked by several tasks."""
+    for name, value in (("LIST_ROWS", 150), ("BLOCK_ROWS", 100), ("PART_QUERIES", 20)):
+        monkeypatch.setattr(nearest, name, value)
+    random_ = np.random.default_rng(5)
+    vectors = random_.normal(size=(12, 16))[random_.integers(0, 12, 3000)] + 0.3 * random_.normal(size=(3000, 16))
+    table = spark.createDataFrame([(i, v.tolist()) for i, v in enumerate(vectors)], "vec_id long, embedding array<double>")
+    got = nearest.nearest(table, table.filter("vec_id % 10 = 0")).collect()
+    assert len({(r["query_id"], r["vec_id"]) for r in got}) == len(got) == 1500
+    unit = vectors / np.linalg.norm(vectors, axis=1, keepdims=True)
+    scores = unit[::10] @ unit.T
+    scores[np.arange(300), np.arange(0, 3000, 10)] = -9
+    want = {(10 * q, int(v)) for q, near in enumerate(np.argsort(-scores, axis=1)[:, :5]) for v in near}
+    assert len(want & {(r["query_id"], r["vec_id"]) for r in got}) >= 0.9 * len(want)
+
+
 def test_licences_from_headers_and_folders(spark):
     files = spark.createDataFrame([
         ("p/LICENSE", "Released under the MIT License."), ("p/a/b/x.py", "code"), ("q/y.py", "code"), (None, None),
@@ -227,6 +243,29 @@ def test_related_licences_are_told_apart(spark):
     assert {r["path"]: r["licence"] for r in licences.scan_licences(files).collect()} == {name: name for name in notices}
 
 
+def test_titles_tags_and_clauses_name_the_licence(spark):
+    opening = ("Redistribution and use in source and binary forms, with or without modification, are permitted provided "
+               "that the following conditions are met:\n1. Redistributions of source code must retain the notice.\n"
+               "2. Redistributions in binary form must reproduce the notice.\n")
+    texts = [
+        ("MIT", "// SPDX-License-Identifier: MIT\ncode"), ("EPL-1.0", "/* SPDX-License-Identifier: EPL-1.0 */"),
+        ("MIT OR Apache-2.0", "# SPDX-License-Identifier: MIT OR Apache-2.0\ncode"),
+        ("MIT", "MIT License\n\nCopyright (c) A"), ("MIT", "The MIT License (MIT)"), ("ISC", "ISC License"),
+        ("ISC", "Permission to use, copy, modify, and distribute this software for any purpose with or without fee is hereby "
+                "granted, provided that the above copyright notice and this permission notice appear in all copies."),
+        ("EPL-2.0", "Eclipse Public License - v 2.0"), ("EPL-1.0", "Eclipse Public License - v 1.0"),
+        ("GPL-2.0", "GNU GENERAL PUBLIC LICENSE\nVersion 2, June 1991\n\nCopyright"),
+        ("AGPL-3.0", "GNU AFFERO GENERAL PUBLIC LICENSE\nVersion 3, 19 November 2007\n\nCopyright"),
+        ("Apache-2.0", "Apache License\nVersion 2.0, January 2004\n\nTerms"), ("MPL-2.0", "Mozilla Public License Version 2.0"),
+        ("BSD-2-Clause", "BSD 2-Clause License"), ("BSD-2-Clause", opening),
+        ("BSD-3-Clause", opening + "3. No name may be used to endorse or promote products."),
+        ("Unlicense", "This is free and unencumbered software released into the public domain."),
+        (None, "He was granted a driving license by the public office."), (None, "The identifier of this version is 3.")]
+    files = spark.createDataFrame([(f"{i}.txt", text) for i, (_, text) in enumerate(texts)], "path string, text string")
+    got = {r["path"]: r["licence"] for r in licences.scan_licences(files).collect()}
+    assert [(got[f"{i}.txt"], text) for i, (_, text) in enumerate(texts)] == texts
+
+
 def test_token_files_across_blocks(spark, tmp_path):
     ids = np.array([5, 6, 9, 9, 1, 2, 3, 4, 5, 6, 7, 9, 8], "<u2")
     ids.tofile(os.path.join(tmp_path, "tokens.bin"))
@@ -277,6 +316,31 @@ def test_language_of_held_out_texts(spark):
     assert np.mean(right) > 0.95
 
 
+def judged(spark, pages, model):
+    rows = spark.createDataFrame(pages, "page_id long, text string, declared string, address string")
+    evidence = language.with_evidence(rows, model, F.col("text"), F.col("declared"), F.col("address"))
+    counts = language.host_counts(evidence, model.languages)
+    return {r["page_id"]: r for r in language.with_language(evidence, counts, model.languages).collect()}
+
+
+def test_markup_suffix_and_host_decide_without_a_text_model(spark):
+    text = "some words that tell nothing"
+    pages = [(0, text, "de-AT", "a.test"), (1, text, None, "b.fr"), (2, text, None, "c.test"), (3, None, "de", "e.test"),
+             *[(i, text, "es", "news.d.test") for i in range(10, 30)], (60, text, None, "news.d.test")]
+    got = judged(spark, pages, language.model_of_hints())
+    assert [got[i]["language"] for i in (0, 1, 3, 60)] == ["de", "fr", "und", "es"]
+
+
+def test_a_text_does_not_count_towards_its_own_prior(spark):
+    """Alone on its host and domain, a page's prior is that of all other pages."""
+    model = language.TextModel(("de", "en", "und"), np.zeros((language.PLACES, 3), np.float32))
+    pages = [(0, "words", "de", "a.x"), *[(i, "words", None, f"h{i}.y{i}") for i in range(1, 5)]]
+    others = np.array([1.0, 1.0, 1.0]) + 4 / 3
+    hint = np.array([language.DECLARED_RIGHT, 1 - language.DECLARED_RIGHT, 1 / 2])
+    want = hint * others / (hint * others).sum()
+    assert judged(spark, pages, model)[0]["probability"] == pytest.approx(want[0])
+
+
 @pytest.mark.parametrize("label", [None, ""])
 def test_unlabelled_texts_with_letters_are_kept(spark, label):
     texts = [prose(30, 40), "\u4e2d\u6587", "12 - 7", "", None]
