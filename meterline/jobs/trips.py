@@ -7,7 +7,7 @@ import uuid
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from meterline.functions.columns import file_month
+from meterline.functions.columns import file_month, month_start
 from meterline.functions.naming import normalize_names
 from meterline.operators import loads, quality
 from meterline.plans import layout, trip_reports
@@ -195,19 +195,20 @@ def check_freshness(spark: SparkSession, data_dir: str, as_of: str = "2022-01-02
 
 # ---- load strategies ----
 
-def delete_insert(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Files up to 2020-06 as the target; files from 2020-06 on replace matching keys."""
+def delete_insert(spark: SparkSession, data_dir: str, table: str | None = None) -> DataFrame:
+    """Files up to 2020-06, then files from 2020-06 on, each replacing the stored trips whose keys it holds.
+
+    ``table`` names the stored table, partitioned by pickup month and created
+    where absent; without it a new one is made.
+    """
     t = TaxiTables(spark, data_dir)
-    target_path = work_dir(spark, "yellow_delete_insert")
-    target = loads.read_parquet_or_empty(spark, target_path, t.yellow.schema)
-    loads.write_table(loads.delete_insert(target, t.yellow.filter(file_month() <= "2020-06"),
-                                          ["VendorID", "tpep_pickup_datetime", "PULocationID"]),
-                      target_path)
-    target = spark.read.parquet(target_path)
-    batch = t.yellow.filter(file_month() >= "2020-06")
-    return loads.replace_contents(
-        loads.delete_insert(target, batch, ["VendorID", "tpep_pickup_datetime", "PULocationID"]),
-        target_path)
+    spark.sql("CREATE DATABASE IF NOT EXISTS taxi_loads")
+    table = table or f"taxi_loads.yellow_by_month_{uuid.uuid4().hex[:12]}"
+    trips = t.yellow.withColumn("pickup_month", month_start("tpep_pickup_datetime"))
+    for files in (file_month() <= "2020-06", file_month() >= "2020-06"):
+        loads.change_partitions(table, trips.filter(files), ["VendorID", "tpep_pickup_datetime", "PULocationID"],
+                                "pickup_month", "tpep_pickup_datetime", loads.delete_insert)
+    return spark.table(table).select(*t.yellow.columns)
 
 
 def trips_by_day(t: TaxiTables) -> str:

@@ -8,12 +8,15 @@ the table read back.
 
 from __future__ import annotations
 
+import uuid
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from meterline.functions.columns import NULL_KEY_PART
+from meterline.functions.columns import NULL_KEY_PART, file_month, month_start
 from meterline.operators import quality
 from meterline.operators.loads import (
+    change_partitions,
     filter_after_max,
     materialize_table,
     materialize_view,
@@ -192,19 +195,19 @@ def check_contract(spark: SparkSession, data_dir: str) -> DataFrame:
     return quality.contract_mismatches(fact(t), wh.TRIP_FACT_CONTRACT)
 
 
-def merge_upsert_job(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Clean trips of files up to 2020-06 as target, those from 2020-06 on merged in by trip id."""
-    t = TaxiTables(spark, data_dir)
-    month = F.regexp_extract("filename", r"(\d{4}-\d{2})", 1)
-
-    def clean_of(pred) -> DataFrame:
-        return wh.clean_trips(wh.union_services(wh.stage_green(t.green.filter(pred)),
-                                                wh.stage_yellow(t.yellow.filter(pred))), t.payments)
+def merge_upsert_job(spark: SparkSession, data_dir: str, table: str | None = None) -> DataFrame:
+    """Clean trips of files up to 2020-06, then those from 2020-06 on, merged by trip id into a table by pickup month.
 
-    target_path = work_dir(spark, "int_trips_merge")
-    write_table(clean_of(month <= "2020-06"), target_path)
-    target = spark.read.parquet(target_path)
-    return replace_contents(merge_upsert(target, clean_of(month >= "2020-06"), "trip_id"), target_path)
+    ``table`` names the stored table, created where absent; without it a new one is made.
+    """
+    t = TaxiTables(spark, data_dir)
+    spark.sql("CREATE DATABASE IF NOT EXISTS taxi_loads")
+    table = table or f"taxi_loads.int_trips_{uuid.uuid4().hex[:12]}"
+    for files in (file_month() <= "2020-06", file_month() >= "2020-06"):
+        trips = wh.union_services(wh.stage_green(t.green.filter(files)), wh.stage_yellow(t.yellow.filter(files)))
+        batch = wh.clean_trips(trips, t.payments).withColumn("pickup_month", month_start("pickup_datetime"))
+        change_partitions(table, batch, "trip_id", "pickup_month", "pickup_datetime", merge_upsert)
+    return spark.table(table).drop("pickup_month")
 
 
 SERVICES = ["Green", "Yellow"]

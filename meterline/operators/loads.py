@@ -9,7 +9,7 @@ files about to be replaced.
 
 from __future__ import annotations
 
-from collections.abc import Sequence
+from collections.abc import Callable, Sequence
 
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -48,14 +48,6 @@ def list_files(spark: SparkSession, path: str) -> list[tuple[str, int]]:
     return out
 
 
-def read_parquet_or_empty(spark: SparkSession, path: str, schema: StructType,
-                          merge_schema: bool = False) -> DataFrame:
-    """The table at ``path``, or an empty frame of ``schema`` when absent."""
-    if path_exists(spark, path):
-        return spark.read.option("mergeSchema", merge_schema).parquet(path)
-    return spark.createDataFrame([], schema)
-
-
 def write_table(df: DataFrame, path: str, mode: str = "overwrite",
                 partition_by: Sequence[str] | None = None, dynamic: bool = False) -> None:
     """Write ``df``; with ``dynamic`` an overwrite replaces only the partitions it has rows for."""
@@ -146,17 +138,50 @@ def replace_days(table: str, batch: DataFrame, ts: str, day: str, start, end) ->
     lo = F.to_date(F.lit(start))
     hi = F.to_date(F.lit(end).cast("timestamp_ntz") - F.expr("INTERVAL 1 MICROSECOND"))
     old = spark.table(table).filter(F.col(day).between(lo, hi))
-    fresh = stable(replace_interval(old.drop(day), batch, ts, start, end).withColumn(day, F.to_date(ts)))
-    before, after = ({r[0] for r in rows.select(day).distinct().collect()} for rows in (old, fresh))
+    fresh = replace_interval(old.drop(day), batch, ts, start, end).withColumn(day, F.to_date(ts))
+    swap_partitions(table, old, fresh, day, ts)
+
+
+def swap_partitions(table: str, old: DataFrame, fresh: DataFrame, part: str, ts: str) -> None:
+    """Put ``fresh`` in the place of ``old``, which is one or more whole partitions of a stored table.
+
+    ``part`` is the table's partition column, a date. A partition left without
+    rows is dropped. Rows are dealt by ``part`` and ``ts``, so that several
+    tasks write a large partition.
+    """
+    spark = fresh.sparkSession
+    fresh = stable(fresh)
+    before, after = ({r[0] for r in rows.select(part).distinct().collect()} for rows in (old, fresh))
     location = spark.sql(f"DESCRIBE EXTENDED {table}").filter("col_name = 'Location'").first()["data_type"]
-    write_table(fresh.repartitionByRange(day, ts), location, partition_by=[day], dynamic=True)
-    for change, days in (("ADD", after - before), ("DROP", before - after)):
-        if days:
-            joint = " " if change == "ADD" else ", "
-            spark.sql(f"ALTER TABLE {table} {change} " + joint.join(f"PARTITION ({day} = DATE '{d}')" for d in sorted(days)))
+    write_table(fresh.repartitionByRange(part, ts), location, partition_by=[part], dynamic=True)
+    for change, joint, dates in (("ADD", " ", after - before), ("DROP", ", ", before - after)):
+        if dates:
+            named = ("NULL" if d is None else f"DATE '{d}'" for d in sorted(dates, key=str))
+            spark.sql(f"ALTER TABLE {table} {change} " + joint.join(f"PARTITION ({part} = {d})" for d in named))
     spark.catalog.refreshTable(table)
 
 
+def change_partitions(table: str, batch: DataFrame, key: str | Sequence[str], part: str, ts: str,
+                      change: Callable[[DataFrame, DataFrame, str | Sequence[str]], DataFrame]) -> None:
+    """Merge a batch into a stored table partitioned by the date ``part``, rewriting only partitions it touches.
+
+    ``change`` is ``merge_upsert`` or ``delete_insert``. Touched are the
+    partitions of the batch's rows and those where its keys are found, so that a
+    row that moved leaves its old partition. Finding them scans the key columns
+    alone. An absent table counts as empty and is created.
+    """
+    spark = batch.sparkSession
+    if not spark.catalog.tableExists(table):
+        batch.repartitionByRange(part, ts).write.partitionBy(part).saveAsTable(table)
+        return
+    target, batch, keys = spark.table(table), stable(batch), _key_cols(key)
+    found = target.select(*keys, F.col(part).alias("_part")).join(batch.select(*keys), keys, "left_semi")
+    touched = {r[0] for r in found.select("_part").union(batch.select(part)).distinct().collect()}
+    inside = F.col(part).isin(sorted(touched - {None}))
+    old = target.filter(inside | F.col(part).isNull() if None in touched else inside)
+    swap_partitions(table, old, change(old, batch, key), part, ts)
+
+
 def filter_after_max(df: DataFrame, other: DataFrame, ts: str) -> DataFrame:
     """Rows of ``df`` strictly after the latest ``ts`` of ``other``.
 

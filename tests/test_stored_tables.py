@@ -6,7 +6,7 @@ import pytest
 from pyspark.sql import functions as F
 
 from meterline.jobs import interval, monthly, trips
-from meterline.operators.loads import merge_insert_only
+from meterline.operators.loads import change_partitions, delete_insert, merge_insert_only, merge_upsert
 from meterline.plans import monthly_loads as ml
 from meterline.plans.layout import plan_text
 from meterline.sources.taxi import TaxiTables
@@ -40,6 +40,31 @@ def test_replaced_interval_changes_the_stored_table(spark, small_dir):
         "tpep_pickup_datetime >= '2020-03-01' AND tpep_pickup_datetime < '2020-04-01'").count() + late.count()
 
 
+@pytest.mark.parametrize("change,name", [(merge_upsert, "merged"), (delete_insert, "deleted")])
+def test_merge_rewrites_only_partitions_it_touches(spark, change, name):
+    spark.sql("CREATE DATABASE IF NOT EXISTS taxi_loads")
+    table = f"taxi_loads.{name}_by_day"
+    spark.sql(f"DROP TABLE IF EXISTS {table}")
+
+    def load(*rows):
+        made = spark.createDataFrame(rows, "id int, v string, at string").withColumn("at", F.col("at").cast("timestamp_ntz"))
+        change_partitions(table, made.withColumn("pickup_date", F.to_date("at")), ["id"], "pickup_date", "at", change)
+
+    load((1, "a", "2020-01-01 08:00:00"), (2, "b", "2020-01-02 08:00:00"), (3, "c", "2020-01-03 08:00:00"),
+         (4, "d", "2020-01-03 09:00:00"), (5, "e", None))
+    before = files_by_day(spark, table)
+    # 2 moves to a new day and leaves its own empty, 3 changes in place, 5 gets a time.
+    load((2, "B", "2020-01-04 08:00:00"), (3, "C", "2020-01-03 08:00:00"), (5, "E", "2020-01-04 09:00:00"))
+    after = files_by_day(spark, table)
+    assert sorted((r.id, r.v) for r in spark.table(table).collect()) == [(1, "a"), (2, "B"), (3, "C"), (4, "d"), (5, "E")]
+    assert {str(day) for day in after} == {"2020-01-01", "2020-01-03", "2020-01-04"}
+    kept = {day for day in before if str(day) == "2020-01-01"}
+    assert all(after[day] == before[day] for day in kept) and len(kept) == 1
+    assert spark.sql(f"SHOW PARTITIONS {table}").count() == 3
+    load((6, "f", None))
+    assert {r.id for r in spark.table(table).filter("pickup_date IS NULL").collect()} == {6}
+
+
 def test_reload_empties_a_table_that_holds_rows(spark, small_dir):
     spark.sql("CREATE DATABASE IF NOT EXISTS taxi_loads")
     spark.sql("DROP TABLE IF EXISTS taxi_loads.held")
