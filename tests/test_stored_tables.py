@@ -135,15 +135,17 @@ def test_monthly_merge_does_not_shuffle_the_target(spark, small_dir, tmp_path):
 def test_months_are_shuffled_once_on_their_way_into_the_target(spark, tmp_path):
     names = [f"yellow_tripdata_2020-0{i}.csv" for i in (1, 2)]
     paths = [write_month(spark, tmp_path / "csv", name, vendors) for name, vendors in zip(names, ([1, 1, 2], [2, 3]))]
-    stamped = ml.with_fingerprint(ml.read_month_csv(spark, paths, "yellow"), "yellow")
+    rows = ml.read_month_csv(spark, paths, "yellow")
+    stamped = ml.with_fingerprint(rows, "yellow")
     table = ml.bucketed_target(spark, str(tmp_path / "target"), "yellow")
     threshold = spark.conf.get("spark.sql.autoBroadcastJoinThreshold")
     spark.conf.set("spark.sql.autoBroadcastJoinThreshold", "-1")
     try:
-        new = ml.in_buckets(ml.load_months(stamped, table), table)
-        assert plan_text(new, "simple").count("Exchange") == 1
-        assert sorted((r.VendorID, r.filename) for r in new.collect()) == [
-            ("1", names[0]), ("1", names[0]), ("2", names[0]), ("3", names[1])]
+        bucketed = ml.in_buckets(ml.load_months(stamped, table), table)
+        for new in (bucketed, ml.by_pickup_date(ml.with_binary_fingerprint(rows, "yellow"), "yellow")):
+            assert plan_text(new, "simple").count("Exchange") == 1
+            assert sorted((r.VendorID, r.filename) for r in new.collect()) == [
+                ("1", names[0]), ("1", names[0]), ("2", names[0]), ("3", names[1])]
     finally:
         spark.conf.set("spark.sql.autoBroadcastJoinThreshold", threshold)
 
