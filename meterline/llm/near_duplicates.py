Compare and shuffle less per band in op5_minhash_near_dedup

Symptom: Data shuffled between tasks grew faster than the documents, with a power of 1.10 from 0.10 to 0.51 GB.
Evidence: The join of all band keys with the shared ones is a broadcast on small inputs and shuffled 169 MB on 0.51 GB (event log of a local run); the classes it starts from were grouped twice, and pairs already compared with their leader came back in tiles with their full sets (339 MB).
Fix: Store the classes once, join bands with nothing but a shorter set id, and make no tiles for bands of two, where the leader has met the only other member.
Effect, together with 1 more commit on this code: at 0.6 GB of input CPU 704 -> 634 s, shuffle 1.34 -> 1.07 GB, spill 0.00 -> 0.00 GB, read 1.82 -> 2.00 GB, longest task 18 -> 20 s, peak JVM execution memory of a task 172 -> 138 MB; at 6 GB of input CPU 7252 -> 5636 s, shuffle 18.25 -> 14.58 GB, spill 0.00 -> 0.00 GB, read 18.52 -> 18.43 GB, longest task 64 -> 64 s, peak JVM execution memory of a task 646 -> 537 MB; with hot keys, at 0.6 GB of input CPU 2289 -> 2313 s, shuffle 1.45 -> 1.30 GB, spill 0.00 -> 0.00 GB, read 0.79 -> 0.87 GB, longest task 160 -> 169 s, peak JVM execution memory of a task 206 -> 206 MB.

@@ -15,11 +15,13 @@ Large groups of near copies are not compared all with all. First every
 member of a band is compared with one leader, the member that shares most
 bands with others. Only members that stay apart from their leader's
 component are then compared with the rest, in tiles of bounded size, and a
-tile reports no more links than it takes to join its classes.
+tile reports no more links than it takes to join its classes. A band of two
+needs no tile.
 """
 
 from __future__ import annotations
 
+import base64
 import hashlib
 import math
 from collections.abc import Iterator
@@ -108,7 +110,8 @@ def signature(hashes: np.ndarray, count: int, columns: int = 2048) -> np.ndarray
 
 
 def set_digest(hashes: np.ndarray) -> str:
-    return hashlib.blake2b(hashes.tobytes(), digest_size=12).hexdigest()
+    # Ids are most of what is shuffled per band, and Base64 takes a third less than hex.
+    return base64.b64encode(hashlib.blake2b(hashes.tobytes(), digest_size=12).digest()).decode()
 
 
 def sketches(docs: DataFrame, near: Similarity) -> DataFrame:
@@ -165,14 +168,14 @@ def _similar(a: np.ndarray, b: np.ndarray, percent: int) -> bool:
 
 
 def _leader_pairs(members: DataFrame) -> DataFrame:
-    """Each member of a band (band, size, set_id) with the band's leader: band, a (leader), b (member).
+    """Each member of a band (band, size, set_id) with the band's leader: band, size, a (leader), b (member).
 
     The leader is the member that meets most others over all its bands.
     """
     degree = members.groupBy("set_id").agg(F.sum("size").alias("degree"))
     leaders = (members.join(degree, "set_id").groupBy("band")
                .agg(F.max_by("set_id", F.struct("degree", "set_id")).alias("a")))
-    return members.join(leaders, "band").select("band", "a", F.col("set_id").alias("b"))
+    return members.join(leaders, "band").select("band", "size", "a", F.col("set_id").alias("b"))
 
 
 def _verified(pairs: DataFrame, sets: DataFrame, near: Similarity) -> DataFrame:
@@ -203,8 +206,10 @@ def _tiles(pairs: DataFrame, roots: DataFrame) -> DataFrame:
     """Members of bands in which some stay apart from the leader's component, dealt into tiles.
 
     Every such stray meets every member of its band in one tile. Of bands
-    with the same members one is enough.
+    with the same members one is enough. Bands of two are left out: there the
+    leader has met the only other member.
     """
+    pairs = pairs.filter("size > 2")
     root_of = {s: roots.select(F.col("node").alias(s), F.col("root").alias(f"root_{s}")) for s in "ab"}
     placed = (pairs.join(root_of["a"], "a", "left").join(root_of["b"], "b", "left")
               .select("band", F.col("b").alias("set_id"), F.coalesce("root_b", "b").alias("root"),
@@ -261,9 +266,10 @@ def linked_classes(docs: DataFrame, near: Similarity) -> tuple[DataFrame, DataFr
     first_doc (the class's smallest doc_id) and root (a set_id of the component).
     """
     sketched = stored(sketches(docs, near), "sketches")
-    classes = (sketched.filter(F.col("set_id").isNotNull()).groupBy("set_id")
-               .agg(F.min("doc_id").alias("first_doc"), F.first("bands").alias("bands")))
-    banded = classes.select("set_id", "first_doc", F.explode("bands").alias("band"))
+    classes = stored(sketched.filter(F.col("set_id").isNotNull()).groupBy("set_id")
+                     .agg(F.min("doc_id").alias("first_doc"), F.first("bands").alias("bands")), "classes")
+    # Most bands belong to one class alone, so their rows carry no more than the join needs.
+    banded = classes.select("set_id", F.explode("bands").alias("band"))
     shared = stored(banded.groupBy("band").agg(F.count("*").alias("size")).filter("size > 1"), "shared_bands")
     members = stored(banded.join(shared, "band"), "members")
 
@@ -276,7 +282,8 @@ def linked_classes(docs: DataFrame, near: Similarity) -> tuple[DataFrame, DataFr
         return pd.DataFrame([(set_digest(h), signature(h, count).tobytes(), h.tobytes()) if len(h)
                              else (None, None, None) for h in hashes], columns=["set_id", "signature", "shingles"])
 
-    wanted = stored(members.select(F.col("first_doc").alias("doc_id")).distinct(), "wanted")
+    wanted = stored(classes.join(members.select("set_id").distinct(), "set_id", "left_semi")
+                    .select(F.col("first_doc").alias("doc_id")).distinct(), "wanted")
     sets = docs.join(wanted, docs["doc_id"].eqNullSafe(wanted["doc_id"]), "left_semi").select(
         full_set("text").alias("s")).select("s.*")
     # Empty sets are left out after the write: a filter here would move the work before the join.

@@ -74,6 +74,20 @@ def test_only_near_duplicates_are_dropped(spark):
     assert {r["doc_id"] for r in kept if r["text"] == texts[1]} == {3}
 
 
+def test_near_copies_without_ids_are_found(spark):
+    base = prose(30, 200)
+    rows = [(None, base, "en", "a", 1), (None, f"{base} more", "en", "a", 1), (None, prose(31, 200), "en", "a", 1)]
+    assert near_duplicates.keep_one_stage(spark, spark.createDataFrame(rows, DOCUMENT), "").count() == 2
+
+
+def test_only_bands_of_three_and_more_are_compared_again(spark):
+    """The leader of a band of two has been compared with the other member."""
+    pairs = spark.createDataFrame([(1, 2, "a", "a"), (1, 2, "a", "b"), (2, 3, "a", "a"), (2, 3, "a", "c"), (2, 3, "a", "d")],
+                                  "band long, size long, a string, b string")
+    tiles = near_duplicates._tiles(pairs, spark.createDataFrame([("a", "a"), ("c", "a")], "node string, root string"))
+    assert {(r["band"], r["set_id"], r["asks"]) for r in tiles.collect()} == {(2, "a", False), (2, "c", False), (2, "d", True)}
+
+
 def test_packing_keeps_every_token_once(documents):
     encoder = WordEncoder(packing.default_tokenizer())
     pieces = packing.pack_documents(documents.filter("doc_id is not null").dropDuplicates(["doc_id"]),
