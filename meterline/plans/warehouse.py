@@ -156,13 +156,14 @@ def clean_trips(unioned: DataFrame, payments: DataFrame) -> DataFrame:
     has beyond the known ones are kept.
     """
     more = [c for c in unioned.columns if c not in UNIONED_COLUMNS]
-    described = with_payment_description(unioned.withColumn("trip_id", trip_id()), payments)
+    described = with_payment_description(unioned, payments)
     order = [F.col("dropoff_datetime").asc_nulls_last(),
-             *ascending_nulls_last([c for c in CLEAN_COLUMNS if c != "dropoff_datetime"])]
-    # The trip id is a function of the key, so partitioning by it groups
-    # exactly the rows of one trip and spreads hot zones over many keys. The
-    # service is part of the key, so a filter on it reaches the scans.
-    return dedup_first(described, ["trip_id", "service_type"], order).select(*CLEAN_COLUMNS, *more)
+             *ascending_nulls_last([c for c in CLEAN_COLUMNS if c not in ("trip_id", "dropoff_datetime")])]
+    # The parts of the trip id group exactly the rows of one trip and spread hot
+    # zones over many keys, and the id's 32 characters are not shuffled. The
+    # service is one of them, so a filter on it reaches the scans.
+    key = [F.date_trunc("second", "pickup_datetime"), "vendor_id", "pickup_location_id", "service_type"]
+    return dedup_first(described, key, order).withColumn("trip_id", trip_id()).select(*CLEAN_COLUMNS, *more)
 
 
 def zone_dimension(zones: DataFrame) -> DataFrame:
