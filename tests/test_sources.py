@@ -7,6 +7,7 @@ import json
 
 from pyspark.sql import functions as F
 
+from meterline.plans.layout import plan_text
 from meterline.sources import rest
 from meterline.sources.files import (
     file_schemas,
@@ -31,6 +32,19 @@ def test_drifting_files_keep_every_row_and_value(spark, tmp_path):
         assert sorted(map(tuple, rows.collect())) == [(1, "a", 3.0, None), (4, "b", None, True), (2**40, None, 2.5, None)]
 
 
+def test_footers_are_read_once_and_keep_the_order_of_the_files(spark, tmp_path, monkeypatch):
+    """A sort by range in the plan would read every footer a second time, for its sample."""
+    for i, schema in enumerate(["a int", "b int", "a int"]):
+        spark.createDataFrame([(i,)], schema).coalesce(1).write.parquet(f"{tmp_path}/{i}")
+    paths = [str(next((tmp_path / str(i)).glob("*.parquet"))) for i in (2, 1, 0)]
+    frame, plans = type(spark.range(1)), []
+    collect = frame.collect
+    monkeypatch.setattr(frame, "collect", lambda df: plans.append(plan_text(df)) or collect(df))
+    assert list(file_schemas(spark, [f"file:{p}" for p in paths]).values()) == [
+        [f"file:{paths[0]}", f"file:{paths[2]}"], [f"file:{paths[1]}"]]
+    assert len(plans) == 1 and "rangepartitioning" not in plans[0]
+
+
 def test_csv_types_are_inferred_or_left_as_text(spark, tmp_path):
     path = str(tmp_path / "trips.csv.gz")
     with gzip.open(path, "wt") as file:
